@@ -63,7 +63,8 @@ ALL_TABLES = (FEED_CONFIG_TABLE, SALES_TABLE, CUSTOMERS_TABLE, QUARANTINE_TABLE,
 
 VERSIONS = T.StructType([T.StructField("version", T.IntegerType()),
                          T.StructField("location", T.StringType()),
-                         T.StructField("committed_at", T.TimestampType())])
+                         T.StructField("committed_at", T.TimestampType()),
+                         T.StructField("tag", T.StringType())])
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -119,7 +120,12 @@ class Store:
 
     # --- versions of rewritten tables -----------------------------------------------
 
-    def current_location(self, spark: SparkSession, spec: TableSpec) -> str | None:
+    def current_location(self, spark: SparkSession, spec: TableSpec, skip_tag: str | None = None) -> str | None:
+        """Folder of the table's current contents (for a rewritten table, its newest version).
+
+        ``skip_tag`` ignores versions written under that tag, so a replayed
+        micro-batch reads the table as it was before its own first attempt.
+        """
         base = self.path(spec.folder)
         if not spec.versioned:
             try:
@@ -128,13 +134,22 @@ class Store:
                 return None
             return base
         try:
-            latest = (spark.read.schema(VERSIONS).parquet(f"{base}/_versions")
-                      .orderBy(F.col("version").desc()).select("location").limit(1).collect())
+            versions = spark.read.schema(VERSIONS).parquet(f"{base}/_versions")
+            if skip_tag is not None:
+                versions = versions.where(~F.coalesce(F.col("tag") == skip_tag, F.lit(False)))
+            latest = versions.orderBy(F.col("version").desc()).select("location").limit(1).collect()
         except AnalysisException:
             return None
         return latest[0][0] if latest else None
 
-    def write_version(self, spark: SparkSession, spec: TableSpec, rows: DataFrame) -> str:
+    def read_version(self, spark: SparkSession, spec: TableSpec, skip_tag: str) -> DataFrame | None:
+        """The newest version not written under ``skip_tag`` (None when there is none)."""
+        location = self.current_location(spark, spec, skip_tag)
+        if location is None:
+            return None
+        return spark.read.schema(spec.schema).parquet(location)
+
+    def write_version(self, spark: SparkSession, spec: TableSpec, rows: DataFrame, tag: str | None = None) -> str:
         """Write the next version of a rewritten table and point the catalog at it."""
         base = self.path(spec.folder)
         try:
@@ -144,7 +159,7 @@ class Store:
         version = (versions or 0) + 1
         location = f"{base}/v{version:06d}"
         rows.select(*[f.name for f in spec.schema.fields]).write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(version, location, dt.datetime.now(dt.timezone.utc))], VERSIONS) \
+        spark.createDataFrame([(version, location, dt.datetime.now(dt.timezone.utc), tag)], VERSIONS) \
             .coalesce(1).write.mode("append").parquet(f"{base}/_versions")
         if self.exists(spark, spec):
             spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{location}'")
