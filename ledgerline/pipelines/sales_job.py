@@ -99,20 +99,23 @@ def land_bronze(store: Store, plan: sales.SalesRuns, start: dt.datetime, report:
     store.append_log(report.select(*log_frame(store, BRONZE, "bronze", status, start, message, F.col("file_name"))))
 
 
+def silver_folder(store: Store, instant: dt.datetime) -> str:
+    """Each load writes its increments under its own folder, one sub-folder per run day."""
+    return store.path("silver", "sales", f"load_id={instant.strftime('%Y%m%dT%H%M%S%f')}")
+
+
 def write_silver(store: Store, plan: sales.SalesRuns, instant: dt.datetime) -> None:
     """Write each run's increment (loaded lines with audit and partition columns)."""
     increment = (plan.lines.where(F.col("status") == sales.LOADED)
                  .select(*SALE_LINE_COLUMNS, "run_day")
                  .withColumns(audit_columns(F.lit(instant)))
                  .withColumns(partition_columns(F.col("order_date"))))
-    (increment.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_day").parquet(store.path("silver", "sales")))
+    increment.write.mode("errorifexists").partitionBy("run_day").parquet(silver_folder(store, instant))
 
 
-def append_gold(spark: SparkSession, store: Store, days: list[dt.date]) -> None:
-    """Append the written increments of ``days`` to the fact and make new partitions visible."""
-    silver = spark.read.parquet(store.path("silver", "sales")).where(F.col("run_day").isin(days))
-    rows = silver.select(*sales.FACT_COLUMNS)
+def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None:
+    """Append this load's written increments to the fact and make new partitions visible."""
+    rows = spark.read.schema(SALES_TABLE.schema).parquet(silver_folder(store, instant)).select(*sales.FACT_COLUMNS)
     # One task per monthly partition would serialise a hot month; rebalance spreads
     # the rows over right-sized files instead.
     (rows.hint("rebalance", *SALES_TABLE.partition_by).write.mode("append")
@@ -154,7 +157,7 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
         store, SILVER, "silver", F.lit("success"), instant,
         F.concat(F.lit("Loaded "), F.col("file_name"), F.lit(" into silver.")), F.col("file_name"))))
 
-    append_gold(spark, store, days)
+    append_gold(spark, store, instant)
     after = plan.runs.agg(F.max("watermark_after")).first()[0]
     if after is not None and after != configured:
         set_watermark(spark, store, "sales", after)
