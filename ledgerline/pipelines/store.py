@@ -91,7 +91,7 @@ class Store:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.path('_catalog')}'")
 
     def exists(self, spark: SparkSession, spec: TableSpec) -> bool:
-        return spark.catalog.tableExists(spec.name, self.database)
+        return spark.catalog.tableExists(f"{self.database}.{spec.name}")
 
     def register(self, spark: SparkSession, spec: TableSpec, location: str | None = None) -> None:
         """Create the table over its folder if it is absent; make every partition visible."""
