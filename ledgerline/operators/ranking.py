@@ -1,12 +1,13 @@
 """Dense ranking and top-k by rank, without funnelling a table into one task.
 
-* ``top_k_dense`` keeps the rows whose value is among the k highest distinct
-  values.  Only the k winning values ever meet in one place.
-* ``top_k_dense_per_group`` ranks inside groups; Spark limits each group
-  map-side before the shuffle, so a large group arrives already cut down.
-* ``dense_rank_desc`` ranks a whole table.  Distinct values are range
-  partitioned and numbered per partition; a table with one row per partition
-  turns local numbers into global ranks.
+* ``top_k_dense`` and ``top_k_dense_per_group`` filter a dense rank to <= k.
+  Spark plans the filter as a partial ``WindowGroupLimit`` in every task before
+  the shuffle, so only each task's top-k rows (ties included) travel, in one
+  pass over the input.
+* ``dense_rank_desc`` ranks a whole table with no cut-off.  Distinct values
+  are range partitioned and numbered per partition; a table with one row per
+  partition turns local numbers into global ranks, so no task sees the whole
+  table.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerline.session import checkpoint_root
 
-def top_k_dense(df: DataFrame, value: str, k: int) -> DataFrame:
+
+def top_k_dense(df: DataFrame, value: str, k: int, rank_name: str | None = None) -> DataFrame:
     """Rows whose ``value`` has dense rank <= k in descending order, NULL ranked last.
 
     Ties can return more than k rows; fewer than k distinct values return
     every row, NULL values included.
     """
-    winners = (df.select(value).distinct()
-               .orderBy(F.col(value).desc_nulls_last()).limit(k)
-               .withColumnRenamed(value, "_top_value"))
-    # ``winners`` holds at most k rows by construction, so broadcasting it is bounded.
-    return df.join(F.broadcast(winners), F.col(value).eqNullSafe(F.col("_top_value")), "left_semi")
+    name = rank_name or "_dense_rank"
+    ranked = df.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())))
+    ranked = ranked.where(F.col(name) <= k)
+    return ranked if rank_name else ranked.drop(name)
 
 
 def top_k_dense_per_group(df: DataFrame, groups: Sequence[str], value: str, k: int,
@@ -38,8 +40,15 @@ def top_k_dense_per_group(df: DataFrame, groups: Sequence[str], value: str, k: i
 
 def dense_rank_desc(df: DataFrame, value: str, rank_name: str = "rank",
                     partitions: int | None = None) -> DataFrame:
-    """Every row with the dense rank of ``value`` in descending order, NULL last."""
+    """Every row with the dense rank of ``value`` in descending order, NULL last.
+
+    The input is read twice (for its distinct values and for the rows), so it
+    is first saved to the checkpoint folder; pass an aggregated table, not a
+    raw fact.
+    """
     spark = df.sparkSession
+    checkpoint_root(spark)
+    df = df.checkpoint()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
     distinct = (df.select(value).distinct()

@@ -80,13 +80,10 @@ def customer_dimension(checked: DataFrame, load_instant: Column | None = None) -
     """
     now = load_instant if load_instant is not None else F.current_timestamp()
     good = checked.where(F.col("passes"))
-    keyed = latest_per_key(good, "id", ["fetched_at", "response_id", "position"], CUSTOMER_COLUMNS,
-                           batch="response_id")
-    keyed = keyed.select(*CUSTOMER_COLUMNS, now.alias("lh_created_date"),
+    latest = latest_per_key(good, "id", ["fetched_at", "response_id", "position"], CUSTOMER_COLUMNS,
+                            batch="response_id", null_keys_apart=True)
+    return latest.select(*CUSTOMER_COLUMNS, now.alias("lh_created_date"),
                          F.when(F.col("rewritten"), now).otherwise(never_updated()).alias("lh_updated_date"))
-    unkeyed = good.where(F.col("id").isNull()).select(
-        *CUSTOMER_COLUMNS, now.alias("lh_created_date"), never_updated().alias("lh_updated_date"))
-    return keyed.unionByName(unkeyed)
 
 
 def customer_quarantine_summary(responses: DataFrame) -> DataFrame:

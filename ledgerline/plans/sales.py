@@ -85,8 +85,10 @@ def plan_sales_runs(sale_rows: DataFrame, verdicts: DataFrame, start_watermark:
     accepted = rows.join(files.where(F.col("conforms")).select("file_id", "run_day"), "file_id")
     per_run = accepted.groupBy("run_day").agg(F.max("order_date").alias("latest_order_date"))
     runs = run_watermarks(per_run, start_watermark)
+    # One row per delivery day: bounded by the calendar, so it is broadcast rather than
+    # shuffling every line by its (few, hot) run days.
     lines = (rows.join(files, "file_id", "left")
-             .join(runs.select("run_day", "watermark"), "run_day", "left"))
+             .join(F.broadcast(runs.select("run_day", "watermark")), "run_day", "left"))
     conforms = F.coalesce(F.col("conforms"), F.lit(False))
     status = (F.when(~conforms, F.lit(REJECTED))
               .when(newer_than(F.col("order_date"), F.col("watermark")), F.lit(LOADED))

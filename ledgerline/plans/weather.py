@@ -61,13 +61,10 @@ def weather_dimension(conditions: DataFrame, load_instant: Column | None = None)
     """
     now = load_instant if load_instant is not None else F.current_timestamp()
     first = conditions.where(F.col("condition_pos") == 0)
-    keyed = latest_per_key(first, "customer_id", ["fetched_at", "response_id"], DIMENSION_VALUES,
-                           batch="response_id")
-    keyed = keyed.select(*WEATHER_COLUMNS, now.alias("lh_created_date"),
+    latest = latest_per_key(first, "customer_id", ["fetched_at", "response_id"], DIMENSION_VALUES,
+                            batch="response_id", null_keys_apart=True)
+    return latest.select(*WEATHER_COLUMNS, now.alias("lh_created_date"),
                          F.when(F.col("rewritten"), now).otherwise(never_updated()).alias("lh_updated_date"))
-    unkeyed = first.where(F.col("customer_id").isNull()).select(
-        *WEATHER_COLUMNS, now.alias("lh_created_date"), never_updated().alias("lh_updated_date"))
-    return keyed.unionByName(unkeyed)
 
 
 def latest_usable_responses(conditions: DataFrame) -> DataFrame:
