@@ -144,7 +144,10 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
     start_mark = max([d for d in (configured, fact_latest) if d is not None], default=None)
     instant = dt.datetime.now(dt.timezone.utc)
     day_rows = _day_frame(spark, days)
-    plan = sales.plan_sales_runs(sale_rows, verdicts, start_mark, run_days=day_rows)
+    planned = sales.plan_sales_runs(sale_rows, verdicts, start_mark, run_days=day_rows)
+    # One row per run day: computed once and reused by the bronze, silver and gold steps.
+    runs = spark.createDataFrame(planned.runs.collect(), planned.runs.schema)
+    plan = sales.plan_sales_runs(sale_rows, verdicts, start_mark, run_days=day_rows, runs=runs)
     run_files = verdicts.join(day_rows.withColumnRenamed("run_day", "delivered_day"), "delivered_day", "left_semi")
     report = (sales.delivery_schema_report(sale_files, header, types)
               .join(run_files.select("file_id"), "file_id", "left_semi"))

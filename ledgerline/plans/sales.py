@@ -70,21 +70,25 @@ class SalesRuns:
 
 
 def plan_sales_runs(sale_rows: DataFrame, verdicts: DataFrame, start_watermark: dt.date | None,
-                    run_days: DataFrame | None = None) -> SalesRuns:
+                    run_days: DataFrame | None = None, runs: DataFrame | None = None) -> SalesRuns:
     """Assign every delivered line to its run and decide whether it loads.
 
     ``start_watermark`` is the mark in force before the first run (the
     config's ``last_load_date``, or the fact's own latest date when that is
     later).  ``run_days`` optionally restricts the runs to some delivery days.
+    ``runs`` passes an already computed watermark table (``run_day``,
+    ``watermark``, ``watermark_after``) so that several writes of the same
+    load do not each recompute it.
     """
     files = verdicts.select("file_id", "conforms", F.col("delivered_day").alias("run_day"))
     rows = sale_rows.select("file_id", *SALE_LINE_COLUMNS)
     if run_days is not None:
         files = files.join(run_days.select("run_day"), "run_day", "left_semi")
         rows = rows.join(files.select("file_id"), "file_id", "left_semi")
-    accepted = rows.join(files.where(F.col("conforms")).select("file_id", "run_day"), "file_id")
-    per_run = accepted.groupBy("run_day").agg(F.max("order_date").alias("latest_order_date"))
-    runs = run_watermarks(per_run, start_watermark)
+    if runs is None:
+        accepted = rows.join(files.where(F.col("conforms")).select("file_id", "run_day"), "file_id")
+        per_run = accepted.groupBy("run_day").agg(F.max("order_date").alias("latest_order_date"))
+        runs = run_watermarks(per_run, start_watermark)
     # One row per delivery day: bounded by the calendar, so it is broadcast rather than
     # shuffling every line by its (few, hot) run days.
     lines = (rows.join(files, "file_id", "left")
