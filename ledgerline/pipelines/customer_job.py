@@ -21,17 +21,17 @@ from ledgerline.plans import customers
 
 def land_responses(spark: SparkSession, store: Store, responses: DataFrame, feed: str, stage: str,
                    readable) -> DataFrame:
-    """Land successful bodies as JSON text and log one failure row per unusable response.
+    """Land successful bodies as JSON text (one folder per load and fetch day) and log
+    one failure row per unusable response.
 
     Returns the landed rows read back from storage, so later stages do not
     depend on the source being readable (or a fetch being repeated).
     """
     start = dt.datetime.now(dt.timezone.utc)
-    base = store.path("bronze", feed)
+    base = store.path("bronze", feed, f"load_id={start.strftime('%Y%m%dT%H%M%S%f')}")
     rows = responses.withColumn("fetch_day", utc_date(F.col("fetched_at")))
     ok = rows.where(F.col("status_code") == 200)
-    (ok.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fetch_day").json(base))
+    ok.write.mode("errorifexists").partitionBy("fetch_day").json(base)
     failed = rows.where(~F.coalesce(readable(F.col("status_code"), F.col("body")), F.lit(False)))
     message = F.concat(F.lit("Response "), F.col("response_id").cast("string"),
                        F.when(F.col("status_code") != 200,
@@ -39,10 +39,8 @@ def land_responses(spark: SparkSession, store: Store, responses: DataFrame, feed
                        .otherwise(F.lit(" has an unreadable body")))
     store.append_log(failed.select(*log_frame(store, stage, "bronze", F.lit("fail"), start, message,
                                               F.lit(None).cast("string"))))
-    days = rows.select("fetch_day").distinct()
     schema = T.StructType(list(responses.schema.fields) + [T.StructField("fetch_day", T.DateType())])
-    landed = spark.read.schema(schema).json(base)
-    return landed.join(days, "fetch_day", "left_semi").drop("fetch_day")
+    return spark.read.schema(schema).json(base).drop("fetch_day")
 
 
 def merge_dimension(spark: SparkSession, store: Store, spec, source: DataFrame, key: str,
