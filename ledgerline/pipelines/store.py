@@ -218,11 +218,13 @@ class StageRun:
         return False
 
 
-def log_frame(store: Store, stage: Column | str, zone: str, status: Column, start: dt.datetime,
+def log_frame(store: Store, stage: Column | str, zone: Column | str, status: Column, start: dt.datetime,
               message: Column, file_name: Column) -> list[Column]:
     """Column list that shapes per-file rows of a DataFrame as audit rows."""
     stage_col = F.lit(stage) if isinstance(stage, str) else stage
+    zone_col = F.lit(zone) if isinstance(zone, str) else zone
     return [F.lit(store.project).alias("project_name"), file_name.alias("file_name"),
-            stage_col.alias("notebook_name"), F.concat(F.lit(f"/jobs/{zone}/"), stage_col).alias("notebook_path"),
-            status.alias("notebook_status"), F.lit(zone).alias("zone"), F.lit(start).alias("start_time"),
+            stage_col.alias("notebook_name"),
+            F.concat(F.lit("/jobs/"), zone_col, F.lit("/"), stage_col).alias("notebook_path"),
+            status.alias("notebook_status"), zone_col.alias("zone"), F.lit(start).alias("start_time"),
             F.current_timestamp().alias("end_time"), message.alias("log_message")]

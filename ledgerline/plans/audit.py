@@ -51,3 +51,27 @@ def interrupted_loads(log: DataFrame, bronze_stage: str = "sales_bronze",
             .select("file_name", F.col("last.notebook_name").alias("last_stage"),
                     F.col("last.notebook_status").alias("last_status"),
                     F.col("last.start_time").alias("last_start")))
+
+
+def file_load_latency(sale_files: DataFrame, log: DataFrame, gold_stage: str = "sales_gold",
+                      bronze_stage: str = "sales_bronze") -> DataFrame:
+    """Per delivered sales file: when it reached a successful gold stage, and how long that took.
+
+    ``status`` is ``loaded`` (a gold success exists), ``rejected`` (a bronze
+    failure and no gold success) or ``pending``.  ``hours_to_gold`` is the time
+    from delivery to the end of the first gold success, in hours.
+    """
+    named = log.where(F.col("file_name").isNotNull())
+    per_file = named.groupBy("file_name").agg(
+        F.min(F.when((F.col("notebook_name") == gold_stage) & status_is(F.col("notebook_status"), "success"),
+                     F.col("end_time"))).alias("loaded_at"),
+        F.max((F.col("notebook_name") == bronze_stage) & status_is(F.col("notebook_status"), "fail"))
+        .alias("bronze_failed"))
+    joined = sale_files.select("file_id", "file_name", "delivered_at").join(per_file, "file_name", "left")
+    hours = (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("delivered_at"))) / F.lit(3_600_000_000)
+    return joined.select(
+        "file_id", "file_name", "delivered_at", "loaded_at",
+        F.round(hours, 3).alias("hours_to_gold"),
+        F.when(F.col("loaded_at").isNotNull(), F.lit("loaded"))
+        .when(F.coalesce(F.col("bronze_failed"), F.lit(False)), F.lit("rejected"))
+        .otherwise(F.lit("pending")).alias("status"))

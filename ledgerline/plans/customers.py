@@ -8,7 +8,7 @@ no history).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import audit_columns, fill_url_template, never_updated, utc_date
 from ledgerline.functions.schemas import CUSTOMER_COLUMNS, CUSTOMER_PAGE
@@ -126,3 +126,28 @@ def weather_requests(checked: DataFrame, responses: DataFrame, config: DataFrame
                    fill_url_template(F.lit(template or ""), F.col("lat"), F.col("lng"), F.lit("")))
     return current_customers(checked, responses).select(
         F.col("id").alias("customer_id"), "lat", "lng", url.alias("url"))
+
+
+TRACKED_FIELDS = ["name", "email", "phone", "website", "company_name", "city"]
+
+
+def customer_changes(checked: DataFrame, fields: list[str] = TRACKED_FIELDS) -> DataFrame:
+    """Every change of a tracked field between consecutive accepted records of a customer.
+
+    Records are ordered by fetch (fetched_at, response_id, position); a record
+    repeated within one page counts once.  One row per (id, record, field)
+    whose value differs from the previous record's (NULLs compare as values).
+    These are the overwrites the customer dimension applies without history.
+    """
+    good = checked.where(F.col("passes") & F.col("id").isNotNull())
+    order = Window.partitionBy("id").orderBy("fetched_at", "response_id", "position")
+    values = [F.struct(F.lit(f).alias("field"), F.col(f).alias("new_value"),
+                       F.lag(F.col(f)).over(order).alias("old_value")) for f in fields]
+    stepped = good.select("id", "response_id", "fetched_at",
+                          F.row_number().over(order).alias("step"), F.array(*values).alias("diffs"))
+    return (stepped.where(F.col("step") > 1)
+            .select("id", "response_id", "fetched_at", F.explode("diffs").alias("d"))
+            .where(~F.col("d.old_value").eqNullSafe(F.col("d.new_value")))
+            .select(F.col("id").alias("customer_id"), "response_id", "fetched_at",
+                    F.col("d.field").alias("field"), F.col("d.old_value").alias("old_value"),
+                    F.col("d.new_value").alias("new_value")))

@@ -462,6 +462,38 @@ SELECT reason, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
        CAST(sum(sales_amount) AS DECIMAL(28,6)) AS sales_amount
 FROM missing GROUP BY reason""")
 
+FILE_LOAD_LATENCY_SQL = """
+WITH per_file AS (
+  SELECT file_name,
+         min(end_time) FILTER (WHERE notebook_name = 'sales_gold'
+                               AND coalesce(lower(trim(notebook_status)) = 'success', false)) AS loaded_at,
+         bool_or(notebook_name = 'sales_bronze' AND coalesce(lower(trim(notebook_status)) = 'fail', false))
+           AS bronze_failed
+  FROM load_log WHERE file_name IS NOT NULL GROUP BY file_name)
+SELECT f.file_id, f.file_name, timezone('UTC', f.delivered_at) AS delivered_at,
+       timezone('UTC', p.loaded_at) AS loaded_at,
+       round((epoch_us(p.loaded_at) - epoch_us(f.delivered_at)) / 3600000000.0, 3) AS hours_to_gold,
+       CASE WHEN p.loaded_at IS NOT NULL THEN 'loaded' WHEN coalesce(p.bronze_failed, false) THEN 'rejected'
+            ELSE 'pending' END AS status
+FROM sale_files f LEFT JOIN per_file p USING (file_name)"""
+
+CUSTOMER_CHANGES_SQL = "WITH " + CUSTOMER_CTES + """,
+ordered AS (
+  SELECT *, row_number() OVER w AS step,
+         lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone,
+         lag(website) OVER w AS p_website, lag(company_name) OVER w AS p_company_name, lag(city) OVER w AS p_city
+  FROM checked WHERE passes AND id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY fetched_at, response_id, position)),
+diffs AS (
+  SELECT id, response_id, fetched_at, 'name' AS field, p_name AS old_value, name AS new_value, step FROM ordered
+  UNION ALL SELECT id, response_id, fetched_at, 'email', p_email, email, step FROM ordered
+  UNION ALL SELECT id, response_id, fetched_at, 'phone', p_phone, phone, step FROM ordered
+  UNION ALL SELECT id, response_id, fetched_at, 'website', p_website, website, step FROM ordered
+  UNION ALL SELECT id, response_id, fetched_at, 'company_name', p_company_name, company_name, step FROM ordered
+  UNION ALL SELECT id, response_id, fetched_at, 'city', p_city, city, step FROM ordered)
+SELECT id AS customer_id, response_id, timezone('UTC', fetched_at) AS fetched_at, field, old_value, new_value
+FROM diffs WHERE step > 1 AND old_value IS DISTINCT FROM new_value"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_feed_config": TYPED_FEED_CONFIG_SQL,
@@ -512,4 +544,6 @@ REFERENCE_SQL = {
     "product_weather_sales": PRODUCT_WEATHER_SALES_SQL,
     "top_customers_per_city": TOP_CUSTOMERS_PER_CITY_SQL,
     "unmatched_sales": UNMATCHED_SALES_SQL,
+    "file_load_latency": FILE_LOAD_LATENCY_SQL,
+    "customer_changes": CUSTOMER_CHANGES_SQL,
 }

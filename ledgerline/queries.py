@@ -168,6 +168,11 @@ def weather_requests(spark: SparkSession, folder: str) -> DataFrame:
                                       _typed_config(spark, folder))
 
 
+def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Field changes between consecutive accepted records of each customer."""
+    return customers.customer_changes(_checked_customers(spark, folder))
+
+
 # --- weather feed ------------------------------------------------------------------
 
 def weather_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,3 +353,9 @@ def stage_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def interrupted_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Sales files whose load never reached a successful gold stage."""
     return audit.interrupted_loads(Inputs(spark, folder).load_log)
+
+
+def file_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from delivery to the first successful gold stage, per delivered sales file."""
+    src = Inputs(spark, folder)
+    return audit.file_load_latency(src.sale_files, src.load_log)

@@ -34,6 +34,7 @@ from ledgerline.pipelines.config_job import set_watermark
 from ledgerline.pipelines.store import FEED_CONFIG_TABLE, Store, TableSpec, log_frame
 from ledgerline.plans import sales
 from ledgerline.plans.config import sales_start_watermark
+from ledgerline.session import checkpoint_root
 
 SALE_ROW = T.StructType([T.StructField("file_id", T.LongType())] + [
     f for f in SALES_FACT.fields if f.name in SALE_LINE_COLUMNS])
@@ -101,7 +102,7 @@ class SalesStreamLoader:
         per_day = days.groupBy("run_day").agg(F.max("latest_order_date").alias("latest_order_date"))
         runs = run_watermarks(per_day, start)
 
-        loaded = (accepted.join(runs.select("run_day", "watermark"), "run_day")
+        loaded = (accepted.join(F.broadcast(runs.select("run_day", "watermark")), "run_day")
                   .where(newer_than(F.col("order_date"), F.col("watermark"))))
         fact = (loaded.select(*SALE_LINE_COLUMNS)
                 .withColumns(audit_columns(F.lit(instant)))
@@ -122,7 +123,8 @@ class SalesStreamLoader:
         message = F.when(F.col("conforms"), F.concat(F.lit("Streamed "), F.col("file_name"), F.lit(" into the fact.")))\
             .otherwise(F.concat(F.lit("Quarantined "), F.col("file_name"), F.lit(": schema does not match.")))
         stage = F.when(F.col("conforms"), F.lit("sales_gold")).otherwise(F.lit("sales_bronze"))
-        self.store.append_log(report.select(*log_frame(self.store, stage, "gold", status, instant, message,
+        zone = F.when(F.col("conforms"), F.lit("gold")).otherwise(F.lit("bronze"))
+        self.store.append_log(report.select(*log_frame(self.store, stage, zone, status, instant, message,
                                                        F.col("file_name"))))
 
 
@@ -130,6 +132,7 @@ def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoi
                        delivery_contract: DataFrame, available_now: bool = True,
                        files_per_trigger: int = 1) -> StreamingQuery:
     """Start the streaming sales load over delivery files landing under ``landing`` (a path or glob)."""
+    checkpoint_root(spark)
     header, types = sales.contract_of(delivery_contract)
     verdicts = sales.file_verdicts(sale_files, header, types).cache()
     report = sales.file_verdicts(sale_files, header, types).select("file_id", "file_name", "conforms")
