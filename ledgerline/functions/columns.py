@@ -78,6 +78,18 @@ def parse_day(text: Column) -> Column:
     return F.when(well_formed, F.try_to_date(text, "yyyy-M-d"))
 
 
+def normalized_column_name(name: str) -> str:
+    """The ``normalize_name`` rule for one column name held on the driver (schema metadata)."""
+    import unicodedata
+
+    spaced = "".join(ch if (unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd"
+                            or ch == "_") else " " for ch in name)
+    out = spaced.strip(" ").replace(" ", "_")
+    while "__" in out:
+        out = out.replace("__", "_")
+    return out.lower()
+
+
 def normalize_name(name: Column) -> Column:
     """Column name to a lower-case identifier.
 
@@ -90,6 +102,15 @@ def normalize_name(name: Column) -> Column:
     return F.lower(F.regexp_replace(joined, "_+", "_"))
 
 
+def parse_json_by_sample(text: Column, sample: str) -> Column:
+    """Parse JSON text with the schema of a sample document; fields not in the sample are ignored.
+
+    A field that is a whole number in the sample is typed as an integer, so a
+    later fractional value reads as NULL: prefer a declared schema.
+    """
+    return F.from_json(text, F.schema_of_json(F.lit(sample)))
+
+
 def fill_url_template(template: Column, *values: Column) -> Column:
     """Fill the ``%s`` slots of a URL template in order; a NULL value prints as ``null``.
 

@@ -25,3 +25,20 @@ def accepted(df: DataFrame, flag: str = "data_quality") -> DataFrame:
 def quarantined(df: DataFrame, rule_name: str, flag: str = "data_quality") -> DataFrame:
     """Rows that failed, tagged with the rule they broke."""
     return df.where(F.col(flag) == BAD).withColumn("quality_violation", F.lit(rule_name))
+
+
+class ColumnNameClash(ValueError):
+    """Two column names normalize to the same identifier."""
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its normalized identifier; raise when two names collide."""
+    from ledgerline.functions.columns import normalized_column_name
+
+    names = [normalized_column_name(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for original, new in zip(df.columns, names):
+        if new in seen:
+            raise ColumnNameClash(f"columns {seen[new]!r} and {original!r} both normalize to {new!r}")
+        seen[new] = original
+    return df.toDF(*names)

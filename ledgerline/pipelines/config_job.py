@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.schemas import FEED_CONFIG
 from ledgerline.pipelines.store import FEED_CONFIG_TABLE, StageRun, Store
@@ -53,11 +53,14 @@ def load_feed_config(spark: SparkSession, store: Store, raw_config: DataFrame,
     return store.read(spark, FEED_CONFIG_TABLE)
 
 
+def update_where(spark: SparkSession, store: Store, spec, predicate: Column, assignments: dict[str, Column]) -> None:
+    """Set columns on the rows that match ``predicate``, as a new version of a rewritten table."""
+    table = store.read(spark, spec)
+    updated = table.withColumns({c: F.when(predicate, v).otherwise(F.col(c)) for c, v in assignments.items()})
+    store.write_version(spark, spec, updated)
+
+
 def set_watermark(spark: SparkSession, store: Store, source: str, watermark: dt.date) -> None:
     """Move the active row of ``source`` to a new ``last_load_date`` (a new config version)."""
-    config = store.read(spark, FEED_CONFIG_TABLE)
     active = (F.col("source") == source) & F.coalesce(F.col("is_active"), F.lit(False))
-    store.write_version(spark, FEED_CONFIG_TABLE,
-                        config.withColumn("last_load_date",
-                                          F.when(active, F.lit(watermark).cast("date"))
-                                          .otherwise(F.col("last_load_date"))))
+    update_where(spark, store, FEED_CONFIG_TABLE, active, {"last_load_date": F.lit(watermark).cast("date")})

@@ -82,3 +82,25 @@ def load_customers(spark: SparkSession, store: Store, responses: DataFrame) -> N
         source = customers.customer_dimension(checked, F.lit(instant))
         merge_dimension(spark, store, CUSTOMERS_TABLE, source, "id", CUSTOMER_COLUMNS, instant)
         run.message = "Merged the customer dimension."
+
+
+def fetch_customer_pages(spark: SparkSession, store: Store, page_urls: list[str], transport, partitions: int = 4,
+                         max_attempts: int = 3, backoff_seconds: float = 0.5) -> DataFrame:
+    """Fetch the customer API's pages from the executors and land the answers once.
+
+    Returns rows shaped like recorded responses (``response_id``,
+    ``request_url``, ``fetched_at``, ``status_code``, ``body``) for
+    ``load_customers``; a non-200 answer keeps a NULL body and is logged as a
+    failure when loaded.
+    """
+    from ledgerline.sources.rest import fetch_by_key
+
+    requests = spark.createDataFrame(list(enumerate(page_urls, start=1)), "page long, url string")
+    fetched = fetch_by_key(requests, "page", "url", transport, partitions, max_attempts, backoff_seconds)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = store.path("landing", "customers", f"batch={stamp}")
+    fetched.join(requests.withColumnRenamed("page", "key"), "key").write.mode("errorifexists").parquet(target)
+    landed = spark.read.parquet(target)
+    return landed.select(
+        (F.xxhash64(F.lit(stamp), F.col("key")) & F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
+        F.col("url").alias("request_url"), "fetched_at", "status_code", "body")

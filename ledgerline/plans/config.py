@@ -50,6 +50,24 @@ def sales_start_watermark(config: DataFrame) -> dt.date | None:
     return feed_setting(config, "sales", "last_load_date")
 
 
+class StageConfigError(LookupError):
+    """A stage job does not resolve to exactly one active config row."""
+
+
+def config_for_stage(config: DataFrame, zone: str, stage: str):
+    """The single active config row that drives ``stage`` in ``zone`` (a Row).
+
+    Inactive rows are skipped; no row or several active rows are an error
+    rather than a silent pick.
+    """
+    column = ZONE_COLUMNS[zone]
+    rows = (config.where((F.col(column) == stage) & F.coalesce(F.col("is_active"), F.lit(False)))
+            .limit(2).collect())
+    if len(rows) != 1:
+        raise StageConfigError(f"{len(rows)} active config rows drive {zone} stage {stage!r}")
+    return rows[0]
+
+
 def stage_config_lookup(config: DataFrame) -> DataFrame:
     """For every stage job name and zone, the single active row that drives it.
 

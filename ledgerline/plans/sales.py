@@ -34,6 +34,31 @@ def contract_of(delivery_contract: DataFrame, feed: str = "sales") -> tuple[list
     return list(rows[0]["header"]), list(rows[0]["types"])
 
 
+def delivery_from_csv(spark, path: str, file_id: int, delivered_at) -> tuple[DataFrame, DataFrame]:
+    """Read one delivered CSV file as a ``sale_files`` row and its ``sale_rows`` lines.
+
+    The header and the types the columns infer to become the file row, so the
+    contract check sees exactly what was delivered.  Lines are read by column
+    name into the six data columns; a column the file lacks is NULL, and a
+    value that does not read as the column's type is NULL.
+    """
+    from pyspark.sql import types as T
+
+    from ledgerline.functions.schemas import SALE_LINE
+    from ledgerline.sources.files import read_csv
+
+    inferred = read_csv(spark, path)
+    header = inferred.columns
+    types = [f.dataType.simpleString() for f in inferred.schema.fields]
+    file_row = spark.createDataFrame(
+        [(file_id, path.rstrip("/").rsplit("/", 1)[-1], delivered_at, header, types)],
+        "file_id long, file_name string, delivered_at timestamp, header array<string>, types array<string>")
+    raw = read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    cols = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if f.name in header
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in SALE_LINE.fields]
+    return file_row, raw.select(F.lit(file_id).cast("long").alias("file_id"), *cols)
+
+
 def delivery_schema_report(sale_files: DataFrame, contract_header: list[str],
                            contract_types: list[str]) -> DataFrame:
     """Every delivered file with ``conforms`` and its missing, extra and retyped columns."""
