@@ -102,5 +102,5 @@ def fetch_customer_pages(spark: SparkSession, store: Store, page_urls: list[str]
     fetched.join(requests.withColumnRenamed("page", "key"), "key").write.mode("errorifexists").parquet(target)
     landed = spark.read.parquet(target)
     return landed.select(
-        (F.xxhash64(F.lit(stamp), F.col("key")) & F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
+        F.xxhash64(F.lit(stamp), F.col("key")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
         F.col("url").alias("request_url"), "fetched_at", "status_code", "body")

@@ -42,7 +42,7 @@ def fetch_weather(spark: SparkSession, store: Store, requests: DataFrame, transp
     if landed.isEmpty():
         return None
     return landed.select(
-        (F.xxhash64(F.lit(stamp), F.col("key")) & F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
+        F.xxhash64(F.lit(stamp), F.col("key")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
         F.col("key").alias("customer_id"), "fetched_at", "status_code", "body")
 
 

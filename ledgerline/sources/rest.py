@@ -11,6 +11,7 @@ bounded number of retries for transient failures.  Results land as rows of
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -18,8 +19,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
+# The fetch function runs in Python workers; shipping this module by value means
+# the workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RETRYABLE = {429, 500, 502, 503, 504}
 TRANSPORT_ERROR = 599  # status recorded when no HTTP answer came back (timeout, refused, ...)
 
