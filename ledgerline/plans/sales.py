@@ -210,7 +210,9 @@ def resent_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     A file's content is fingerprinted by its line count and two independent
     sums of 64-bit line hashes, so whole files are compared without moving
     their lines.  The earliest file (delivered_at, then file_id) with the same
-    fingerprint is the original.
+    fingerprint is the candidate original; each candidate pair is then checked
+    line by line (only the lines of candidate files are read again), so a
+    hash collision cannot report a file that differs.
     """
     prints = (sale_rows.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -219,10 +221,20 @@ def resent_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     files = sale_files.select("file_id", "file_name", "delivered_at").join(prints, "file_id")
     first = (files.groupBy("n_rows", "h1", "h2")
              .agg(F.min(F.struct("delivered_at", "file_id")).alias("_first")))
-    return (files.join(first, ["n_rows", "h1", "h2"])
-            .where(F.col("_first.file_id") != F.col("file_id"))
-            .select("file_id", "file_name", F.col("_first.file_id").alias("original_file_id"),
-                    F.col("n_rows").cast("bigint").alias("n_rows")))
+    candidates = (files.join(first, ["n_rows", "h1", "h2"])
+                  .where(F.col("_first.file_id") != F.col("file_id"))
+                  .select("file_id", "file_name", F.col("_first.file_id").alias("original_file_id"),
+                          F.col("n_rows").cast("bigint").alias("n_rows")))
+    involved = candidates.select("file_id").union(candidates.select("original_file_id"))
+    counted = (sale_rows.join(involved, "file_id", "left_semi")
+               .groupBy("file_id", *SALE_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    mine = counted.join(candidates.select("file_id", "original_file_id"), "file_id").alias("m")
+    theirs = counted.alias("t")
+    same_line = (F.col("m.original_file_id") == F.col("t.file_id")) & (F.col("m.copies") == F.col("t.copies"))
+    for c in SALE_LINE_COLUMNS:
+        same_line = same_line & F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}"))
+    differing = mine.join(theirs, same_line, "left_anti").select("file_id").distinct()
+    return candidates.join(differing, "file_id", "left_anti")
 
 
 def normalize_column_names(sale_files: DataFrame) -> DataFrame:

@@ -247,3 +247,18 @@ def test_weather_responses_edge_cases(spark):
                 for r in weather.weather_fetch_failures(responses, weather.weather_dimension(conditions)).collect()}
     assert failures == {1: ("http_error", True), 2: ("unreadable", False), 3: ("unreadable", False),
                         4: ("empty", False), 8: ("http_error", False)}
+
+
+def test_resent_files_compare_whole_multisets(spark):
+    from ledgerline.plans.sales import resent_files
+    from tests.builders import SALE_FILES, SALE_ROWS
+
+    x = (1, None, 10, 1, 2.5, None)
+    y = (2, 7, 11, 2, 1.0, dt.date(2024, 1, 1))
+    z = (3, 7, 11, 2, 1.0, dt.date(2024, 1, 1))
+    lines = {1: [x, y, y], 2: [y, x, y], 3: [x, y, z], 4: [x, y], 5: [y, x, y]}
+    rows = [(f,) + line for f, ls in lines.items() for line in ls]
+    files = [(f, f"f{f}.csv", ts(2024, 1, f), ["h"], ["t"]) for f in (1, 2, 3, 4, 5, 6)]
+    got = {r.file_id: (r.original_file_id, r.n_rows) for r in resent_files(
+        spark.createDataFrame(files, SALE_FILES), spark.createDataFrame(rows, SALE_ROWS)).collect()}
+    assert got == {2: (1, 3), 5: (1, 3)}
