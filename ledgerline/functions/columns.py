@@ -24,6 +24,11 @@ MONEY_SUM = "decimal(28,6)"
 AVERAGE_QUANTITY = "decimal(15,6)"
 
 
+def as_column(value, type_name: str) -> Column:
+    """A Column as is, or a Python value (None included) as a typed literal."""
+    return value if isinstance(value, Column) else F.lit(value).cast(type_name)
+
+
 def never_updated() -> Column:
     """The sentinel timestamp for rows that were written only once."""
     return F.timestamp_seconds(F.lit(NEVER_UPDATED_EPOCH))

@@ -49,20 +49,26 @@ def text_array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
-def compare_with_contract(files: DataFrame, contract_header: list[str], contract_types: list[str]) -> DataFrame:
+def compare_with_contract(files: DataFrame, contract_header: list[str] | Column,
+                          contract_types: list[str] | Column) -> DataFrame:
     """Attach ``conforms`` and the three difference lists to every delivered file.
 
-    ``files`` has ``header`` and ``types`` arrays.  The contract is a fixed,
-    small piece of configuration, so it enters the plan as literals.
+    ``files`` has ``header`` and ``types`` arrays.  The contract is a single
+    row of configuration: pass it as Python lists (literals) or as scalar
+    subquery columns.
     """
     h, t = F.col("header"), F.col("types")
-    ch, ct = text_array(contract_header), text_array(contract_types)
-    return files.withColumns({
+    ch = contract_header if isinstance(contract_header, Column) else text_array(contract_header)
+    ct = contract_types if isinstance(contract_types, Column) else text_array(contract_types)
+    # Subqueries cannot sit inside the lambdas below, so the contract is projected first.
+    staged = files.withColumns({"_contract_header": ch, "_contract_types": ct})
+    ch, ct = F.col("_contract_header"), F.col("_contract_types")
+    return staged.withColumns({
         "conforms": conforms(h, t, ch, ct),
         "missing_columns": missing_columns(h, ch),
         "extra_columns": extra_columns(h, ch),
         "retyped_columns": retyped_columns(h, t, ch, ct),
-    })
+    }).drop("_contract_header", "_contract_types")
 
 
 def schema_differences(actual: T.StructType, expected: T.StructType) -> list[str]:

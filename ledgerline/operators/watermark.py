@@ -21,7 +21,7 @@ def newer_than(order_date: Column, watermark: Column) -> Column:
     return watermark.isNull() | F.coalesce(order_date > watermark, F.lit(False))
 
 
-def run_watermarks(run_latest: DataFrame, start: dt.date | None, run: str = "run_day",
+def run_watermarks(run_latest: DataFrame, start: dt.date | Column | None, run: str = "run_day",
                    latest: str = "latest_order_date") -> DataFrame:
     """Watermark in force before each run.
 
@@ -31,7 +31,7 @@ def run_watermarks(run_latest: DataFrame, start: dt.date | None, run: str = "run
     """
     before = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, 0)
-    start_col = F.lit(start).cast("date")
+    start_col = start if isinstance(start, Column) else F.lit(start).cast("date")
     return run_latest.select(
         run,
         F.greatest(start_col, F.max(latest).over(before)).alias("watermark"),

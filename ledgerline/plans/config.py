@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.functions.columns import parse_day, parse_flag
 from ledgerline.functions.schemas import CONFIG_TEXT_COLUMNS
@@ -50,6 +50,15 @@ def sales_start_watermark(config: DataFrame) -> dt.date | None:
     return feed_setting(config, "sales", "last_load_date")
 
 
+def feed_setting_column(config: DataFrame, source: str, column: str) -> Column:
+    """One setting of the active row of ``source`` as a scalar subquery (NULL when absent).
+
+    The value is read while the query runs, not while it is built; several
+    active rows make the query fail.
+    """
+    return active_feed(config, source).select(column).scalar()
+
+
 class StageConfigError(LookupError):
     """A stage job does not resolve to exactly one active config row."""
 

@@ -14,7 +14,7 @@ from ledgerline.functions.columns import audit_columns, fill_url_template, never
 from ledgerline.functions.schemas import CUSTOMER_COLUMNS, CUSTOMER_PAGE
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.quality import email_rule
-from ledgerline.plans.config import active_feed
+from ledgerline.plans.config import feed_setting_column
 
 RECORD_KEY = ["response_id", "position"]
 EMAIL_RULE = "email"
@@ -118,12 +118,9 @@ def weather_requests(checked: DataFrame, responses: DataFrame, config: DataFrame
     with latitude, longitude and an empty key slot; the key itself is added
     by the transport and never lands in a column.
     """
-    feed = active_feed(config, "weather").select("endpoint_if_api", "api_qry_parm").limit(2).collect()
-    if len(feed) != 1:
-        raise ValueError("expected exactly one active weather feed in the config")
-    endpoint, template = feed[0]
-    url = F.concat(F.lit(endpoint or ""),
-                   fill_url_template(F.lit(template or ""), F.col("lat"), F.col("lng"), F.lit("")))
+    endpoint = feed_setting_column(config, "weather", "endpoint_if_api")
+    template = feed_setting_column(config, "weather", "api_qry_parm")
+    url = F.concat(endpoint, fill_url_template(template, F.col("lat"), F.col("lng"), F.lit("")))
     return current_customers(checked, responses).select(
         F.col("id").alias("customer_id"), "lat", "lng", url.alias("url"))
 

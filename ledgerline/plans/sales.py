@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerline.functions.columns import audit_columns, normalize_name, partition_columns, utc_date
+from ledgerline.functions.columns import as_column, audit_columns, normalize_name, partition_columns, utc_date
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.operators.contract import compare_with_contract
 from ledgerline.operators.watermark import newer_than, run_watermarks
@@ -34,6 +34,12 @@ def contract_of(delivery_contract: DataFrame, feed: str = "sales") -> tuple[list
     return list(rows[0]["header"]), list(rows[0]["types"])
 
 
+def contract_columns(delivery_contract: DataFrame, feed: str = "sales") -> tuple[Column, Column]:
+    """The agreed header and types of a feed as scalar subqueries (one contract row per feed)."""
+    row = delivery_contract.where(F.col("feed") == feed)
+    return row.select("header").scalar(), row.select("types").scalar()
+
+
 def delivery_from_csv(spark, path: str, file_id: int, delivered_at) -> tuple[DataFrame, DataFrame]:
     """Read one delivered CSV file as a ``sale_files`` row and its ``sale_rows`` lines.
 
@@ -59,15 +65,16 @@ def delivery_from_csv(spark, path: str, file_id: int, delivered_at) -> tuple[Dat
     return file_row, raw.select(F.lit(file_id).cast("long").alias("file_id"), *cols)
 
 
-def delivery_schema_report(sale_files: DataFrame, contract_header: list[str],
-                           contract_types: list[str]) -> DataFrame:
+def delivery_schema_report(sale_files: DataFrame, contract_header: list[str] | Column,
+                           contract_types: list[str] | Column) -> DataFrame:
     """Every delivered file with ``conforms`` and its missing, extra and retyped columns."""
     files = sale_files.select("file_id", "file_name", "header", "types")
     return compare_with_contract(files, contract_header, contract_types).select(
         "file_id", "file_name", "conforms", "missing_columns", "extra_columns", "retyped_columns")
 
 
-def file_verdicts(sale_files: DataFrame, contract_header: list[str], contract_types: list[str]) -> DataFrame:
+def file_verdicts(sale_files: DataFrame, contract_header: list[str] | Column,
+                  contract_types: list[str] | Column) -> DataFrame:
     """``file_id``, ``file_name``, ``delivered_day`` (UTC) and ``conforms`` per delivered file."""
     files = sale_files.select("file_id", "file_name", "delivered_at", "header", "types")
     return compare_with_contract(files, contract_header, contract_types).select(
@@ -94,7 +101,7 @@ class SalesRuns:
     verdicts: DataFrame
 
 
-def plan_sales_runs(sale_rows: DataFrame, verdicts: DataFrame, start_watermark: dt.date | None,
+def plan_sales_runs(sale_rows: DataFrame, verdicts: DataFrame, start_watermark: dt.date | Column | None,
                     run_days: DataFrame | None = None, runs: DataFrame | None = None) -> SalesRuns:
     """Assign every delivered line to its run and decide whether it loads.
 
@@ -146,17 +153,17 @@ def late_sales_rows(plan: SalesRuns) -> DataFrame:
                     .alias("reason")))
 
 
-def sales_silver(sale_rows: DataFrame, verdicts: DataFrame, run_day: dt.date,
-                 watermark: dt.date | None, load_instant: Column | None = None) -> DataFrame:
+def sales_silver(sale_rows: DataFrame, verdicts: DataFrame, run_day: dt.date | Column,
+                 watermark: dt.date | Column | None, load_instant: Column | None = None) -> DataFrame:
     """One delivery day's increment: accepted lines of that day dated after ``watermark``."""
-    day_files = verdicts.where(F.col("conforms") & (F.col("delivered_day") == F.lit(run_day)))
+    day_files = verdicts.where(F.col("conforms") & (F.col("delivered_day") == as_column(run_day, "date")))
     lines = sale_rows.join(day_files.select("file_id"), "file_id", "left_semi")
-    return fact_rows(lines.where(newer_than(F.col("order_date"), F.lit(watermark).cast("date"))), load_instant)
+    return fact_rows(lines.where(newer_than(F.col("order_date"), as_column(watermark, "date"))), load_instant)
 
 
-def latest_delivery_day(sale_files: DataFrame) -> dt.date | None:
-    """UTC day of the latest delivery (a single value read to the driver)."""
-    return sale_files.select(F.max(utc_date(F.col("delivered_at")))).first()[0]
+def latest_delivery_day(sale_files: DataFrame) -> Column:
+    """UTC day of the latest delivery, as a scalar subquery."""
+    return sale_files.select(F.max(utc_date(F.col("delivered_at")))).scalar()
 
 
 def sales_load_reconciliation(plan: SalesRuns) -> DataFrame:

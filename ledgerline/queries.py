@@ -22,9 +22,9 @@ def _typed_config(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sales_plan(spark: SparkSession, folder: str) -> sales.SalesRuns:
     src = Inputs(spark, folder)
-    header, types = sales.contract_of(src.delivery_contract)
+    header, types = sales.contract_columns(src.delivery_contract)
     verdicts = sales.file_verdicts(src.sale_files, header, types)
-    start = config.sales_start_watermark(_typed_config(spark, folder))
+    start = config.feed_setting_column(_typed_config(spark, folder), "sales", "last_load_date")
     return sales.plan_sales_runs(src.sale_rows, verdicts, start)
 
 
@@ -77,24 +77,24 @@ def stage_config_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """How each delivered sales file differs from the contract."""
     src = Inputs(spark, folder)
-    header, types = sales.contract_of(src.delivery_contract)
+    header, types = sales.contract_columns(src.delivery_contract)
     return sales.delivery_schema_report(src.sale_files, header, types)
 
 
 def sales_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the delivered files that match the contract."""
     src = Inputs(spark, folder)
-    header, types = sales.contract_of(src.delivery_contract)
+    header, types = sales.contract_columns(src.delivery_contract)
     return sales.sales_bronze(src.sale_rows, sales.file_verdicts(src.sale_files, header, types))
 
 
 def sales_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivery day's increment above the configured watermark."""
     src = Inputs(spark, folder)
-    header, types = sales.contract_of(src.delivery_contract)
+    header, types = sales.contract_columns(src.delivery_contract)
     verdicts = sales.file_verdicts(src.sale_files, header, types)
     run_day = sales.latest_delivery_day(src.sale_files)
-    start = config.sales_start_watermark(_typed_config(spark, folder))
+    start = config.feed_setting_column(_typed_config(spark, folder), "sales", "last_load_date")
     return sales.sales_silver(src.sale_rows, verdicts, run_day, start)
 
 
