@@ -494,6 +494,19 @@ diffs AS (
 SELECT id AS customer_id, response_id, timezone('UTC', fetched_at) AS fetched_at, field, old_value, new_value
 FROM diffs WHERE step > 1 AND old_value IS DISTINCT FROM new_value"""
 
+WEATHER_CONDITION_MIX_SQL = "WITH " + WEATHER_CTES + """,
+per_response AS (
+  SELECT response_id, any_value(CAST(timezone('UTC', fetched_at) AS DATE)) AS fetch_day,
+         any_value(customer_id) AS customer_id,
+         max(weather_description) FILTER (WHERE condition_pos = 0) AS weather_description,
+         count(*) AS n_conditions
+  FROM conditions GROUP BY response_id),
+mix AS (
+  SELECT fetch_day, weather_description, count(*) AS n_responses, count(DISTINCT customer_id) AS n_customers,
+         count(*) FILTER (WHERE n_conditions > 1) AS n_with_several
+  FROM per_response GROUP BY fetch_day, weather_description)
+SELECT *, round(n_responses / sum(n_responses) OVER (PARTITION BY fetch_day), 6) AS share FROM mix"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_feed_config": TYPED_FEED_CONFIG_SQL,
@@ -546,4 +559,5 @@ REFERENCE_SQL = {
     "unmatched_sales": UNMATCHED_SALES_SQL,
     "file_load_latency": FILE_LOAD_LATENCY_SQL,
     "customer_changes": CUSTOMER_CHANGES_SQL,
+    "weather_condition_mix": WEATHER_CONDITION_MIX_SQL,
 }

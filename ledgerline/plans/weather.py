@@ -8,9 +8,9 @@ latest response that reported any.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerline.functions.columns import audit_columns, never_updated
+from ledgerline.functions.columns import audit_columns, never_updated, utc_date
 from ledgerline.functions.schemas import WEATHER_COLUMNS, WEATHER_OBJECT
 from ledgerline.operators.latest import latest_per_key
 
@@ -116,3 +116,25 @@ def weather_refetch_list(customers: DataFrame, conditions: DataFrame, responses:
                     F.when(F.col("last_fetch").isNull(), F.lit("never"))
                     .when(F.col("last_fetch") < cutoff, F.lit("stale")).alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def weather_condition_mix(conditions: DataFrame) -> DataFrame:
+    """Per UTC fetch day and first reported condition: responses, customers, and how many
+    responses reported several conditions, with the condition's share of that day's responses.
+
+    The dimension keeps only the first condition; this shows what it leaves out.
+    """
+    per_response = conditions.groupBy("response_id").agg(
+        F.max(F.when(F.col("condition_pos") == 0, F.struct("fetched_at", "customer_id", "weather_description")))
+        .alias("first"),
+        F.count(F.lit(1)).alias("n_conditions"))
+    rows = per_response.select(utc_date(F.col("first.fetched_at")).alias("fetch_day"),
+                               F.col("first.customer_id").alias("customer_id"),
+                               F.col("first.weather_description").alias("weather_description"),
+                               "n_conditions")
+    mix = rows.groupBy("fetch_day", "weather_description").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.countDistinct("customer_id").alias("n_customers"),
+        F.count(F.when(F.col("n_conditions") > 1, 1)).alias("n_with_several"))
+    day_total = F.sum("n_responses").over(Window.partitionBy("fetch_day"))
+    return mix.withColumn("share", F.round(F.col("n_responses") / day_total, 6))

@@ -190,6 +190,11 @@ def customer_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return weather.customer_conditions(_conditions(spark, folder))
 
 
+def weather_condition_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first condition per fetch day, and responses with several conditions."""
+    return weather.weather_condition_mix(_conditions(spark, folder))
+
+
 def weather_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose latest weather call gave nothing usable."""
     src = Inputs(spark, folder)
