@@ -1,7 +1,7 @@
 """Load customer API responses into the customer dimension.
 
-Stages: bronze lands each successful body as JSON text (one folder per fetch
-day) and logs a failure per unusable response; silver writes the accepted
+Stages: bronze lands each successful body as JSON text (one folder per load
+and fetch day) and logs a failure per unusable response; silver writes the accepted
 records and quarantine the rejected ones (delimited text, only when there
 are any); gold merges the run's latest record per id into the dimension,
 creating and registering it on the first run.
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ledgerline.functions.columns import utc_date
 from ledgerline.functions.schemas import CUSTOMER_COLUMNS
 from ledgerline.operators.merge import upsert
-from ledgerline.session import checkpoint_root
 from ledgerline.pipelines.store import CUSTOMERS_TABLE, QUARANTINE_TABLE, StageRun, Store, log_frame
 from ledgerline.plans import customers
+from ledgerline.session import checkpoint_root
+
 
 def land_responses(spark: SparkSession, store: Store, responses: DataFrame, feed: str, stage: str,
                    readable) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.functions.columns import audit_columns, partition_columns
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.pipelines.config_job import set_watermark
-from ledgerline.pipelines.store import FEED_CONFIG_TABLE, RUN_LOG_TABLE, SALES_TABLE, Store, log_frame
+from ledgerline.pipelines.store import (FEED_CONFIG_TABLE, RUN_LOG_TABLE, SALES_TABLE, Store, failure_logged,
+                                        log_frame)
 from ledgerline.plans import sales
 from ledgerline.plans.config import sales_start_watermark
 
@@ -152,19 +153,22 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
     report = (sales.delivery_schema_report(sale_files, header, types)
               .join(run_files.select("file_id"), "file_id", "left_semi"))
 
-    land_bronze(store, plan, instant, report)
+    with failure_logged(spark, store, BRONZE, "bronze") as start:
+        land_bronze(store, plan, start, report)
 
-    write_silver(store, plan, instant)
     ok_files = run_files.where(F.col("conforms"))
-    store.append_log(ok_files.select(*log_frame(
-        store, SILVER, "silver", F.lit("success"), instant,
-        F.concat(F.lit("Loaded "), F.col("file_name"), F.lit(" into silver.")), F.col("file_name"))))
-
-    append_gold(spark, store, instant)
-    after = plan.runs.agg(F.max("watermark_after")).first()[0]
-    if after is not None and after != configured:
-        set_watermark(spark, store, "sales", after)
-    store.append_log(ok_files.select(*log_frame(
-        store, GOLD, "gold", F.lit("success"), instant,
-        F.lit("Appended the increment and moved the watermark."), F.col("file_name"))))
+    with failure_logged(spark, store, SILVER, "silver") as start:
+        write_silver(store, plan, instant)
+        store.append_log(ok_files.select(*log_frame(
+            store, SILVER, "silver", F.lit("success"), start,
+            F.concat(F.lit("Loaded "), F.col("file_name"), F.lit(" into silver.")), F.col("file_name"))))
+
+    with failure_logged(spark, store, GOLD, "gold") as start:
+        append_gold(spark, store, instant)
+        after = plan.runs.agg(F.max("watermark_after")).first()[0]
+        if after is not None and after != configured:
+            set_watermark(spark, store, "sales", after)
+        store.append_log(ok_files.select(*log_frame(
+            store, GOLD, "gold", F.lit("success"), start,
+            F.lit("Appended the increment and moved the watermark."), F.col("file_name"))))
     return SalesLoadResult(days, after if after is not None else configured)

@@ -23,6 +23,7 @@ the loads are written so that re-running them is safe (see ``sales_job``).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import traceback
 from dataclasses import dataclass
@@ -183,7 +184,9 @@ class Store:
             "log_message",
             F.when(F.col("notebook_status") == "fail", scrub_message(F.col("log_message")))
             .otherwise(F.col("log_message")))
-        clean.select(*[f.name for f in RUN_LOG.fields]).coalesce(1) \
+        # Rebalance lets adaptive execution write one file for a few rows and several
+        # for many (failure rows per API response grow with the data).
+        clean.select(*[f.name for f in RUN_LOG.fields]).hint("rebalance") \
             .write.mode("append").parquet(self.path(RUN_LOG_TABLE.folder))
         spark = rows.sparkSession
         if self.exists(spark, RUN_LOG_TABLE):
@@ -218,6 +221,18 @@ class StageRun:
         return False
 
 
+@contextlib.contextmanager
+def failure_logged(spark: SparkSession, store: Store, stage: str, zone: str, file_name: str | None = None):
+    """Append a fail row for the stage if the block raises, then re-raise; yields the start instant."""
+    start = dt.datetime.now(dt.timezone.utc)
+    try:
+        yield start
+    except Exception as exc:
+        detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+        store.log_rows(spark, stage, zone, "fail", start, detail, file_name)
+        raise
+
+
 def log_frame(store: Store, stage: Column | str, zone: Column | str, status: Column, start: dt.datetime,
               message: Column, file_name: Column) -> list[Column]:
     """Column list that shapes per-file rows of a DataFrame as audit rows."""
