@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.functions.columns import audit_columns, partition_columns
+from ledgerline.functions.columns import audit_columns, partition_columns, utc_date
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.pipelines.config_job import set_watermark
 from ledgerline.pipelines.store import (FEED_CONFIG_TABLE, RUN_LOG_TABLE, SALES_TABLE, Store, failure_logged,
@@ -114,6 +114,29 @@ def write_silver(store: Store, plan: sales.SalesRuns, instant: dt.datetime) -> N
     increment.write.mode("errorifexists").partitionBy("run_day").parquet(silver_folder(store, instant))
 
 
+def write_silver_day(spark: SparkSession, store: Store, sale_files: DataFrame, sale_rows: DataFrame,
+                     delivery_contract: DataFrame, run_day: dt.date | None = None) -> DataFrame:
+    """The silver stage on its own: one delivery day's increment above the configured watermark.
+
+    The increment is written to ``silver/sales_day/run_day=<day>`` even when it
+    is empty (an empty write keeps the schema, so readers see zero rows rather
+    than a missing folder).  ``run_day`` defaults to the latest delivery day.
+    Returns the written rows read back.
+    """
+    config = store.read(spark, FEED_CONFIG_TABLE)
+    if config is None:
+        raise RuntimeError("the feed config is not loaded; run load_feed_config first")
+    header, types = sales.contract_of(delivery_contract)
+    verdicts = sales.file_verdicts(sale_files, header, types)
+    day = run_day or sale_files.select(F.max(utc_date(F.col("delivered_at")))).first()[0]
+    target = store.path("silver", "sales_day", f"run_day={day.isoformat()}")
+    with failure_logged(spark, store, SILVER, "silver") as start:
+        increment = sales.sales_silver(sale_rows, verdicts, day, sales_start_watermark(config), F.lit(start))
+        increment.write.mode("overwrite").parquet(target)
+        store.log_rows(spark, SILVER, "silver", "success", start, f"Wrote the increment of {day} to silver.")
+    return spark.read.schema(SALES_TABLE.schema).parquet(target)
+
+
 def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None:
     """Append this load's written increments to the fact and make new partitions visible."""
     rows = spark.read.schema(SALES_TABLE.schema).parquet(silver_folder(store, instant)).select(*sales.FACT_COLUMNS)

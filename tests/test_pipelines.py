@@ -113,3 +113,18 @@ def test_dimension_loads_merge_batches_like_one_load(spark, tmp_path, folder):
     assert first == second
     assert first["sales"][0] == q.sales_fact(spark, folder).count()
     assert first["customers"][0] == q.customer_dimension(spark, folder).count()
+
+
+def test_silver_day_writes_even_an_empty_increment(spark, tmp_path, folder):
+    import datetime as dt
+
+    from ledgerline.pipelines.sales_job import write_silver_day
+
+    src = Inputs(spark, folder)
+    store = new_store(tmp_path, "silver_day")
+    load_feed_config(spark, store, src.feed_config)
+    latest = write_silver_day(spark, store, src.sale_files, src.sale_rows, src.delivery_contract)
+    assert same_rows(latest.select(*FACT_COLUMNS), q.sales_silver(spark, folder))
+    empty = write_silver_day(spark, store, src.sale_files, src.sale_rows, src.delivery_contract,
+                             run_day=dt.date(1999, 1, 1))
+    assert empty.count() == 0 and empty.columns[:6] == FACT_COLUMNS[:6]
