@@ -66,8 +66,7 @@ def refresh(spark: SparkSession, store: Store, inputs: Inputs) -> DataFrame:
     step("sales", lambda: load_sales(spark, store, inputs.sale_files, inputs.sale_rows, inputs.delivery_contract))
     step("customers", lambda: load_customers(spark, store, inputs.customer_responses))
     step("weather", lambda: load_weather_responses(spark, store, inputs))
-    views = {}
-    step("views", lambda: views.setdefault("rows", publish_views(spark, store).collect()))
+    step("views", lambda: publish_views(spark, store).collect())
     schema = "step string, status string, seconds double"
     return spark.createDataFrame(steps, schema)
 
