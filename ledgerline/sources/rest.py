@@ -29,7 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RETRYABLE = {429, 500, 502, 503, 504}
 TRANSPORT_ERROR = 599  # status recorded when no HTTP answer came back (timeout, refused, ...)
 
-FETCH_SCHEMA = "key long, fetched_at timestamp, status_code int, body string, attempts int"
+FETCH_SCHEMA = "key long, fetched_at timestamp, status_code int, body string, attempts int, error string"
+
+
+class TransportFailure(ConnectionError):
+    """No HTTP answer came back; the message never contains the request URL."""
 
 
 class HttpTransport:
@@ -50,19 +54,31 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, None
-        except (urllib.error.URLError, TimeoutError, OSError):
-            return TRANSPORT_ERROR, None
+        except urllib.error.URLError as err:
+            # The URL carries the key, so only the reason is passed on.
+            raise TransportFailure(str(err.reason)) from None
+        except Exception as err:
+            raise TransportFailure(type(err).__name__) from None
 
 
 def call_with_retries(transport: Callable[[str], tuple[int, str | None]], url: str, max_attempts: int,
-                      backoff_seconds: float) -> tuple[int, str | None, int]:
-    """One request, retried with exponential back-off while the failure is transient."""
+                      backoff_seconds: float) -> tuple[int, str | None, int, str | None]:
+    """One request, retried with exponential back-off while the failure is transient.
+
+    Returns status, body (only for 200), attempts and an error text.  A
+    transport that raises (timeout, refused connection) is recorded as status
+    ``TRANSPORT_ERROR`` with the exception's text, never as a failed task.
+    """
     attempt = 0
     while True:
         attempt += 1
-        status, body = transport(url)
+        try:
+            status, body = transport(url)
+            error = None if status == 200 else f"HTTP {status}"
+        except Exception as exc:
+            status, body, error = TRANSPORT_ERROR, None, f"{type(exc).__name__}: {exc}"
         if status == 200 or status not in RETRYABLE | {TRANSPORT_ERROR} or attempt >= max_attempts:
-            return status, (body if status == 200 else None), attempt
+            return status, (body if status == 200 else None), attempt, error
         time.sleep(backoff_seconds * (2 ** (attempt - 1)))
 
 
@@ -71,9 +87,9 @@ def _fetcher(transport, max_attempts: int, backoff_seconds: float):
         for batch in batches:
             rows = []
             for key, url in zip(batch["key"], batch["url"]):
-                status, body, attempts = call_with_retries(transport, url, max_attempts, backoff_seconds)
-                rows.append((key, dt.datetime.now(dt.timezone.utc), status, body, attempts))
-            yield pd.DataFrame(rows, columns=["key", "fetched_at", "status_code", "body", "attempts"])
+                status, body, attempts, error = call_with_retries(transport, url, max_attempts, backoff_seconds)
+                rows.append((key, dt.datetime.now(dt.timezone.utc), status, body, attempts, error))
+            yield pd.DataFrame(rows, columns=["key", "fetched_at", "status_code", "body", "attempts", "error"])
     return fetch
 
 
@@ -82,7 +98,7 @@ def fetch_by_key(requests: DataFrame, key: str, url: str, transport, partitions:
     """Fetch ``url`` for every distinct ``key`` on the executors.
 
     Returns ``key``, ``fetched_at``, ``status_code``, ``body`` (NULL unless
-    200) and ``attempts``.  The result is lazy: land it once (write or
+    200), ``attempts`` and ``error``.  The result is lazy: land it once (write or
     checkpoint) before using it twice, or every action would fetch again.
     """
     keyed = (requests.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"))

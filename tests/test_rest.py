@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from ledgerline.pipelines.customer_job import fetch_customer_pages, load_customers
 from ledgerline.pipelines.store import CUSTOMERS_TABLE, QUARANTINE_TABLE, RUN_LOG_TABLE, WEATHER_TABLE, Store
 from ledgerline.pipelines.weather_job import fetch_weather, fetch_with_retry_rounds, load_weather
-from ledgerline.sources.rest import TRANSPORT_ERROR, HttpTransport, fetch_by_key
+from ledgerline.sources.rest import TRANSPORT_ERROR, HttpTransport, call_with_retries, fetch_by_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,10 +75,12 @@ def test_retry_rounds(spark, tmp_path):
     assert out == {1: ("ok", 1), 2: ("failed", 1), 3: ("ok", 2)}
 
 
-def test_http_transport_reports_an_unreachable_service():
+def test_unreachable_service_is_recorded_not_raised():
     # Nothing listens on the discard port, so the request fails without an HTTP answer.
-    status, body = HttpTransport(api_key="made-up-key", timeout=0.5)("http://127.0.0.1:9/?id=1&appid=")
-    assert (status, body) == (TRANSPORT_ERROR, None)
+    transport = HttpTransport(api_key="made-up-key", timeout=0.5)
+    status, body, attempts, error = call_with_retries(transport, "http://127.0.0.1:9/?id=1&appid=", 2, 0.01)
+    assert (status, body, attempts) == (TRANSPORT_ERROR, None, 2)
+    assert error and "made-up-key" not in error
 
 
 class StandInPages:
