@@ -18,7 +18,8 @@ from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
                                         WEATHER_TABLE, Store)
 from ledgerline.pipelines.views import publish_views
-from ledgerline.pipelines.weather_job import load_weather
+from ledgerline.pipelines.weather_job import fetch_weather, load_weather
+from ledgerline.plans import customers
 from ledgerline.plans.sales import FACT_COLUMNS
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import Inputs
@@ -47,13 +48,14 @@ def register_loaded_tables(spark: SparkSession, store: Store) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-def refresh(spark: SparkSession, store: Store, inputs: Inputs) -> DataFrame:
+def refresh(spark: SparkSession, store: Store, inputs: Inputs, weather_transport=None) -> DataFrame:
     """Run the whole refresh in dependency order and report each step's time.
 
     Config first; then sales; customers before weather (weather requests are
-    built from the current customers); then the model and report views.
-    Weather answers come from ``inputs.weather_responses`` (already fetched);
-    ``weather_job.fetch_weather`` fetches live ones.
+    built from the current customers and the config's endpoint); then the
+    model and report views.  With a ``weather_transport`` the weather answers
+    are fetched from the executors; without one, the recorded answers in
+    ``inputs.weather_responses`` are loaded.
     """
     steps = []
 
@@ -65,12 +67,25 @@ def refresh(spark: SparkSession, store: Store, inputs: Inputs) -> DataFrame:
     step("feed_config", lambda: load_feed_config(spark, store, inputs.feed_config))
     step("sales", lambda: load_sales(spark, store, inputs.sale_files, inputs.sale_rows, inputs.delivery_contract))
     step("customers", lambda: load_customers(spark, store, inputs.customer_responses))
-    step("weather", lambda: load_weather_responses(spark, store, inputs))
+    if weather_transport is None:
+        step("weather", lambda: load_weather_responses(spark, store, inputs))
+    else:
+        step("weather", lambda: fetch_and_load_weather(spark, store, inputs, weather_transport))
     step("views", lambda: publish_views(spark, store).collect())
     schema = "step string, status string, seconds double"
     return spark.createDataFrame(steps, schema)
 
 
+def fetch_and_load_weather(spark: SparkSession, store: Store, inputs: Inputs, transport) -> None:
+    """Build one request per current customer, fetch on the executors, and load the answers."""
+    checked = customers.checked_customers(inputs.customer_responses)
+    config = store.read(spark, FEED_CONFIG_TABLE)
+    requests = customers.weather_requests(checked, inputs.customer_responses, config)
+    landed = fetch_weather(spark, store, requests, transport)
+    if landed is not None:
+        load_weather(spark, store, landed)
+
+
 def load_weather_responses(spark: SparkSession, store: Store, inputs: Inputs) -> None:
     """Load already fetched weather responses."""
     load_weather(spark, store, inputs.weather_responses)

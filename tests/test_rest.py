@@ -105,3 +105,34 @@ def test_customer_pages_fetch_and_load(spark, tmp_path):
     assert store.read(spark, QUARANTINE_TABLE).count() == 1
     failures = store.read(spark, RUN_LOG_TABLE).where("notebook_status = 'fail'").count()
     assert failures == 1
+
+
+class CoordinateService:
+    """Made-up weather service answering every request with the coordinates it was asked about."""
+
+    def __call__(self, url):
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query))
+        if query.get("lat") in (None, "null") or query.get("lon") in (None, "null"):
+            return 400, None
+        body = {"coord": {"lat": float(query["lat"]), "lon": float(query["lon"])},
+                "weather": [{"main": "Clear", "description": "clear"}], "main": {"temp": 280.0, "humidity": 40},
+                "sys": {"sunrise": 1, "sunset": 2}}
+        return 200, json.dumps(body)
+
+
+def test_refresh_with_live_weather(spark, tmp_path):
+    import os
+
+    from ledgerline import queries as q
+    from ledgerline.pipelines.refresh import refresh
+    from ledgerline.sources.tables import Inputs
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    store = Store(str(tmp_path / "store"), database="live_refresh")
+    steps = {r.step: r.status for r in refresh(spark, store, Inputs(spark, folder), CoordinateService()).collect()}
+    assert steps == {"feed_config": "success", "sales": "success", "customers": "success", "weather": "success",
+                     "views": "success"}
+    requests = q.weather_requests(spark, folder)
+    usable = requests.where("lat IS NOT NULL AND lng IS NOT NULL").count()
+    assert store.read(spark, WEATHER_TABLE).count() == usable
