@@ -262,3 +262,13 @@ def test_resent_files_compare_whole_multisets(spark):
     got = {r.file_id: (r.original_file_id, r.n_rows) for r in resent_files(
         spark.createDataFrame(files, SALE_FILES), spark.createDataFrame(rows, SALE_ROWS)).collect()}
     assert got == {2: (1, 3), 5: (1, 3)}
+
+
+def test_identical_row_is_restamped_by_a_merge(spark):
+    sentinel = dt.datetime(1900, 1, 1)
+    row = [(1, "same", dt.datetime(2020, 1, 1), sentinel)]
+    ddl = "id long, v string, lh_created_date timestamp, lh_updated_date timestamp"
+    now = dt.datetime(2024, 5, 5)
+    out = upsert(spark.createDataFrame(row, ddl), spark.createDataFrame(row, ddl), "id", ["id", "v"],
+                 F.lit(now)).collect()
+    assert [(r.id, r.v, r.lh_created_date, r.lh_updated_date) for r in out] == [(1, "same", now, now)]

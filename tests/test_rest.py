@@ -136,3 +136,10 @@ def test_refresh_with_live_weather(spark, tmp_path):
     requests = q.weather_requests(spark, folder)
     usable = requests.where("lat IS NOT NULL AND lng IS NOT NULL").count()
     assert store.read(spark, WEATHER_TABLE).count() == usable
+
+
+def test_nothing_to_fetch_keeps_the_old_landing(spark, tmp_path):
+    store = Store(str(tmp_path / "store"), database="rest_empty")
+    empty = spark.createDataFrame([], "customer_id long, url string")
+    assert fetch_by_key(empty, "customer_id", "url", StandInService(str(tmp_path))).count() == 0
+    assert fetch_weather(spark, store, empty, StandInService(str(tmp_path))) is None
