@@ -7,7 +7,7 @@ read back.
 
 from pyspark.sql import types as T
 
-# One customer object of the paged customer API.
+# One customer object of the paged customer API (the shape the customer pages are read into).
 CUSTOMER_OBJECT = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -32,8 +32,6 @@ CUSTOMER_OBJECT = T.StructType([
     ])),
 ])
 
-CUSTOMER_PAGE = T.ArrayType(CUSTOMER_OBJECT)
-
 # The fields of one weather API response that the loads use.
 WEATHER_OBJECT = T.StructType([
     T.StructField("coord", T.StructType([

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import audit_columns, fill_url_template, never_updated, utc_date
-from ledgerline.functions.schemas import CUSTOMER_COLUMNS, CUSTOMER_PAGE
+from ledgerline.functions.schemas import CUSTOMER_COLUMNS
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.quality import email_rule
 from ledgerline.plans.config import feed_setting_column
@@ -20,24 +20,64 @@ RECORD_KEY = ["response_id", "position"]
 EMAIL_RULE = "email"
 
 
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``...)."""
+    return F.schema_of_variant(value)
+
+
+def _typed(obj: Column, path: str, json_type: str, spark_type: str) -> Column:
+    """A field of a JSON object, or NULL when it is missing or not of ``json_type``."""
+    value = F.variant_get(obj, path, "variant")
+    return F.when(_json_type(value) == json_type, F.variant_get(value, "$", spark_type))
+
+
+def _text(obj: Column, path: str) -> Column:
+    return _typed(obj, path, "STRING", "string")
+
+
+def _object(obj: Column, path: str, fields: dict[str, Column]) -> Column:
+    """A nested struct, NULL unless the field is a JSON object."""
+    return F.when(_json_type(F.variant_get(obj, path, "variant")).startswith("OBJECT"), F.struct(
+        *[value.alias(name) for name, value in fields.items()]))
+
+
+def page_json(body: Column) -> Column:
+    """The body as a variant, NULL when it is not one well-formed JSON value."""
+    return F.try_parse_json(body)
+
+
 def readable_page(status: Column, body: Column) -> Column:
     """A successful response whose body is one well-formed JSON array."""
-    return (status == 200) & F.json_array_length(body).isNotNull()
+    return (status == 200) & _json_type(page_json(body)).startswith("ARRAY")
 
 
 def customer_bronze(responses: DataFrame) -> DataFrame:
     """One raw nested row per customer object of each readable page.
 
-    Fields of the wrong JSON type read as NULL, missing ones are NULL and
-    unknown ones are ignored; text is kept exactly as sent.
+    JSON types are checked exactly: a field of the wrong type (a number where
+    text is expected, a fraction or text where an integer id is expected) is
+    NULL, missing fields are NULL and unknown ones are ignored; text is kept
+    exactly as sent.  Array elements that are not objects are skipped without
+    losing the rest of the page.
     """
-    pages = responses.where(readable_page(F.col("status_code"), F.col("body")))
+    pages = (responses.where(F.col("status_code") == 200)
+             .select("response_id", "fetched_at", page_json(F.col("body")).alias("page"))
+             .where(_json_type(F.col("page")).startswith("ARRAY")))
     elements = pages.select("response_id", "fetched_at",
-                            F.posexplode(F.from_json("body", CUSTOMER_PAGE)).alias("position", "obj"))
-    return elements.where(F.col("obj").isNotNull()).select(
+                            F.posexplode(F.variant_get("page", "$", "array<variant>")).alias("position", "obj"))
+    obj = F.col("obj")
+    geo = {"lat": _text(obj, "$.address.geo.lat"), "lng": _text(obj, "$.address.geo.lng")}
+    address = {"street": _text(obj, "$.address.street"), "suite": _text(obj, "$.address.suite"),
+               "city": _text(obj, "$.address.city"), "zipcode": _text(obj, "$.address.zipcode"),
+               "geo": _object(obj, "$.address.geo", geo)}
+    company = {"name": _text(obj, "$.company.name"), "bs": _text(obj, "$.company.bs"),
+               "catchPhrase": _text(obj, "$.company.catchPhrase")}
+    return elements.where(_json_type(obj).startswith("OBJECT")).select(
         "response_id", F.col("position").cast("int").alias("position"), "fetched_at",
-        "obj.id", "obj.name", "obj.username", "obj.email", "obj.phone", "obj.website",
-        "obj.address", "obj.company")
+        _typed(obj, "$.id", "BIGINT", "bigint").alias("id"),
+        *[_text(obj, f"$.{name}").alias(name) for name in ("name", "username", "email", "phone", "website")],
+        _object(obj, "$.address", address).alias("address"),
+        _object(obj, "$.company", company).alias("company"))
 
 
 def flatten_customers(bronze: DataFrame) -> DataFrame:

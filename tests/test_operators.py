@@ -272,3 +272,19 @@ def test_identical_row_is_restamped_by_a_merge(spark):
     out = upsert(spark.createDataFrame(row, ddl), spark.createDataFrame(row, ddl), "id", ["id", "v"],
                  F.lit(now)).collect()
     assert [(r.id, r.v, r.lh_created_date, r.lh_updated_date) for r in out] == [(1, "same", now, now)]
+
+
+def test_customer_fields_of_the_wrong_json_type_are_null(spark):
+    # A made-up page: wrong JSON types, a fractional id, and elements that are not objects.
+    page = json.dumps([{"id": 1, "name": 5, "email": True, "phone": "555", "address": "Main St",
+                        "company": {"name": ["x"], "bs": "bs"}},
+                       None, 7, "text", {"id": 2.5, "email": "a@b", "address": {"geo": {"lat": 1.5, "lng": "2"}}},
+                       {"id": "3", "email": "c@d"}])
+    responses = spark.createDataFrame([(1, "u", ts(2024, 1, 1), 200, page)], RESPONSES)
+    rows = {r.position: r for r in customers.customer_bronze(responses).collect()}
+    assert sorted(rows) == [0, 4, 5]
+    first = rows[0]
+    assert (first.id, first.name, first.email, first.phone, first.address) == (1, None, None, "555", None)
+    assert first.company.name is None and first.company.bs == "bs"
+    assert rows[4].id is None and rows[4].address.geo.lat is None and rows[4].address.geo.lng == "2"
+    assert rows[5].id is None and rows[5].email == "c@d"
