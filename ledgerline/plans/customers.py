@@ -21,10 +21,20 @@ EMAIL_RULE = "email"
 
 
 def _json_type(value: Column) -> Column:
-    """The JSON type of a variant value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``...)."""
+    """The JSON type of a scalar variant value (``STRING``, ``BIGINT``, ``BOOLEAN``...)."""
     return F.schema_of_variant(value)
 
 
+def _is_object(value: Column) -> Column:
+    """True for a JSON object (cheaper than naming its whole schema)."""
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+
+def _as_array(value: Column) -> Column:
+    """The elements of a JSON array; NULL for anything else."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def _typed(obj: Column, path: str, json_type: str, spark_type: str) -> Column:
     """A field of a JSON object, or NULL when it is missing or not of ``json_type``."""
     value = F.variant_get(obj, path, "variant")
@@ -37,7 +47,7 @@ def _text(obj: Column, path: str) -> Column:
 
 def _object(obj: Column, path: str, fields: dict[str, Column]) -> Column:
     """A nested struct, NULL unless the field is a JSON object."""
-    return F.when(_json_type(F.variant_get(obj, path, "variant")).startswith("OBJECT"), F.struct(
+    return F.when(_is_object(F.variant_get(obj, path, "variant")), F.struct(
         *[value.alias(name) for name, value in fields.items()]))
 
 
@@ -48,7 +58,7 @@ def page_json(body: Column) -> Column:
 
 def readable_page(status: Column, body: Column) -> Column:
     """A successful response whose body is one well-formed JSON array."""
-    return (status == 200) & _json_type(page_json(body)).startswith("ARRAY")
+    return (status == 200) & _as_array(page_json(body)).isNotNull()
 
 
 def customer_bronze(responses: DataFrame) -> DataFrame:
@@ -61,10 +71,8 @@ def customer_bronze(responses: DataFrame) -> DataFrame:
     losing the rest of the page.
     """
     pages = (responses.where(F.col("status_code") == 200)
-             .select("response_id", "fetched_at", page_json(F.col("body")).alias("page"))
-             .where(_json_type(F.col("page")).startswith("ARRAY")))
-    elements = pages.select("response_id", "fetched_at",
-                            F.posexplode(F.variant_get("page", "$", "array<variant>")).alias("position", "obj"))
+             .select("response_id", "fetched_at", _as_array(page_json(F.col("body"))).alias("page")))
+    elements = pages.select("response_id", "fetched_at", F.posexplode("page").alias("position", "obj"))
     obj = F.col("obj")
     geo = {"lat": _text(obj, "$.address.geo.lat"), "lng": _text(obj, "$.address.geo.lng")}
     address = {"street": _text(obj, "$.address.street"), "suite": _text(obj, "$.address.suite"),
@@ -72,7 +80,7 @@ def customer_bronze(responses: DataFrame) -> DataFrame:
                "geo": _object(obj, "$.address.geo", geo)}
     company = {"name": _text(obj, "$.company.name"), "bs": _text(obj, "$.company.bs"),
                "catchPhrase": _text(obj, "$.company.catchPhrase")}
-    return elements.where(_json_type(obj).startswith("OBJECT")).select(
+    return elements.where(_is_object(obj)).select(
         "response_id", F.col("position").cast("int").alias("position"), "fetched_at",
         _typed(obj, "$.id", "BIGINT", "bigint").alias("id"),
         *[_text(obj, f"$.{name}").alias(name) for name in ("name", "username", "email", "phone", "website")],
