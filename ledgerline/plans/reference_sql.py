@@ -507,6 +507,17 @@ mix AS (
   FROM per_response GROUP BY fetch_day, weather_description)
 SELECT *, round(n_responses / sum(n_responses) OVER (PARTITION BY fetch_day), 6) AS share FROM mix"""
 
+WATERMARK_HISTORY_SQL = _with(SALES_CTES, """
+SELECT d.run_day, r.w_before AS watermark_before, r.w_after AS watermark_after,
+       count(*) FILTER (WHERE v.conforms AND (r.w_before IS NULL OR s.order_date > r.w_before)) AS rows_loaded,
+       count(*) FILTER (WHERE v.conforms AND NOT (r.w_before IS NULL OR coalesce(s.order_date > r.w_before, false)))
+         AS rows_late,
+       count(*) FILTER (WHERE NOT v.conforms) AS rows_rejected
+FROM sale_rows s JOIN verdicts v USING (file_id)
+JOIN (SELECT DISTINCT delivered_day AS run_day FROM verdicts) d ON d.run_day = v.delivered_day
+LEFT JOIN replay r ON r.run_day = d.run_day
+GROUP BY d.run_day, r.w_before, r.w_after""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_feed_config": TYPED_FEED_CONFIG_SQL,
@@ -560,4 +571,5 @@ REFERENCE_SQL = {
     "file_load_latency": FILE_LOAD_LATENCY_SQL,
     "customer_changes": CUSTOMER_CHANGES_SQL,
     "weather_condition_mix": WEATHER_CONDITION_MIX_SQL,
+    "watermark_history": WATERMARK_HISTORY_SQL,
 }

@@ -186,6 +186,21 @@ def sales_load_reconciliation(plan: SalesRuns) -> DataFrame:
           for c in ("rows_delivered", "rows_loaded", "rows_late", "rows_rejected")])
 
 
+def watermark_history(plan: SalesRuns) -> DataFrame:
+    """Per run (UTC delivery day): the watermark before and after it, and its lines by outcome.
+
+    Days whose files were all rejected have no watermark row of their own and
+    show NULL watermarks.
+    """
+    counts = plan.lines.where(F.col("run_day").isNotNull()).groupBy("run_day").agg(
+        F.count(F.when(F.col("status") == LOADED, 1)).alias("rows_loaded"),
+        F.count(F.when(F.col("status") == LATE, 1)).alias("rows_late"),
+        F.count(F.when(F.col("status") == REJECTED, 1)).alias("rows_rejected"))
+    return counts.join(plan.runs, "run_day", "left").select(
+        "run_day", F.col("watermark").alias("watermark_before"), "watermark_after",
+        "rows_loaded", "rows_late", "rows_rejected")
+
+
 def sales_watermark(config: DataFrame, fact: DataFrame) -> DataFrame:
     """Each feed's watermark after the load: the active sales row moves to the fact's latest date."""
     latest = fact.agg(F.max("order_date").alias("latest")).scalar()

@@ -113,6 +113,11 @@ def sales_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_load_reconciliation(_sales_plan(spark, folder))
 
 
+def watermark_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark before and after each sales run, with its lines by outcome."""
+    return sales.watermark_history(_sales_plan(spark, folder))
+
+
 def sales_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's watermark after the sales load."""
     return sales.sales_watermark(_typed_config(spark, folder), _fact(spark, folder))
