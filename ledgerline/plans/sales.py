@@ -186,6 +186,23 @@ def sales_load_reconciliation(plan: SalesRuns) -> DataFrame:
           for c in ("rows_delivered", "rows_loaded", "rows_late", "rows_rejected")])
 
 
+def late_line_age(plan: SalesRuns, accuracy: int = 10000) -> DataFrame:
+    """Per delivered file: how many days before the watermark its dated late lines fall.
+
+    ``min_days``, ``median_days`` (approximate, bounded memory per file) and
+    ``max_days`` over late lines with an order date; ``undated`` counts late
+    lines without one.  Shows whether the strict watermark rule drops real sales.
+    """
+    late = plan.lines.where(F.col("status") == LATE)
+    days = F.datediff(F.col("watermark"), F.col("order_date"))
+    return late.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.count(F.when(F.col("order_date").isNull(), 1)).alias("undated"),
+        F.min(days).alias("min_days"),
+        F.percentile_approx(days, 0.5, accuracy).alias("median_days"),
+        F.max(days).alias("max_days"))
+
+
 def watermark_history(plan: SalesRuns) -> DataFrame:
     """Per run (UTC delivery day): the watermark before and after it, and its lines by outcome.
 

@@ -113,6 +113,11 @@ def sales_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_load_reconciliation(_sales_plan(spark, folder))
 
 
+def late_line_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days before the watermark each file's late lines are dated."""
+    return sales.late_line_age(_sales_plan(spark, folder))
+
+
 def watermark_history(spark: SparkSession, folder: str) -> DataFrame:
     """The watermark before and after each sales run, with its lines by outcome."""
     return sales.watermark_history(_sales_plan(spark, folder))

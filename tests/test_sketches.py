@@ -35,3 +35,20 @@ def test_quantiles_are_input_values_within_rank_error(spark, small_folder):
         target = quantile * n
         distance = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
         assert distance <= math.ceil(0.01 * n)
+
+
+def test_late_line_age_against_brute_force(spark, small_folder):
+    late = q.late_sales_rows(spark, small_folder).collect()
+    by_file = {}
+    for r in late:
+        by_file.setdefault(r.file_id, []).append(None if r.order_date is None else (r.watermark - r.order_date).days)
+    got = {r.file_id: r for r in q.late_line_age(spark, small_folder).collect()}
+    assert sorted(got) == sorted(by_file)
+    for file_id, ages in by_file.items():
+        dated = sorted(a for a in ages if a is not None)
+        row = got[file_id]
+        assert row.late_lines == len(ages) and row.undated == len(ages) - len(dated)
+        if dated:
+            assert (row.min_days, row.max_days) == (dated[0], dated[-1])
+            rank = dated.index(row.median_days) + 1
+            assert abs(rank - 0.5 * len(dated)) <= max(1, 0.01 * len(dated)) + dated.count(row.median_days)
