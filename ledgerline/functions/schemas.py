@@ -1,59 +1,12 @@
-"""Declared schemas of the payloads and tables.
+"""Declared schemas of the tables the jobs write.
 
-The jobs never infer a schema from data: a declared schema reads only the
-fields that are used, is stable across deliveries, and lets empty inputs be
-read back.
+The jobs never infer a schema from data: a declared schema is stable across
+deliveries and lets empty inputs be read back.  API payloads are read field
+by field with exact JSON types (see ``functions.json_values``).
 """
 
 from pyspark.sql import types as T
 
-# One customer object of the paged customer API (the shape the customer pages are read into).
-CUSTOMER_OBJECT = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("email", T.StringType()),
-    T.StructField("address", T.StructType([
-        T.StructField("street", T.StringType()),
-        T.StructField("suite", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("zipcode", T.StringType()),
-        T.StructField("geo", T.StructType([
-            T.StructField("lat", T.StringType()),
-            T.StructField("lng", T.StringType()),
-        ])),
-    ])),
-    T.StructField("phone", T.StringType()),
-    T.StructField("website", T.StringType()),
-    T.StructField("company", T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("bs", T.StringType()),
-        T.StructField("catchPhrase", T.StringType()),
-    ])),
-])
-
-# The fields of one weather API response that the loads use.
-WEATHER_OBJECT = T.StructType([
-    T.StructField("coord", T.StructType([
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("lat", T.DoubleType()),
-    ])),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("main", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("icon", T.StringType()),
-    ]))),
-    T.StructField("main", T.StructType([
-        T.StructField("temp", T.DoubleType()),
-        T.StructField("humidity", T.LongType()),
-    ])),
-    T.StructField("sys", T.StructType([
-        T.StructField("sunrise", T.LongType()),
-        T.StructField("sunset", T.LongType()),
-    ])),
-])
-
 # The six data columns of a sales line, in delivery order.
 SALE_LINE_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "price", "order_date"]
 

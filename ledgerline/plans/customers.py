@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import audit_columns, fill_url_template, never_updated, utc_date
+from ledgerline.functions.json_values import (as_array, integer_field, is_object, object_field, parse_json_text,
+                                              text_field)
 from ledgerline.functions.schemas import CUSTOMER_COLUMNS
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.quality import email_rule
@@ -20,45 +22,9 @@ RECORD_KEY = ["response_id", "position"]
 EMAIL_RULE = "email"
 
 
-def _json_type(value: Column) -> Column:
-    """The JSON type of a scalar variant value (``STRING``, ``BIGINT``, ``BOOLEAN``...)."""
-    return F.schema_of_variant(value)
-
-
-def _is_object(value: Column) -> Column:
-    """True for a JSON object (cheaper than naming its whole schema)."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
-
-
-def _as_array(value: Column) -> Column:
-    """The elements of a JSON array; NULL for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def _typed(obj: Column, path: str, json_type: str, spark_type: str) -> Column:
-    """A field of a JSON object, or NULL when it is missing or not of ``json_type``."""
-    value = F.variant_get(obj, path, "variant")
-    return F.when(_json_type(value) == json_type, F.variant_get(value, "$", spark_type))
-
-
-def _text(obj: Column, path: str) -> Column:
-    return _typed(obj, path, "STRING", "string")
-
-
-def _object(obj: Column, path: str, fields: dict[str, Column]) -> Column:
-    """A nested struct, NULL unless the field is a JSON object."""
-    return F.when(_is_object(F.variant_get(obj, path, "variant")), F.struct(
-        *[value.alias(name) for name, value in fields.items()]))
-
-
-def page_json(body: Column) -> Column:
-    """The body as a variant, NULL when it is not one well-formed JSON value."""
-    return F.try_parse_json(body)
-
-
 def readable_page(status: Column, body: Column) -> Column:
     """A successful response whose body is one well-formed JSON array."""
-    return (status == 200) & _as_array(page_json(body)).isNotNull()
+    return (status == 200) & as_array(parse_json_text(body)).isNotNull()
 
 
 def customer_bronze(responses: DataFrame) -> DataFrame:
@@ -71,21 +37,21 @@ def customer_bronze(responses: DataFrame) -> DataFrame:
     losing the rest of the page.
     """
     pages = (responses.where(F.col("status_code") == 200)
-             .select("response_id", "fetched_at", _as_array(page_json(F.col("body"))).alias("page")))
+             .select("response_id", "fetched_at", as_array(parse_json_text(F.col("body"))).alias("page")))
     elements = pages.select("response_id", "fetched_at", F.posexplode("page").alias("position", "obj"))
     obj = F.col("obj")
-    geo = {"lat": _text(obj, "$.address.geo.lat"), "lng": _text(obj, "$.address.geo.lng")}
-    address = {"street": _text(obj, "$.address.street"), "suite": _text(obj, "$.address.suite"),
-               "city": _text(obj, "$.address.city"), "zipcode": _text(obj, "$.address.zipcode"),
-               "geo": _object(obj, "$.address.geo", geo)}
-    company = {"name": _text(obj, "$.company.name"), "bs": _text(obj, "$.company.bs"),
-               "catchPhrase": _text(obj, "$.company.catchPhrase")}
-    return elements.where(_is_object(obj)).select(
+    geo = {"lat": text_field(obj, "$.address.geo.lat"), "lng": text_field(obj, "$.address.geo.lng")}
+    address = {"street": text_field(obj, "$.address.street"), "suite": text_field(obj, "$.address.suite"),
+               "city": text_field(obj, "$.address.city"), "zipcode": text_field(obj, "$.address.zipcode"),
+               "geo": object_field(obj, "$.address.geo", geo)}
+    company = {"name": text_field(obj, "$.company.name"), "bs": text_field(obj, "$.company.bs"),
+               "catchPhrase": text_field(obj, "$.company.catchPhrase")}
+    return elements.where(is_object(obj)).select(
         "response_id", F.col("position").cast("int").alias("position"), "fetched_at",
-        _typed(obj, "$.id", "BIGINT", "bigint").alias("id"),
-        *[_text(obj, f"$.{name}").alias(name) for name in ("name", "username", "email", "phone", "website")],
-        _object(obj, "$.address", address).alias("address"),
-        _object(obj, "$.company", company).alias("company"))
+        integer_field(obj, "$.id").alias("id"),
+        *[text_field(obj, f"$.{name}").alias(name) for name in ("name", "username", "email", "phone", "website")],
+        object_field(obj, "$.address", address).alias("address"),
+        object_field(obj, "$.company", company).alias("company"))
 
 
 def flatten_customers(bronze: DataFrame) -> DataFrame:

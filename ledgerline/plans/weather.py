@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import audit_columns, never_updated, utc_date
-from ledgerline.functions.schemas import WEATHER_COLUMNS, WEATHER_OBJECT
+from ledgerline.functions.json_values import (as_array, integer_field, is_object, number_field, parse_json_text,
+                                              text_field)
+from ledgerline.functions.schemas import WEATHER_COLUMNS
 from ledgerline.operators.latest import latest_per_key
 
 SILVER_COLUMNS = ["response_id", "customer_id", "condition_pos", "lat", "lon", "temp", "humidity",
@@ -22,29 +24,34 @@ DIMENSION_VALUES = [c for c in WEATHER_COLUMNS if c != "customer_id"]
 
 def readable_object(status: Column, body: Column) -> Column:
     """A successful response whose body is one well-formed JSON object."""
-    return (status == 200) & F.json_object_keys(body).isNotNull()
+    return (status == 200) & is_object(parse_json_text(body))
 
 
 def weather_conditions(responses: DataFrame, load_instant: Column | None = None) -> DataFrame:
     """One row per reported condition, with ``fetched_at`` kept for ordering.
 
-    A missing, NULL or empty ``weather`` array gives no row; so do other
-    statuses and unreadable bodies.  A non-whole humidity reads as NULL.
-    Sun times are UTC instants from epoch seconds; the payload's zone offset
-    is not applied.
+    JSON types are checked exactly: coordinates and temperature must be JSON
+    numbers, humidity and sun times JSON integers (a fractional humidity is
+    NULL), condition names JSON strings.  A missing, NULL or empty ``weather``
+    array gives no row; so do other statuses and unreadable bodies.  Sun times
+    are UTC instants from epoch seconds; the payload's zone offset is not
+    applied.
     """
-    parsed = (responses.where(readable_object(F.col("status_code"), F.col("body")))
-              .select("response_id", "customer_id", "fetched_at", F.from_json("body", WEATHER_OBJECT).alias("w")))
-    rows = parsed.select("response_id", "customer_id", "fetched_at", "w.coord", "w.main", "w.sys",
-                         F.posexplode("w.weather").alias("condition_pos", "c"))
+    parsed = (responses.where(F.col("status_code") == 200)
+              .select("response_id", "customer_id", "fetched_at", parse_json_text(F.col("body")).alias("w"))
+              .where(is_object(F.col("w"))))
+    rows = parsed.select("response_id", "customer_id", "fetched_at", "w",
+                         F.posexplode(as_array(F.col("w"), "$.weather"))
+                         .alias("condition_pos", "c"))
+    w, c = F.col("w"), F.col("c")
     return rows.select(
         "response_id", "customer_id", "fetched_at", F.col("condition_pos").cast("int").alias("condition_pos"),
-        F.col("coord.lat").alias("lat"), F.col("coord.lon").alias("lon"),
-        F.col("main.temp").alias("temp"), F.col("main.humidity").alias("humidity"),
-        F.col("c.description").alias("weather_description_long"),
-        F.col("c.main").alias("weather_description"),
-        F.timestamp_seconds(F.col("sys.sunrise")).alias("sunrise_time"),
-        F.timestamp_seconds(F.col("sys.sunset")).alias("sunset_time"),
+        number_field(w, "$.coord.lat").alias("lat"), number_field(w, "$.coord.lon").alias("lon"),
+        number_field(w, "$.main.temp").alias("temp"), integer_field(w, "$.main.humidity").alias("humidity"),
+        text_field(c, "$.description").alias("weather_description_long"),
+        text_field(c, "$.main").alias("weather_description"),
+        F.timestamp_seconds(integer_field(w, "$.sys.sunrise")).alias("sunrise_time"),
+        F.timestamp_seconds(integer_field(w, "$.sys.sunset")).alias("sunset_time"),
     ).withColumns(audit_columns(load_instant))
 
 
@@ -85,11 +92,11 @@ def weather_fetch_failures(responses: DataFrame, dimension: DataFrame) -> DataFr
     """Customers whose most recent weather call produced nothing usable, and why."""
     latest = latest_per_key(responses, "customer_id", ["fetched_at", "response_id"],
                             ["status_code", "body"])
-    parsed = F.from_json(F.col("body"), WEATHER_OBJECT)
+    conditions = as_array(parse_json_text(F.col("body")), "$.weather")
     outcome = (F.when(F.col("status_code") != 200, F.lit("http_error"))
                .when(~F.coalesce(readable_object(F.col("status_code"), F.col("body")), F.lit(False)),
                      F.lit("unreadable"))
-               .when(F.coalesce(F.size(parsed["weather"]), F.lit(0)) <= 0, F.lit("empty"))
+               .when(F.coalesce(F.size(conditions), F.lit(0)) <= 0, F.lit("empty"))
                .otherwise(F.lit("ok")))
     known = dimension.where(F.col("customer_id").isNotNull()).select(
         "customer_id", F.lit(True).alias("has_weather"))
