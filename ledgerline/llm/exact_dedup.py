@@ -38,10 +38,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     salted = (rows.withColumn("salt", F.spark_partition_id() % salts)
               .groupBy("digest", "content", "salt")
               .agg(F.min("id").alias("keep_id"), F.count("*").alias("n")))
-    winners = (salted.groupBy("digest", "content")
+    # Dealt by digest alone, texts that share a digest meet without another shuffle.
+    winners = (salted.repartition("digest").groupBy("digest", "content")
                .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size")))
     # Texts leave the table here, but for those that share a digest with another text.
-    merged = keep(winners.repartition("digest")
+    merged = keep(winners
                   .withColumn("texts", F.count("*").over(Window.partitionBy("digest")))
                   .withColumn("content", F.when(F.col("texts") > 1, F.col("content"))), "copies")
     found = rows.select("id", "digest").join(merged.filter("texts = 1").drop("content"), "digest")
