@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import decontaminate, exact_dedup, html_text, licenses, mixing, url_filter
+from ledgerline.llm import (decontaminate, exact_dedup, html_text, licenses, mixing, ngram_join, quality,
+                            substring_dedup, url_filter, warc)
 from ledgerline.sources.tables import read_raw
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -41,3 +42,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL: by rule, else block hosts without any https page."""
     insecure = ~F.bool_or(F.lower(F.col("url")).startswith("https://"))
     return url_filter.judge_urls(read_raw(spark, folder, "pages"), URL_RULES, insecure)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similarity_groups(read_raw(spark, folder, "documents"), width=3, percent=90)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return quality.score_documents(read_raw(spark, folder, "documents"), read_raw(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return substring_dedup.remove_repeats(read_raw(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    return warc.archive_round_trip(read_raw(spark, folder, "pages"))
