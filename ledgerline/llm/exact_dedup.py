@@ -41,14 +41,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Dealt by digest alone, texts that share a digest meet without another shuffle.
     winners = (salted.repartition("digest").groupBy("digest", "content")
                .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size")))
-    # Texts leave the table here, but for those that share a digest with another text.
-    merged = keep(winners
-                  .withColumn("texts", F.count("*").over(Window.partitionBy("digest")))
-                  .withColumn("content", F.when(F.col("texts") > 1, F.col("content"))), "copies")
-    found = rows.select("id", "digest").join(merged.filter("texts = 1").drop("content"), "digest")
-    clashing = merged.filter("texts > 1")
+    merged = keep(winners.groupBy("digest").agg(F.first("keep_id").alias("keep_id"), F.first("group_size").alias("group_size"),
+                                                F.count("*").alias("texts")), "copies")
+    found = rows.select("id", "digest").join(merged.filter("texts = 1").drop("texts"), "digest")
+    clashing = merged.filter("texts > 1").select("digest")
     if not clashing.isEmpty():
-        found = found.unionByName(rows.join(clashing, ["digest", "content"]).drop("content"))
+        found = found.unionByName(rows.join(clashing, "digest", "left_semi").join(winners, ["digest", "content"])
+                                  .drop("content"))
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
