@@ -4,8 +4,9 @@ A byte goes when it lies in a window of ``WINDOW`` bytes that also starts in a
 document with a smaller id.  Sorting all suffixes of a corpus would move many
 times its size, so the suffixes are sampled first: of the short strings inside a
 window the one with the smallest hash stands for it.  Equal windows have equal
-samples, so only windows whose sample occurs in several documents can repeat,
-and only those are compared.
+samples, so only windows whose sample occurs in several documents can repeat.
+Neighbouring windows with one sample form a span; spans are compared as a whole,
+and window by window only where different spans have the same sample.
 
 Whole copies of an earlier document are found by digest and need no windows.
 """
@@ -88,46 +89,71 @@ def sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "part", "id", "shared"])
 
 
-def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose sample is shared, as runs ``start`` to ``stop``.
+def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans: runs of windows with the same, shared sample ``key``; equal texts have equal hashes ``span``.
 
-    Where a smaller id of the batch has the window, it is ``removed`` at once; the
-    rest have to meet those of other batches.
+    A span is ``removed`` at once where a smaller id of the batch has it too.
     """
     rolling = Rolling()
     for batch in batches:
         ids = batch.column("id").to_numpy()
-        keys, places, owners = [], [], []
+        found = [[np.empty(0, np.uint64)] * 2 + [np.empty(0, np.int64)] * 3]
         for row, (text, shared) in enumerate(zip(batch.column("text"), batch.column("keys"))):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             if len(data) < WINDOW:
                 continue
             sums = rolling.sums(data)
-            at = np.flatnonzero(np.isin(samples(rolling, sums), shared.values.to_numpy().view(np.uint64)))
-            keys.append(rolling.hashes(sums, WINDOW)[at])
-            places.append(at)
-            owners.append(np.full(len(at), row))
-        if not keys:
-            continue
+            key = samples(rolling, sums)
+            start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            stop = np.append(start[1:], len(key)) - 1
+            known = np.isin(key[start], shared.values.to_numpy().view(np.uint64))
+            start, stop = start[known], stop[known]
+            content = mixed((sums[stop + WINDOW] - sums[start]) * rolling.inverse[start])
+            found.append([key[start], content + (stop - start).astype(np.uint64), start, stop, np.full(len(start), row)])
+        key, span, start, stop, row = map(np.concatenate, zip(*found))
+        order = np.lexsort((ids[row], span))
+        key, span, start, stop, doc = key[order], span[order], start[order], stop[order], ids[row[order]]
+        yield pa.RecordBatch.from_arrays(
+            [signed(key), signed(span), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+             pa.array(doc > least_of_equal(span, doc))], ["key", "span", "id", "start", "stop", "removed"])
+
+
+def least_of_equal(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The smallest document of each key; rows are sorted by key and document."""
+    start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
+    return np.repeat(doc[start], np.diff(np.append(start, len(key))))
+
+
+def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single windows of the given runs, ``removed`` where a smaller id of the batch has them too."""
+    rolling = Rolling()
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        keys, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for row, (text, starts, stops) in enumerate(zip(*(batch.column(c) for c in ("text", "starts", "stops")))):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            at = np.flatnonzero(covered(starts, stops, max(0, len(data) - WINDOW + 1), 1))
+            if len(at):
+                keys.append(rolling.hashes(rolling.sums(data), WINDOW)[at])
+                places.append(at)
+                owners.append(np.full(len(at), row))
         key, place, owner = map(np.concatenate, (keys, places, owners))
         order = np.lexsort((ids[owner], key))
         key, place, doc = key[order], place[order], ids[owner[order]]
-        start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
-        least = np.repeat(doc[start], np.diff(np.append(start, len(key))))
-        gone = doc > least
-        yield run_rows(key[~gone], np.zeros((~gone).sum(), np.uint64), doc[~gone], place[~gone], place[~gone], False)
-        order = np.lexsort((place[gone], doc[gone]))
-        doc, place = doc[gone][order], place[gone][order]
-        begins = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)))[:len(doc)])
-        ends = np.append(begins[1:], len(doc)) - 1 if len(begins) else begins
-        spread = mixed(doc[begins].view(np.uint64) + place[begins].astype(np.uint64))
-        yield run_rows(spread, spread | np.uint64(1), doc[begins], place[begins], place[ends], True)
+        gone = doc > least_of_equal(key, doc)
+        part = np.where(gone, mixed(place.astype(np.uint64) ^ doc.view(np.uint64)) | np.uint64(1), np.uint64(0))
+        place = pa.array(place.astype(np.int32))
+        yield pa.RecordBatch.from_arrays([signed(key), signed(part), pa.array(doc), place, place, pa.array(gone)],
+                                         ["key", "part", "id", "start", "stop", "removed"])
 
 
-def run_rows(key, part, ids, start, stop, removed: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [signed(key), signed(part), pa.array(ids), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-         pa.array(np.full(len(ids), removed))], ["key", "part", "id", "start", "stop", "removed"])
+def covered(starts: pa.Scalar, stops: pa.Scalar, size: int, length: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the runs, whose last element is ``length`` long."""
+    edges = np.zeros(size + 1, np.int64)
+    if starts.is_valid:
+        np.add.at(edges, np.minimum(starts.values.to_numpy(), size), 1)
+        np.add.at(edges, np.minimum(stops.values.to_numpy().astype(np.int64) + length, size), -1)
+    return edges[:-1].cumsum() > 0
 
 
 def cut_rows(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -136,11 +162,7 @@ def cut_rows(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.
         rows = []
         for text, starts, stops in zip(batch.column("text"), batch.column("starts"), batch.column("stops")):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            if starts.is_valid:
-                np.add.at(edges, starts.values.to_numpy(), 1)
-                np.add.at(edges, np.minimum(stops.values.to_numpy().astype(np.int64) + WINDOW, len(data)), -1)
-            gone = edges[:-1].cumsum() > 0
+            gone = covered(starts, stops, len(data), WINDOW)
             left = data[~gone].tobytes()
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((len(data), int(gone.sum()), spans, hashlib.sha256(left).hexdigest(), left if with_text else None))
@@ -156,6 +178,12 @@ def sized(table: DataFrame, column: str | None = None) -> DataFrame:
     return F.broadcast(table) if elements <= MOST_BROADCAST else table
 
 
+def by_document(runs: DataFrame) -> DataFrame:
+    """``id`` with its runs as arrays ``starts`` and ``stops``."""
+    return (runs.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+            .select("id", F.col("runs.start").alias("starts"), F.col("runs.stop").alias("stops")))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
     """Per document: id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, if asked, the bytes ``kept``.
 
@@ -176,13 +204,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("shared", F.col("shared") | F.lag("id").over(met).isNotNull() | F.lead("id").over(met).isNotNull())
               .filter("shared").groupBy("id").agg(F.collect_set("key").alias("keys")))
     shared = keep(shared, "shared-samples")
-    runs = (originals.join(sized(shared, "keys"), "id")
-            .mapInArrow(window_rows, "key long, part long, id long, start int, stop int, removed boolean")
-            .withColumn("removed", F.col("removed") | (F.first("id").over(met) < F.col("id")))
-            .filter("removed").select("id", "start", "stop"))
+    spans = keep(originals.join(sized(shared, "keys"), "id")
+                 .mapInArrow(span_rows, "key long, span long, id long, start int, stop int, removed boolean"), "spans")
+    owners = keep(spans.filter("not removed").groupBy("span").agg(F.min("id").alias("owner"), F.first("key").alias("key")),
+                  "span-owners")
+    owned = spans.drop("key").join(owners, "span")
+    # A sample with one span alone is settled; other spans may still share some of their windows.
+    unsettled = owners.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    mixed_spans = keep(by_document(owned.filter("id = owner").join(unsettled, "key", "left_semi")), "unsettled")
+    windows = (originals.join(sized(mixed_spans, "starts"), "id")
+               .mapInArrow(window_rows, "key long, part long, id long, start int, stop int, removed boolean")
+               .withColumn("removed", F.col("removed") | (F.first("id").over(met) < F.col("id"))))
+    runs = owned.filter("id > owner").select("id", "start", "stop").union(
+        windows.filter("removed").select("id", "start", "stop"))
     whole = copies.select("id", F.lit(0).alias("start"), F.lit((1 << 31) - 1 - WINDOW).alias("stop"))
-    cuts = keep(runs.union(whole).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-                .select("id", F.col("runs.start").alias("starts"), F.col("runs.stop").alias("stops")), "cuts")
+    cuts = keep(by_document(runs.union(whole)), "cuts")
     found = (texts.join(sized(cuts, "starts"), "id", "left")
              .mapInArrow(lambda it: cut_rows(it, with_text),
                          "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
