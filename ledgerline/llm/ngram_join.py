@@ -6,9 +6,10 @@ many n-grams they can differ; with more blocks than that, at least one block of
 their rows must be equal.  So only documents with an equal block are candidates,
 and only for those the product of the two rows, their overlap, is computed.
 
-Groups of near copies would still give all their pairs.  What is wanted are the
-groups, so each document of a block is compared with one other first.  Pairs that
-these links already connect need no comparison; the few that remain are compared.
+Each candidate is first compared with one other of its block.  Where links then
+connect all documents of a block, its other pairs need no comparison.  What is
+left is compared pair by pair in small blocks, and in large ones by a tiled matrix
+product that adds up the overlaps and returns only links that connect groups.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from ledgerline.llm.text import keep, spaced_words
 
 CLASS_RATIO = 1.5  # sizes of one class differ by no more
 NO_ID = -(1 << 63)  # stands for a null id
-FEW_PAIRS = 5.0  # unconnected pairs per document that are compared at once
+FEW = 32  # documents with one equal block that are compared pair by pair
+CHUNK = 400  # documents of a side of a tile of the product
+TILE_COLUMNS = 8192
 MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -137,13 +140,18 @@ def set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
 
-def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union."""
-    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "pair-ids")
+def shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and shingle hashes ``grams`` of the documents in ``ids``."""
+    wanted = keep(ids.distinct(), "wanted-ids")
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
-    sets = keep(texts.join(wanted, texts["id"] == wanted["wanted"], "left_semi")
+    return keep(texts.join(wanted, "id", "left_semi")
                 .mapInArrow(lambda it: set_rows(it, width), "id long, grams array<long>"), "shingles")
+
+
+def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union."""
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b"))
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -154,38 +162,79 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int)
 
 
 def split_blocks(blocks: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents (``key``, ``id``, ``group``) of equal blocks whose documents are not all connected yet."""
+    """Documents with equal blocks that links don't connect yet: ``key``, ``id``, ``group``, and the key's ``n``, ``hub``."""
     rows = (blocks.join(labels, "id", "left")
             .select("key", "id", F.coalesce("component_id", "id").alias("group")))
-    split = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    return rows.join(split.select("key"), "key")
+    split = (rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
+                                     F.min("id").alias("hub")).filter("low != high"))
+    return rows.join(split.select("key", "n", "hub"), "key")
 
 
-def open_pairs(rows: DataFrame, compared: DataFrame, hub_round: int | None) -> DataFrame:
-    """Unconnected pairs of ``split_blocks`` that weren't compared yet.
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """The unconnected pairs of each key of ``split_blocks``; only for keys of few documents."""
+    other = rows.select("key", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    return (rows.join(other, "key").filter("id < other and group != other_group")
+            .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
 
-    With a ``hub_round``, only those with one document of each block, another in every round.
-    """
-    if hub_round is None:
-        met = rows.join(rows.select("key", F.col("id").alias("other"), F.col("group").alias("other_group")), "key")
-    else:
-        hub = F.min(F.struct(F.xxhash64("id", F.lit(hub_round)), F.col("id").alias("other"),
-                             F.col("group").alias("other_group")))
-        met = rows.join(rows.groupBy("key").agg(hub.alias("hub")).select("key", "hub.other", "hub.other_group"), "key")
-    return (met.filter(F.col("group") != F.col("other_group"))
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-            .join(compared, ["a", "b"], "left_anti"))
 
+def product_links(table: pa.Table, percent: int) -> pa.Table:
+    """Multiply a tile of the incidence matrix with its transpose and return links that connect what is similar.
 
-def crossing_pairs(rows: DataFrame) -> float:
-    """Unconnected pairs per document of ``split_blocks``."""
-    groups = rows.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
-    keys = groups.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-    return keys.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2) / F.sum("n")).first()[0] or 0.0
+    The overlap counts add up over blocks of columns.  One tile holds the documents
+    of two chunks; pairs inside a chunk have a tile of their own.
+    """
+    ids, groups, chunks = (table.column(c).to_numpy() for c in ("id", "group", "chunk"))
+    grams = table.column("grams").combine_chunks()
+    sizes = np.diff(grams.offsets.to_numpy())
+    _, column, count = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(ids)), sizes)[count[column] > 1]
+    column = (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int((count > 1).sum()), TILE_COLUMNS):
+        a, b = np.searchsorted(column, (start, start + TILE_COLUMNS))
+        tile = np.zeros((len(ids), TILE_COLUMNS), np.float32)
+        tile[row[a:b], column[a:b] - start] = 1
+        overlap += tile @ tile.T
+    near = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
+    near &= groups[:, None] != groups
+    if len(set(chunks.tolist())) > 1:
+        near &= chunks[:, None] != chunks
+    root = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    links = []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(near, 1)))):
+        if top(i) != top(j):
+            root[top(j)] = top(i)
+            links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
+def links_by_product(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among the documents of large keys of ``split_blocks``.
+
+    Keys that share documents form a cluster.  Its documents are dealt to chunks,
+    and every two chunks are one tile of the product, so no task holds a cluster.
+    """
+    clusters = connected_components(rows.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    members = keep(rows.select("id", "group").distinct().join(clusters, "id")
+                   .withColumnRenamed("component_id", "cluster"), "cluster-members")
+    parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
+    dealt = (members.join(shingle_sets(texts, members.select("id"), width), "id").join(parts, "cluster")
+             .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return (dealt.groupBy("cluster", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
+            .applyInArrow(lambda table: product_links(table, percent), "a long, b long"))
 
 
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                      percent: int = 80, hub_rounds: int = 2) -> DataFrame:
+                      percent: int = 80) -> DataFrame:
     """Per document: id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar pairs.
 
     Two documents are similar when their distinct ``width``-word shingles overlap
@@ -206,21 +255,15 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = (blocks.filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
              .distinct())
     links = wholes.filter("size > 0 and id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    compared = pairs = keep(pairs, "pairs")
+    pairs = keep(pairs, "pairs")
     links = keep(links.union(similar_pairs(texts, pairs, width, percent)), "similar")
+    rows = keep(split_blocks(blocks, connected_components(links)), "split-blocks")
+    open_pairs = keep(pairs_within(rows.filter(F.col("n") <= FEW)).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(keep(similar_pairs(texts, open_pairs, width, percent), "similar"))
+    large = rows.filter(F.col("n") > FEW)
+    if not large.isEmpty():
+        links = links.union(keep(links_by_product(texts, large, width, percent), "similar"))
     labels = connected_components(links)
-    for hub_round in range(hub_rounds + 1):
-        rows = keep(split_blocks(blocks, labels), "split-blocks")
-        last = hub_round == hub_rounds or crossing_pairs(rows) <= FEW_PAIRS
-        pairs = keep(open_pairs(rows, compared, None if last else hub_round), "pairs")
-        if not pairs.isEmpty():
-            more = keep(similar_pairs(texts, pairs, width, percent), "similar")
-            if not more.isEmpty():
-                links = links.union(more)
-                labels = connected_components(links)
-            compared = compared.union(pairs)
-        if last:
-            break
     found = wholes.select("id", F.col("size").alias("n_shingles")).join(labels, "id", "left")
     real = F.when(F.col("id") != NO_ID, F.col("id"))
     smallest = F.coalesce("component_id", "id")
