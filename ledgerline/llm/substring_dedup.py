@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerline.llm.text import keep
 
 WINDOW = 50
-SAMPLE = 18  # bytes
+SAMPLE = 24  # bytes
 NO_ID = -(1 << 63)  # stands for a null id
-MOST_BROADCAST = 4_000_000  # array elements; larger tables are joined by a shuffle
+MOST_BROADCAST = 12_000_000  # array elements; larger tables are joined by a shuffle
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 
@@ -57,8 +57,11 @@ class Rolling:
 
 
 def samples(rolling: Rolling, sums: np.ndarray) -> np.ndarray:
-    """For every window of the text, the smallest hash of its short strings."""
-    least = rolling.hashes(sums, SAMPLE)
+    """For every window of the text, the smallest hash of its short strings.
+
+    48 bits are enough, as equal samples only make candidates.
+    """
+    least = rolling.hashes(sums, SAMPLE) >> np.uint64(16)
     width = 1
     while width < WINDOW - SAMPLE + 1:
         step = min(width, WINDOW - SAMPLE + 1 - width)
@@ -92,7 +95,8 @@ def sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans: runs of windows with the same, shared sample ``key``; equal texts have equal hashes ``span``.
 
-    A span is ``removed`` at once where a smaller id of the batch has it too.
+    ``owner`` is the smallest id of the batch that has the span.  Only owners have to
+    meet those of other batches; the rest get a ``part`` of their own.
     """
     rolling = Rolling()
     for batch in batches:
@@ -113,9 +117,11 @@ def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, span, start, stop, row = map(np.concatenate, zip(*found))
         order = np.lexsort((ids[row], span))
         key, span, start, stop, doc = key[order], span[order], start[order], stop[order], ids[row[order]]
+        least = least_of_equal(span, doc)
+        part = np.where(doc > least, mixed(start.astype(np.uint64) ^ doc.view(np.uint64)) | np.uint64(1), np.uint64(0))
         yield pa.RecordBatch.from_arrays(
-            [signed(key), signed(span), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-             pa.array(doc > least_of_equal(span, doc))], ["key", "span", "id", "start", "stop", "removed"])
+            [signed(key), signed(span), signed(part), pa.array(doc), pa.array(least), pa.array(start.astype(np.int32)),
+             pa.array(stop.astype(np.int32))], ["key", "span", "part", "id", "owner", "start", "stop"])
 
 
 def least_of_equal(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -125,7 +131,7 @@ def least_of_equal(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single windows of the given runs, ``removed`` where a smaller id of the batch has them too."""
+    """The single windows of the given runs; ``part`` 0 meets other batches, the rest are repeats within this one."""
     rolling = Rolling()
     for batch in batches:
         ids = batch.column("id").to_numpy()
@@ -142,9 +148,8 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, place, doc = key[order], place[order], ids[owner[order]]
         gone = doc > least_of_equal(key, doc)
         part = np.where(gone, mixed(place.astype(np.uint64) ^ doc.view(np.uint64)) | np.uint64(1), np.uint64(0))
-        place = pa.array(place.astype(np.int32))
-        yield pa.RecordBatch.from_arrays([signed(key), signed(part), pa.array(doc), place, place, pa.array(gone)],
-                                         ["key", "part", "id", "start", "stop", "removed"])
+        yield pa.RecordBatch.from_arrays([signed(key), signed(part), pa.array(doc), pa.array(place.astype(np.int32))],
+                                         ["key", "part", "id", "start"])
 
 
 def covered(starts: pa.Scalar, stops: pa.Scalar, size: int, length: int) -> np.ndarray:
@@ -204,19 +209,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("shared", F.col("shared") | F.lag("id").over(met).isNotNull() | F.lead("id").over(met).isNotNull())
               .filter("shared").groupBy("id").agg(F.collect_set("key").alias("keys")))
     shared = keep(shared, "shared-samples")
+    same = Window.partitionBy("span", "part").orderBy("id")
     spans = keep(originals.join(sized(shared, "keys"), "id")
-                 .mapInArrow(span_rows, "key long, span long, id long, start int, stop int, removed boolean"), "spans")
-    owners = keep(spans.filter("not removed").groupBy("span").agg(F.min("id").alias("owner"), F.first("key").alias("key")),
-                  "span-owners")
-    owned = spans.drop("key").join(owners, "span")
-    # A sample with one span alone is settled; other spans may still share some of their windows.
-    unsettled = owners.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    mixed_spans = keep(by_document(owned.filter("id = owner").join(unsettled, "key", "left_semi")), "unsettled")
+                 .mapInArrow(span_rows, "key long, span long, part long, id long, owner long, start int, stop int")
+                 .withColumn("owner", F.least("owner", F.first("id").over(same))).drop("part"), "spans")
+    # A sample with one span alone is settled; different spans may still share some of their windows.
+    owned = spans.filter("id = owner")
+    unsettled = (owned.groupBy("key").agg(F.min("span").alias("low"), F.max("span").alias("high"))
+                 .filter("low != high").select("key"))
+    mixed_spans = keep(by_document(owned.join(unsettled, "key", "left_semi")), "unsettled")
     windows = (originals.join(sized(mixed_spans, "starts"), "id")
-               .mapInArrow(window_rows, "key long, part long, id long, start int, stop int, removed boolean")
-               .withColumn("removed", F.col("removed") | (F.first("id").over(met) < F.col("id"))))
-    runs = owned.filter("id > owner").select("id", "start", "stop").union(
-        windows.filter("removed").select("id", "start", "stop"))
+               .mapInArrow(window_rows, "key long, part long, id long, start int")
+               .withColumn("least", F.first("id").over(met)).filter("part != 0 or least < id"))
+    runs = spans.filter("id > owner").select("id", "start", "stop").union(
+        windows.select("id", "start", F.col("start").alias("stop")))
     whole = copies.select("id", F.lit(0).alias("start"), F.lit((1 << 31) - 1 - WINDOW).alias("stop"))
     cuts = keep(by_document(runs.union(whole)), "cuts")
     found = (texts.join(sized(cuts, "starts"), "id", "left")
