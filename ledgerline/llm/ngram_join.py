@@ -222,7 +222,10 @@ def links_by_product(texts: DataFrame, rows: DataFrame, width: int, percent: int
     Keys that share documents form a cluster.  Its documents are dealt to chunks,
     and every two chunks are one tile of the product, so no task holds a cluster.
     """
-    clusters = connected_components(rows.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    hubs = rows.groupBy("id").agg(F.min("hub").alias("first"))
+    clusters = connected_components(
+        hubs.select(F.col("id").alias("a"), F.col("first").alias("b"))
+        .union(rows.join(hubs, "id").select(F.col("hub").alias("a"), F.col("first").alias("b")).distinct()))
     members = keep(rows.select("id", "group").distinct().join(clusters, "id")
                    .withColumnRenamed("component_id", "cluster"), "cluster-members")
     parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
@@ -257,7 +260,9 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = wholes.filter("size > 0 and id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     pairs = keep(pairs, "pairs")
     links = keep(links.union(similar_pairs(texts, pairs, width, percent)), "similar")
-    rows = keep(split_blocks(blocks, connected_components(links)), "split-blocks")
+    labels = connected_components(links)
+    rows = keep(split_blocks(blocks, labels), "split-blocks")
+    links = labels.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
     open_pairs = keep(pairs_within(rows.filter(F.col("n") <= FEW)).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(keep(similar_pairs(texts, open_pairs, width, percent), "similar"))
     large = rows.filter(F.col("n") > FEW)
