@@ -87,7 +87,7 @@ def sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = np.concatenate([*found, np.empty(0, np.uint64)])
         _, at, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
         first = at[group] == np.arange(len(key))
-        part = np.where(first, np.uint64(0), mixed(owner.astype(np.uint64) + np.uint64(1)) | np.uint64(1))
+        part = np.where(first, np.uint64(0), owner.astype(np.uint64) + np.uint64(1))
         yield pa.RecordBatch.from_arrays([signed(key), signed(part), pa.array(ids[owner]), pa.array(count[group] > 1)],
                                          ["key", "part", "id", "shared"])
 
@@ -118,7 +118,7 @@ def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((ids[row], span))
         key, span, start, stop, doc = key[order], span[order], start[order], stop[order], ids[row[order]]
         least = least_of_equal(span, doc)
-        part = np.where(doc > least, mixed(start.astype(np.uint64) ^ doc.view(np.uint64)) | np.uint64(1), np.uint64(0))
+        part = np.where(doc > least, row[order].astype(np.uint64) + np.uint64(1), np.uint64(0))
         yield pa.RecordBatch.from_arrays(
             [signed(key), signed(span), signed(part), pa.array(doc), pa.array(least), pa.array(start.astype(np.int32)),
              pa.array(stop.astype(np.int32))], ["key", "span", "part", "id", "owner", "start", "stop"])
@@ -147,7 +147,7 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((ids[owner], key))
         key, place, doc = key[order], place[order], ids[owner[order]]
         gone = doc > least_of_equal(key, doc)
-        part = np.where(gone, mixed(place.astype(np.uint64) ^ doc.view(np.uint64)) | np.uint64(1), np.uint64(0))
+        part = np.where(gone, owner[order].astype(np.uint64) + np.uint64(1), np.uint64(0))
         yield pa.RecordBatch.from_arrays([signed(key), signed(part), pa.array(doc), pa.array(place.astype(np.int32))],
                                          ["key", "part", "id", "start"])
 
