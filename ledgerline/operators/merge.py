@@ -36,8 +36,12 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str
 
     ``columns`` are the data columns (the key included).  A matched row gets
     ``created`` = ``updated`` = ``now``; columns named in ``preserve`` keep
-    the target's value on a match.
+    the target's value on a match.  Rows with a NULL key match nothing, so they
+    bypass the join, which would send them all to one task.
     """
+    unkeyed = (target.where(F.col(key).isNull()).select(*columns, created, updated)
+               .unionByName(source.where(F.col(key).isNull()).select(*columns, created, updated)))
+    target, source = target.where(F.col(key).isNotNull()), source.where(F.col(key).isNotNull())
     t = target.select(*columns, created, updated).withColumn("_in_t", F.lit(True)).alias("t")
     s = source.select(*columns, created, updated).withColumn("_in_s", F.lit(True)).alias("s")
     joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
@@ -53,4 +57,4 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str
     out = [pick(c) for c in columns]
     out.append(F.when(matched, now).when(in_s, F.col(f"s.{created}")).otherwise(F.col(f"t.{created}")).alias(created))
     out.append(F.when(matched, now).when(in_s, F.col(f"s.{updated}")).otherwise(F.col(f"t.{updated}")).alias(updated))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(unkeyed)

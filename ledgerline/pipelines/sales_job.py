@@ -15,10 +15,10 @@ A run is one UTC delivery day.  For the days it is asked to load, the job
 
 A backlog of days loads in one pass (see ``ledgerline.operators.watermark``),
 which equals loading the days one at a time.  Restarts are safe: the job
-resumes at the first run day with a conforming file that has no gold success
-in the audit log, and the watermark it starts from is never below the fact's
-own latest order date, so a run whose append finished before a crash adds
-nothing when it is replayed.
+first completes an append that stopped half way, then resumes at the first run
+day with a file that no load has settled.  The watermark it starts from is never
+below the fact's own latest order date, so a run whose append finished before a
+crash adds nothing when it is replayed.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.columns import audit_columns, partition_columns, utc_date
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.pipelines.config_job import set_watermark
-from ledgerline.pipelines.store import (FEED_CONFIG_TABLE, RUN_LOG_TABLE, SALES_TABLE, Store, failure_logged,
-                                        log_frame)
+from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, failure_logged, log_frame
 from ledgerline.plans import sales
-from ledgerline.plans.config import sales_start_watermark
+from ledgerline.plans.config import active_feed, sales_start_watermark
+from ledgerline.session import checkpoint_root
 
+SETTLED = "file_id long"
+APPENDS = "increment string, complete boolean"
 BRONZE, SILVER, GOLD = "sales_bronze", "sales_silver", "sales_gold"
 
 
@@ -63,22 +66,25 @@ def fact_latest_date(spark: SparkSession, store: Store) -> dt.date | None:
 def pending_run_days(spark: SparkSession, store: Store, verdicts: DataFrame) -> list[dt.date]:
     """Delivery days from the first day that still has an unsettled file, in order.
 
-    A conforming file is settled by a gold success in the audit log, a
-    rejected one by its bronze failure.
+    A file is settled once a load has taken or rejected it.  Files are known by
+    their id, as a later delivery may reuse a file name.
     """
     days = [r[0] for r in verdicts.select("delivered_day").distinct().orderBy("delivered_day").collect()]
-    log = store.read(spark, RUN_LOG_TABLE)
-    if log is None:
+    try:
+        settled = spark.read.schema(SETTLED).parquet(settled_folder(store)).distinct()
+    except AnalysisException:
         return days
-    settled = log.where(((F.col("notebook_name") == GOLD) & (F.col("notebook_status") == "success"))
-                        | ((F.col("notebook_name") == BRONZE) & (F.col("notebook_status") == "fail")))
-    first_open = (verdicts.join(settled.select("file_name").distinct(), "file_name", "left_anti")
-                  .agg(F.min("delivered_day")).first()[0])
+    first_open = verdicts.join(settled, "file_id", "left_anti").agg(F.min("delivered_day")).first()[0]
     if first_open is None:
         return []
     return [d for d in days if d >= first_open]
 
 
+def settled_folder(store: Store) -> str:
+    """Small table with the ids of all files that loads have taken or rejected."""
+    return store.path("bronze", "settled_sales_files")
+
+
 def _day_frame(spark: SparkSession, days: list[dt.date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], "run_day date")
 
@@ -139,7 +145,13 @@ def write_silver_day(spark: SparkSession, store: Store, sale_files: DataFrame, s
 
 def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None:
     """Append this load's written increments to the fact and make new partitions visible."""
-    rows = spark.read.schema(SALES_TABLE.schema).parquet(silver_folder(store, instant)).select(*sales.FACT_COLUMNS)
+    increment = silver_folder(store, instant)
+    note_append(spark, store, increment, False)
+    append_rows(spark, store, spark.read.schema(SALES_TABLE.schema).parquet(increment).select(*sales.FACT_COLUMNS))
+    note_append(spark, store, increment, True)
+
+
+def append_rows(spark: SparkSession, store: Store, rows: DataFrame) -> None:
     # One task per monthly partition would serialise a hot month; rebalance spreads
     # the rows over right-sized files instead.
     (rows.hint("rebalance", *SALES_TABLE.partition_by).write.mode("append")
@@ -149,12 +161,59 @@ def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None
     spark.catalog.refreshTable(f"{store.database}.{SALES_TABLE.name}")
 
 
+def appends_folder(store: Store) -> str:
+    """Small table of fact appends: one row when an append begins, one when it is complete."""
+    return store.path("silver", "sales_appends")
+
+
+def note_append(spark: SparkSession, store: Store, increment: str, complete: bool) -> None:
+    spark.createDataFrame([(increment, complete)], APPENDS).coalesce(1).write.mode("append").parquet(appends_folder(store))
+
+
+def finish_appends(spark: SparkSession, store: Store) -> int:
+    """Complete fact appends that stopped half way; returns how many there were.
+
+    The increment is still in the silver zone, and all its rows carry the load's own
+    instant, so exactly the lines that the fact lacks are appended.
+    """
+    try:
+        notes = spark.read.schema(APPENDS).parquet(appends_folder(store))
+        stopped = [r[0] for r in notes.groupBy("increment").agg(F.max("complete").alias("done")).where("not done").collect()]
+    except AnalysisException:
+        return 0
+    for increment in stopped:
+        rows = spark.read.schema(SALES_TABLE.schema).parquet(increment).select(*sales.FACT_COLUMNS)
+        # The catalog may not know partitions of the stopped append yet, so the fact's folder is read.
+        folder = store.path(SALES_TABLE.folder)
+        if store.current_location(spark, SALES_TABLE) is not None:
+            instants = F.broadcast(rows.select("lh_created_date").distinct())  # one for the whole load
+            there = (spark.read.schema(SALES_TABLE.schema).parquet(folder)
+                     .join(instants, "lh_created_date", "left_semi").select(*sales.FACT_COLUMNS))
+            rows = rows.exceptAll(there)
+        append_rows(spark, store, keep_rows(spark, rows))
+        note_append(spark, store, increment, True)
+    return len(stopped)
+
+
+def keep_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that are computed from the table they are about to change."""
+    checkpoint_root(spark)
+    return rows.checkpoint()
+
+
 def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_rows: DataFrame,
                delivery_contract: DataFrame, max_runs: int | None = None) -> SalesLoadResult:
-    """Load every pending delivery day (or the next ``max_runs`` of them) into the fact."""
+    """Load every pending delivery day (or the next ``max_runs`` of them) into the fact.
+
+    An append that an earlier load left half-finished is completed first.  A feed
+    without an active config row is skipped.
+    """
     config = store.read(spark, FEED_CONFIG_TABLE)
     if config is None:
         raise RuntimeError("the feed config is not loaded; run load_feed_config first")
+    if active_feed(config, "sales").isEmpty():
+        return SalesLoadResult([], None)
+    finish_appends(spark, store)
     header, types = sales.contract_of(delivery_contract)
     verdicts = sales.file_verdicts(sale_files, header, types)
     days = pending_run_days(spark, store, verdicts)
@@ -194,4 +253,5 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
         store.append_log(ok_files.select(*log_frame(
             store, GOLD, "gold", F.lit("success"), start,
             F.lit("Appended the increment and moved the watermark."), F.col("file_name"))))
+        run_files.select("file_id").coalesce(1).write.mode("append").parquet(settled_folder(store))
     return SalesLoadResult(days, after if after is not None else configured)

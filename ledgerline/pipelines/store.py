@@ -26,6 +26,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import traceback
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -158,7 +159,8 @@ class Store:
         except AnalysisException:
             versions = None
         version = (versions or 0) + 1
-        location = f"{base}/v{version:06d}"
+        # A stopped write leaves its folder behind; a name of its own keeps it out of later writes' way.
+        location = f"{base}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         rows.select(*[f.name for f in spec.schema.fields]).write.mode("errorifexists").parquet(location)
         spark.createDataFrame([(version, location, dt.datetime.now(dt.timezone.utc), tag)], VERSIONS) \
             .coalesce(1).write.mode("append").parquet(f"{base}/_versions")
