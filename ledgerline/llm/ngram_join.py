@@ -152,13 +152,16 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union."""
     sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
+    # Sizes alone rule out many pairs before any set is shuffled.
+    sizes = keep(sets.select("id", F.size("grams").alias("size")), "shingle-counts")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+             .filter((100 * size_a >= percent * size_b) & (100 * size_b >= percent * size_a)))
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b"))
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    size_a, size_b = F.size("grams_a"), F.size("grams_b")
-    may = (100 * size_a >= percent * size_b) & (100 * size_b >= percent * size_a)
     return (pairs.join(left, "a").join(right, "b")
-            .filter(may & (100 * overlap >= percent * (size_a + size_b - overlap))).select("a", "b"))
+            .filter(100 * overlap >= percent * (size_a + size_b - overlap)).select("a", "b"))
 
 
 def split_blocks(blocks: DataFrame, labels: DataFrame) -> DataFrame:
