@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.session import scratch_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEPT = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(0x80, 0x100))
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c in _KEPT else 32 for c in range(256))
 
@@ -28,7 +29,15 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and return the written table.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    The shuffle files behind the table are of no more use then, so Spark deletes
+    them at once; else those of all steps would pile up on the executors' disks.
     """
-    folder = scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = scratch_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
