@@ -13,8 +13,16 @@ from pyspark.sql import Column, functions as F
 
 
 def parse_json_text(text: Column) -> Column:
-    """The text as a variant, NULL when it is not one well-formed JSON value."""
-    return F.try_parse_json(text)
+    """The text as a variant, NULL when it is not one well-formed JSON value.
+
+    The parser stops at the end of the first value and ignores what follows.  So
+    the text is parsed as the first of two array elements, the other a hash of
+    the text: with anything behind the value, the array is not these two.
+    """
+    mark = F.hash(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    whole = (F.size(as_array(both)) == 2) & (F.try_variant_get(both, "$[1]", "int") == mark)
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
 
 
 def json_type(value: Column) -> Column:

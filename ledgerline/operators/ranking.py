@@ -54,7 +54,8 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str = "rank",
     distinct = (df.select(value).distinct()
                 .repartitionByRange(n, order)
                 .withColumn("_part", F.spark_partition_id()))
-    local = distinct.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
+    # Saved, since range boundaries are sampled: computed twice, the two uses below could differ.
+    local = distinct.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order))).checkpoint()
     # One row per range partition: how many distinct values precede it.
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(

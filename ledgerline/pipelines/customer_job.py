@@ -2,8 +2,8 @@
 
 Stages: bronze lands each successful body as JSON text (one folder per load
 and fetch day) and logs a failure per unusable response; silver writes the accepted
-records and quarantine the rejected ones (delimited text, only when there
-are any); gold merges the run's latest record per id into the dimension,
+records and quarantine the rejected ones (unchanged, only when there are
+any); gold merges the run's latest record per id into the dimension,
 creating and registering it on the first run.
 """
 
@@ -33,7 +33,8 @@ def land_responses(spark: SparkSession, store: Store, responses: DataFrame, feed
     base = store.path("bronze", feed, f"load_id={start.strftime('%Y%m%dT%H%M%S%f')}")
     rows = responses.withColumn("fetch_day", utc_date(F.col("fetched_at")))
     ok = rows.where(F.col("status_code") == 200)
-    ok.write.mode("errorifexists").partitionBy("fetch_day").json(base)
+    (ok.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .partitionBy("fetch_day").json(base))
     failed = rows.where(~F.coalesce(readable(F.col("status_code"), F.col("body")), F.lit(False)))
     message = F.concat(F.lit("Response "), F.col("response_id").cast("string"),
                        F.when(F.col("status_code") != 200,
@@ -75,7 +76,7 @@ def load_customers(spark: SparkSession, store: Store, responses: DataFrame) -> N
             run.message = "Wrote accepted customer records to silver."
         rejected = customers.customer_quarantine(checked)
         if not rejected.isEmpty():
-            rejected.write.mode("append").option("header", "true").csv(store.path(QUARANTINE_TABLE.folder))
+            rejected.write.mode("append").parquet(store.path(QUARANTINE_TABLE.folder))
             store.register(spark, QUARANTINE_TABLE, store.path(QUARANTINE_TABLE.folder))
             spark.catalog.refreshTable(f"{store.database}.{QUARANTINE_TABLE.name}")
 

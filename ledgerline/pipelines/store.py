@@ -14,7 +14,7 @@ Layout under one shared root folder:
 ``config/run_log``
     the append-only audit log of stage runs;
 ``quarantine/customers``
-    rejected customer records as delimited text.
+    rejected customer records, unchanged.
 
 Parquet gives no multi-writer transactions: one writer per table is assumed.
 A crash can leave an unlisted version folder or a partly appended fact batch;
@@ -51,7 +51,6 @@ class TableSpec:
     schema: T.StructType
     versioned: bool = False
     partition_by: tuple[str, ...] = ()
-    fmt: str = "parquet"
 
 
 FEED_CONFIG_TABLE = TableSpec("feed_config", "config/feed_config", FEED_CONFIG, versioned=True)
@@ -59,7 +58,7 @@ RUN_LOG_TABLE = TableSpec("run_log", "config/run_log", RUN_LOG)
 SALES_TABLE = TableSpec("sales", "gold/sales", SALES_FACT, partition_by=tuple(PARTITION_COLUMNS))
 CUSTOMERS_TABLE = TableSpec("customers", "gold/customers", CUSTOMER_DIMENSION, versioned=True)
 WEATHER_TABLE = TableSpec("customer_weather", "gold/customer_weather", WEATHER_DIMENSION, versioned=True)
-QUARANTINE_TABLE = TableSpec("customer_quarantine", "quarantine/customers", QUARANTINE, fmt="csv")
+QUARANTINE_TABLE = TableSpec("customer_quarantine", "quarantine/customers", QUARANTINE)
 
 ALL_TABLES = (FEED_CONFIG_TABLE, SALES_TABLE, CUSTOMERS_TABLE, QUARANTINE_TABLE, WEATHER_TABLE, RUN_LOG_TABLE)
 
@@ -101,12 +100,11 @@ class Store:
         location = location or self.current_location(spark, spec)
         if location is None:
             return
-        options = " OPTIONS (header 'true')" if spec.fmt == "csv" else ""
         cols = [f for f in spec.schema.fields if f.name not in spec.partition_by]
         parts = [f for f in spec.schema.fields if f.name in spec.partition_by]
         ddl = _ddl(T.StructType(cols + parts))
         partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({ddl}) USING {spec.fmt}{options}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({ddl}) USING parquet"
                   f"{partitioned} LOCATION '{location}'")
         if spec.partition_by:
             spark.catalog.recoverPartitions(f"{self.database}.{spec.name}")
@@ -131,7 +129,7 @@ class Store:
         base = self.path(spec.folder)
         if not spec.versioned:
             try:
-                spark.read.format(spec.fmt).schema(spec.schema).load(base)
+                spark.read.schema(spec.schema).parquet(base)
             except AnalysisException:
                 return None
             return base

@@ -145,13 +145,16 @@ TRACKED_FIELDS = ["name", "email", "phone", "website", "company_name", "city"]
 def customer_changes(checked: DataFrame, fields: list[str] = TRACKED_FIELDS) -> DataFrame:
     """Every change of a tracked field between consecutive accepted records of a customer.
 
-    Records are ordered by fetch (fetched_at, response_id, position); a record
-    repeated within one page counts once.  One row per (id, record, field)
+    Records are ordered by fetch (fetched_at, response_id); of several records of
+    a customer on one page, only the last counts, as in the dimension.  One row per (id, record, field)
     whose value differs from the previous record's (NULLs compare as values).
     These are the overwrites the customer dimension applies without history.
     """
-    good = checked.where(F.col("passes") & F.col("id").isNotNull())
-    order = Window.partitionBy("id").orderBy("fetched_at", "response_id", "position")
+    good = (checked.where(F.col("passes") & F.col("id").isNotNull())
+            .groupBy("id", "fetched_at", "response_id")
+            .agg(F.max_by(F.struct(*fields), "position").alias("last"))
+            .select("id", "fetched_at", "response_id", "last.*"))
+    order = Window.partitionBy("id").orderBy("fetched_at", "response_id")
     values = [F.struct(F.lit(f).alias("field"), F.col(f).alias("new_value"),
                        F.lag(F.col(f)).over(order).alias("old_value")) for f in fields]
     stepped = good.select("id", "response_id", "fetched_at",

@@ -478,12 +478,15 @@ SELECT f.file_id, f.file_name, timezone('UTC', f.delivered_at) AS delivered_at,
 FROM sale_files f LEFT JOIN per_file p USING (file_name)"""
 
 CUSTOMER_CHANGES_SQL = "WITH " + CUSTOMER_CTES + """,
+last_on_page AS (
+  SELECT * FROM checked WHERE passes AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, response_id ORDER BY position DESC) = 1),
 ordered AS (
   SELECT *, row_number() OVER w AS step,
          lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone,
          lag(website) OVER w AS p_website, lag(company_name) OVER w AS p_company_name, lag(city) OVER w AS p_city
-  FROM checked WHERE passes AND id IS NOT NULL
-  WINDOW w AS (PARTITION BY id ORDER BY fetched_at, response_id, position)),
+  FROM last_on_page
+  WINDOW w AS (PARTITION BY id ORDER BY fetched_at, response_id)),
 diffs AS (
   SELECT id, response_id, fetched_at, 'name' AS field, p_name AS old_value, name AS new_value, step FROM ordered
   UNION ALL SELECT id, response_id, fetched_at, 'email', p_email, email, step FROM ordered

@@ -32,13 +32,10 @@ RESPONSE = T.StructType([
 ])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     writer = (df.withColumn("load_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch"))
-    if fmt == "csv":
-        writer.option("header", "true").csv(path)
-    else:
-        writer.parquet(path)
+    writer.parquet(path)
 
 
 def _merge(spark: SparkSession, store: Store, spec: TableSpec, source: DataFrame, key: str, columns: list[str],
@@ -59,7 +56,7 @@ class CustomerStreamLoader:
         _write_batch(customers.customer_silver(checked), self.store.path("silver", "customers_stream"), batch_id)
         rejected = customers.customer_quarantine(checked)
         if not rejected.isEmpty():
-            _write_batch(rejected, self.store.path("quarantine", "customers_stream"), batch_id, fmt="csv")
+            _write_batch(rejected, self.store.path("quarantine", "customers_stream"), batch_id)
         source = customers.customer_dimension(checked, F.lit(instant))
         _merge(spark, self.store, CUSTOMERS_TABLE, source, "id", CUSTOMER_COLUMNS, instant, f"stream-{batch_id}")
 
