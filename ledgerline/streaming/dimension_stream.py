@@ -4,7 +4,7 @@ Responses arrive in fetch order (a file source, one landing file per
 trigger).  Each micro-batch is parsed and checked exactly like the batch
 loads, its records land in silver (and rejected customers in quarantine)
 under a folder of that batch, and the batch's latest record per key is merged
-into the dimension as a new version tagged with the batch id.  A replayed
+into the dimension as a new version tagged with the stream's and the batch's id.  A replayed
 batch merges into the version that preceded its first attempt and rewrites
 its own folders, so replays neither lose nor repeat records.
 """
@@ -32,14 +32,24 @@ RESPONSE = T.StructType([
 ])
 
 
+def _stream_id(spark: SparkSession) -> str:
+    """The id of the stream that runs this micro-batch.
+
+    Its checkpoint keeps it over restarts.  A stream with a new checkpoint has a
+    new one, so its batches, counted from 0 again, are no replays of older ones.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    writer = (df.withColumn("load_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch"))
+    writer = (df.withColumns({"stream": F.lit(_stream_id(df.sparkSession)), "load_batch": F.lit(batch_id).cast("long")})
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream", "load_batch"))
     writer.parquet(path)
 
 
 def _merge(spark: SparkSession, store: Store, spec: TableSpec, source: DataFrame, key: str, columns: list[str],
-           instant: dt.datetime, tag: str) -> None:
+           instant: dt.datetime, batch_id: int) -> None:
+    tag = f"stream-{_stream_id(spark)}-{batch_id}"
     current = store.read_version(spark, spec, skip_tag=tag)
     rows = source if current is None else upsert(current, source, key, columns, F.lit(instant))
     store.write_version(spark, spec, rows, tag=tag)
@@ -58,7 +68,7 @@ class CustomerStreamLoader:
         if not rejected.isEmpty():
             _write_batch(rejected, self.store.path("quarantine", "customers_stream"), batch_id)
         source = customers.customer_dimension(checked, F.lit(instant))
-        _merge(spark, self.store, CUSTOMERS_TABLE, source, "id", CUSTOMER_COLUMNS, instant, f"stream-{batch_id}")
+        _merge(spark, self.store, CUSTOMERS_TABLE, source, "id", CUSTOMER_COLUMNS, instant, batch_id)
 
 
 class WeatherStreamLoader:
@@ -72,8 +82,7 @@ class WeatherStreamLoader:
         _write_batch(weather.weather_silver(conditions), self.store.path("silver", "weather_stream"), batch_id)
         source = weather.weather_dimension(conditions, F.lit(instant))
         assert_unique_keys(source, "customer_id")
-        _merge(spark, self.store, WEATHER_TABLE, source, "customer_id", WEATHER_COLUMNS, instant,
-               f"stream-{batch_id}")
+        _merge(spark, self.store, WEATHER_TABLE, source, "customer_id", WEATHER_COLUMNS, instant, batch_id)
 
 
 def _start(spark: SparkSession, loader, landing: str, checkpoint: str, schema: T.StructType,

@@ -1,5 +1,6 @@
 """The streaming loads equal the batch loads, across stops and restarts."""
 
+import json
 import os
 import uuid
 
@@ -13,6 +14,7 @@ from ledgerline.sources.tables import Inputs
 from ledgerline.streaming.dimension_stream import start_customer_stream
 from ledgerline.streaming.monthly_stream import monthly_totals, start_monthly_sales_stream
 from ledgerline.streaming.sales_stream import STREAM_SALES_TABLE, start_sales_stream, streamed_fact
+from tests.builders import RESPONSES, customer, ts
 from tests.conftest import data_root
 
 
@@ -58,3 +60,15 @@ def test_customer_stream_equals_batch_dimension(spark, tmp_path, folder):
         land(src.customer_responses.where(F.to_date("fetched_at") == day), f"{landing}/{i:04d}")
         start_customer_stream(spark, store, f"{landing}/*/*.parquet", checkpoint).awaitTermination()
     assert same_rows(store.read(spark, CUSTOMERS_TABLE), q.customer_dimension(spark, folder))
+
+
+def test_a_new_checkpoint_keeps_what_the_last_stream_merged(spark, tmp_path):
+    store = Store(str(tmp_path / "store"), database=f"cstream_{uuid.uuid4().hex[:8]}")
+    for cid in (1, 2):  # made-up customers, each in a stream of its own
+        page = json.dumps([customer(cid, "a@x.test")])
+        land(spark.createDataFrame([(cid, "u", ts(2024, 1, cid), 200, page)], RESPONSES), f"{tmp_path}/landing{cid}/0")
+        start_customer_stream(spark, store, f"{tmp_path}/landing{cid}/*/*.parquet",
+                              f"{tmp_path}/checkpoint{cid}").awaitTermination()
+    assert sorted(r.id for r in store.read(spark, CUSTOMERS_TABLE).collect()) == [1, 2]
+    silver = spark.read.parquet(store.path("silver", "customers_stream"))
+    assert sorted(r.id for r in silver.collect()) == [1, 2]
