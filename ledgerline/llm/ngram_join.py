@@ -8,8 +8,9 @@ and only for those the product of the two rows, their overlap, is computed.
 
 Each candidate is first compared with one other of its block.  Where links then
 connect all documents of a block, its other pairs need no comparison.  What is
-left is compared pair by pair in small blocks, and in large ones by a tiled matrix
-product that adds up the overlaps and returns only links that connect groups.
+left is compared pair by pair in small blocks.  In large ones, sketches of the rows
+first tell which documents may be similar at all; a tiled matrix product of those
+adds up the overlaps and returns only links that connect groups.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CLASS_RATIO = 1.5  # sizes of one class differ by no more
 NO_ID = -(1 << 63)  # stands for a null id
 FEW = 32  # documents with one equal block that are compared pair by pair
 CHUNK = 400  # documents of a side of a tile of the product
+SKETCHES = 4000  # documents of a side of a tile of sketches
+SKETCH_BYTES = 1 << 25  # and their bytes
 TILE_COLUMNS = 8192
 MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,6 +136,9 @@ def rows_of(key, part, ids, hubs, sizes, whole: bool, shared: np.ndarray) -> pa.
                                       ["key", "part", "id", "hub", "size", "whole", "shared"])
 
 
+SETS = "id long, grams array<long>"
+
+
 def set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The shingle set of each document."""
     for batch in batches:
@@ -140,37 +146,74 @@ def set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
 
-def shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``id`` and shingle hashes ``grams`` of the documents in ``ids``."""
-    wanted = keep(ids.distinct(), "wanted-ids")
-    if wanted.count() <= MOST_BROADCAST:
-        wanted = F.broadcast(wanted)
-    return keep(texts.join(wanted, "id", "left_semi")
-                .mapInArrow(lambda it: set_rows(it, width), "id long, grams array<long>"), "shingles")
-
-
-def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union."""
-    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
-    # Sizes alone rule out many pairs before any set is shuffled.
-    sizes = keep(sets.select("id", F.size("grams").alias("size")), "shingle-counts")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .filter((100 * size_a >= percent * size_b) & (100 * size_b >= percent * size_a)))
-    left = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b"))
+def sketch(grams: np.ndarray) -> bytes:
+    """A byte for each fine column block, of which there are half as many as n-grams or more."""
+    bits = max(1, len(grams).bit_length() - 1)
+    block = np.arange((1 << bits) + 1, dtype=np.float64) * 2.0 ** (64 - bits)
+    at = np.append(np.searchsorted(grams, block[:-1].astype(np.uint64)), len(grams))
+    totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams + np.uint64(1)))))
+    return (totals[at[1:]] - totals[at[:-1]]).astype(np.uint8).tobytes()
+
+
+def narrowed(sketch_: bytes, blocks: int) -> np.ndarray:
+    """A sketch with fewer, wider blocks: neighbouring ones add up."""
+    values = np.frombuffer(sketch_, np.uint8)
+    return values if len(values) == blocks else values.reshape(blocks, -1).sum(axis=1, dtype=np.uint8)
+
+
+def may_be_similar(size_a: int, a: bytes, size_b: int, b: bytes, percent: int) -> bool:
+    """False only if two documents differ in too many n-grams: at least one for each block that differs."""
+    most = (size_a + size_b) * (100 - percent) // (100 + percent)
+    if abs(size_a - size_b) > most:
+        return False
+    blocks = min(len(a), len(b))
+    return np.count_nonzero(narrowed(a, blocks) != narrowed(b, blocks)) <= most
+
+
+def sketch_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The size and sketch of each document's shingle set."""
+    for batch in batches:
+        sets = [shingles(text, width) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(g) for g in sets], pa.int64()),
+                                          pa.array([sketch(g) for g in sets], pa.binary())], ["id", "size", "sketch"])
+
+
+def likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches don't rule them out."""
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("size_a", "sketch_a", "size_b", "sketch_b"))
+        likely = [may_be_similar(*pair, percent) for pair in zip(*columns)]
+        yield batch.select(["a", "b"]).filter(pa.array(likely, pa.bool_()))
+
+
+def texts_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents that occur in ``pairs``."""
+    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted-ids")
+    return texts.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "id", "left_semi")
+
+
+def similar_pairs(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union.
+
+    Sketches, about a tenth as large as the texts, rule out most of the others before
+    whole shingle sets are shuffled.
+    """
+    likely = keep(pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+                  .mapInArrow(lambda it: likely_pairs(it, percent), "a long, b long"), "likely-pairs")
+    sets = keep(texts_of(texts, likely).mapInArrow(lambda it: set_rows(it, width), SETS), "shingles")
+    left, right = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * overlap >= percent * (size_a + size_b - overlap)).select("a", "b"))
+    return (likely.join(left, "a").join(right, "b")
+            .filter(100 * overlap >= percent * (F.size("grams_a") + F.size("grams_b") - overlap)).select("a", "b"))
 
 
 def split_blocks(blocks: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with equal blocks that links don't connect yet: ``key``, ``id``, ``group``, and the key's ``n``, ``hub``."""
+    """Documents with equal blocks that links don't connect yet: ``key``, ``id``, ``group`` and the key's ``n``."""
     rows = (blocks.join(labels, "id", "left")
             .select("key", "id", F.coalesce("component_id", "id").alias("group")))
-    split = (rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
-                                     F.min("id").alias("hub")).filter("low != high"))
-    return rows.join(split.select("key", "n", "hub"), "key")
+    split = (rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+             .filter("low != high"))
+    return rows.join(split.select("key", "n"), "key")
 
 
 def pairs_within(rows: DataFrame) -> DataFrame:
@@ -180,6 +223,51 @@ def pairs_within(rows: DataFrame) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
 
 
+def sketch_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all documents of a tile whose sketches may be similar, if their groups differ.
+
+    As in the product, one tile holds the documents of two chunks, or the pairs inside one.
+    """
+    table = table.sort_by("size")
+    ids, groups, chunks, sizes = (table.column(c).to_numpy() for c in ("id", "group", "chunk", "size"))
+    sketches = table.column("sketch").to_pylist()
+    lengths = np.array([len(x) for x in sketches])
+    between = chunks[0] != chunks if len(set(chunks.tolist())) > 1 else None
+    label = np.arange(len(ids))
+    links = []
+    for length in np.unique(lengths):
+        first, last = np.searchsorted(lengths, (length, length + 1))
+        stops = np.searchsorted(sizes, sizes[first:last] * 100 // percent, side="right")
+        rows = np.stack([narrowed(x, length) for x in sketches[first:stops[-1]]])
+        for i, stop in zip(range(first, last), stops):
+            rest = slice(i + 1, stop)
+            other = (groups[rest] != groups[i]) & (label[rest] != label[i])
+            if between is not None:
+                other &= between[rest] != between[i]
+            other = np.flatnonzero(other) + i + 1
+            most = (sizes[i] + sizes[other]) * (100 - percent) // (100 + percent)
+            near = other[np.count_nonzero(rows[other - first] != rows[i - first], axis=1) <= most]
+            for found, at in zip(*np.unique(label[near], return_index=True)):
+                links.append((ids[i], ids[near[at]]))
+                label[label == found] = label[i]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
+def likely_links(sketches: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all documents of a large key of ``split_blocks`` whose sketches may be similar.
+
+    The documents of a key are dealt to chunks, and every two chunks are one tile, so no task holds a key.
+    """
+    rows = rows.join(sketches, "id")
+    parts = rows.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / SKETCHES, F.sum(F.length("sketch")) / SKETCH_BYTES))
+                                    .cast("int").alias("parts"))
+    dealt = (rows.join(parts, "key").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return (dealt.select("key", "id", "group", "size", "sketch", "chunk", "other")
+            .groupBy("key", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
+            .applyInArrow(lambda table: sketch_links(table, percent), "a long, b long").distinct())
+
+
 def product_links(table: pa.Table, percent: int) -> pa.Table:
     """Multiply a tile of the incidence matrix with its transpose and return links that connect what is similar.
 
@@ -219,20 +307,19 @@ def product_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
-def links_by_product(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among the documents of large keys of ``split_blocks``.
+def links_by_product(texts: DataFrame, likely: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among all documents that ``likely`` links connect.
 
-    Keys that share documents form a cluster.  Its documents are dealt to chunks,
-    and every two chunks are one tile of the product, so no task holds a cluster.
+    The documents of such a cluster are dealt to chunks, and every two chunks are
+    one tile of the product, so no task holds a cluster.
     """
-    hubs = rows.groupBy("id").agg(F.min("hub").alias("first"))
-    clusters = connected_components(
-        hubs.select(F.col("id").alias("a"), F.col("first").alias("b"))
-        .union(rows.join(hubs, "id").select(F.col("hub").alias("a"), F.col("first").alias("b")).distinct()))
-    members = keep(rows.select("id", "group").distinct().join(clusters, "id")
-                   .withColumnRenamed("component_id", "cluster"), "cluster-members")
+    clusters = connected_components(likely).withColumnRenamed("component_id", "cluster")
+    members = keep(clusters.join(labels, "id", "left")
+                   .select("id", "cluster", F.coalesce("component_id", "id").alias("group")), "cluster-members")
     parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
-    dealt = (members.join(shingle_sets(texts, members.select("id"), width), "id").join(parts, "cluster")
+    sets = texts_of(texts, members.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    sets = keep(sets.mapInArrow(lambda it: set_rows(it, width), SETS), "shingles")
+    dealt = (members.join(sets, "id").join(parts, "cluster")
              .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     return (dealt.groupBy("cluster", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
@@ -262,15 +349,18 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .distinct())
     links = wholes.filter("size > 0 and id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     pairs = keep(pairs, "pairs")
-    links = keep(links.union(similar_pairs(texts, pairs, width, percent)), "similar")
+    # Every document that shares a block is in one of these pairs, so the sketches serve all steps.
+    sketches = keep(texts_of(texts, pairs).mapInArrow(lambda it: sketch_rows(it, width),
+                                                      "id long, size long, sketch binary"), "sketches")
+    links = keep(links.union(similar_pairs(texts, sketches, pairs, width, percent)), "similar")
     labels = connected_components(links)
     rows = keep(split_blocks(blocks, labels), "split-blocks")
     links = labels.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
     open_pairs = keep(pairs_within(rows.filter(F.col("n") <= FEW)).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(keep(similar_pairs(texts, open_pairs, width, percent), "similar"))
-    large = rows.filter(F.col("n") > FEW)
-    if not large.isEmpty():
-        links = links.union(keep(links_by_product(texts, large, width, percent), "similar"))
+    links = links.union(keep(similar_pairs(texts, sketches, open_pairs, width, percent), "similar"))
+    likely = keep(likely_links(sketches, rows.filter(F.col("n") > FEW), percent), "likely-links")
+    if not likely.isEmpty():
+        links = links.union(keep(links_by_product(texts, likely, labels, width, percent), "similar"))
     labels = connected_components(links)
     found = wholes.select("id", F.col("size").alias("n_shingles")).join(labels, "id", "left")
     real = F.when(F.col("id") != NO_ID, F.col("id"))

@@ -5,6 +5,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,8 +48,8 @@ def test_exact_copies(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(ids[0] for ids in same.values())
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_similar_groups(spark, texts, width, percent):
+def groups_by_all_pairs(texts, width, percent):
+    """For each text its number, number of shingles and smallest similar text, directly or over others."""
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -59,8 +60,42 @@ def test_similar_groups(spark, texts, width, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {(i, len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_similar_groups(spark, texts, width, percent):
     found = ngram_join.similarity_groups(table(spark, texts), width=width, percent=percent).collect()
-    assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
+    assert {tuple(r) for r in found} == groups_by_all_pairs(texts, width, percent)
+
+
+def test_similar_groups_in_large_blocks(spark, monkeypatch):
+    """Chains of texts that resemble only their neighbours, and others that share a long passage with all of them."""
+    for name, size in (("FEW", 3), ("SKETCHES", 20), ("CHUNK", 10)):
+        monkeypatch.setattr(ngram_join, name, size)
+    draw = random.Random(5)
+    passage = " ".join(f"shared{i}" for i in range(60))
+    chain = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+    texts = [f"{passage} " + " ".join(chain[i * 9:i * 9 + 60 + i % 3]) for i in range(35)]
+    texts += [f"{passage} " + " ".join(f"v{draw.randrange(10**6)}" for _ in range(draw.randrange(12, 40))) for _ in range(40)]
+    draw.shuffle(texts)
+    expected = groups_by_all_pairs(texts, 3, 80)
+    assert 1 < len({group for _, _, group in expected}) < len(texts)
+    assert {tuple(r) for r in ngram_join.similarity_groups(table(spark, texts), width=3, percent=80).collect()} == expected
+
+
+def test_sketches_keep_similar_sets():
+    draw = np.random.default_rng(3)
+    refused = 0
+    for size in range(1, 400):
+        grams = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+        a, b = np.unique(grams), np.unique(np.append(grams[size // 9:], draw.integers(0, 1 << 64, size // 5, dtype=np.uint64)))
+        overlap = len(np.intersect1d(a, b))
+        for percent in (60, 80, 90):
+            likely = ngram_join.may_be_similar(len(a), ngram_join.sketch(a), len(b), ngram_join.sketch(b), percent)
+            assert likely or 100 * overlap < percent * (len(a) + len(b) - overlap)
+            refused += not likely
+    assert refused > 300
 
 
 def test_repeated_passages(spark, texts):
