@@ -5,7 +5,7 @@ such (navigation, adverts, forms, reader comments ...) is cut off first.  Every
 remaining element gets a density: its characters per tag, lowered where links
 make up much of them.  The subtree whose children's densities add up to the most
 is the core of the article; it is widened towards the body as long as the
-density stays at or above that of the whole body.
+density stays at or above that of the whole body, and more than links is gained.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ CUT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored
                       "cookies consent gdpr notice menu nav navigation navbar breadcrumb breadcrumbs sidebar related "
                       "recommended share sharing social comment comments disqus newsletter subscribe signup footer "
                       "masthead pagination pager popup modal toolbar widget complementary contentinfo".split())
-NEVER_CUT = frozenset(("html", "body", "article", "main"))
+ARTICLE = frozenset(("article", "main"))
+NEVER_CUT = ARTICLE | {"html", "body"}
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                              "h6 header hr main menu nav ol p pre section table ul".split())
 # An opening tag ends an open element of these, up to the given container.
@@ -101,7 +102,7 @@ class TreeBuilder(HTMLParser):
 
     def inside_article(self) -> bool:
         node: Node | None = self.at
-        while node and node.tag not in ("article", "main"):
+        while node and node.tag not in ARTICLE:
             node = node.parent
         return node is not None
 
@@ -130,9 +131,10 @@ def measure(nodes: list[Node]) -> None:
     for node in nodes:
         per_tag = node.chars / max(node.tags, 1)
         plain = max(node.chars - node.link_chars, 1)
-        base = math.log(node.chars * node.link_chars / plain + body_links * node.chars + math.e)
-        value = max(node.chars, 1) / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-        node.density = per_tag * max(math.log(value), 0.0) / base if node.link_chars else per_tag
+        link_chars, link_tags = max(node.link_chars, 1), max(node.link_tags, 1)  # one scale with and without links
+        base = math.log(node.chars * link_chars / plain + body_links * node.chars + math.e)
+        value = max(node.chars, 1) / link_chars * max(node.tags, 1) / link_tags
+        node.density = per_tag * max(math.log(value), 0.0) / base
 
 
 def main_element(root: Node) -> Node:
@@ -142,8 +144,12 @@ def main_element(root: Node) -> Node:
     measure(nodes)
     best = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node) and not c.cut)
                + sum(len(c.strip()) for c in n.children if isinstance(c, str)))
-    while best is not body and (best.parent.density >= body.density or best.tag in INLINE):
-        best = best.parent
+    at = best
+    while at is not body and (at.parent.density >= body.density or at.tag in INLINE):
+        at = at.parent
+        # Around the article, an element that adds links alone (a skip link, a menu) is passed over.
+        if best.tag in INLINE or at.tag in ARTICLE or at.chars - at.link_chars > best.chars - best.link_chars:
+            best = at
     return best
 
 

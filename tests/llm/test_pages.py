@@ -29,6 +29,13 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<nav>a</nav>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_behind_a_skip_link():
+    parts = ["h" * 50, "i" * 450, "j" * 1250, "k" * 1250]
+    page = ("<body><div><a href='#text'>Home</a></div><article><h1>{}</h1><p>{}</p><section><p>{}</p><p>{}</p></section>"
+            "</article></body>").format(*parts)
+    assert html_text.main_text(page).split("\n\n") == parts
+
+
 def test_url_verdicts(spark):
     urls = [None, "no host", "http://A.org", "http://a.org/x?y#z", "https://b.net/", "http://c.net/p", "http://b.net#q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
