@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree of elements.  Boilerplate that its own markup names as
-such (navigation, adverts, forms, reader comments ...) is cut off first.  Every
+such (navigation, adverts, forms, reader comments ...) is cut off first.  A form
+or an element with such a name stays if it holds an article or most of the text:
+layouts are often named after a part of them ("no-sidebar").  Every
 remaining element gets a density: its characters per tag, lowered where links
 make up much of them.  The subtree whose children's densities add up to the most
 is the core of the article; it is widened towards the body as long as the
@@ -22,13 +24,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold article text.
-CUT_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe object "
-                     "svg canvas audio video dialog menu".split())
+SILENT_TAGS = frozenset("head script style noscript template iframe object svg canvas audio video".split())
+CUT_TAGS = SILENT_TAGS | frozenset("nav footer aside button select textarea dialog menu".split())
 # Words in class, id or role that name boilerplate.
 CUT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner cookie "
                       "cookies consent gdpr notice menu nav navigation navbar breadcrumb breadcrumbs sidebar related "
                       "recommended share sharing social comment comments disqus newsletter subscribe signup footer "
                       "masthead pagination pager popup modal toolbar widget complementary contentinfo".split())
+# Reader comments are often marked up as articles and can outgrow the text that they are about.
+COMMENTS = frozenset(("comment", "comments", "disqus"))
 ARTICLE = frozenset(("article", "main"))
 NEVER_CUT = ARTICLE | {"html", "body"}
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
@@ -39,11 +43,13 @@ SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",))
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "cut", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "cut", "doubtful", "comments", "size", "articles", "chars", "tags",
+                 "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, cut: bool) -> None:
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: Node | None, cut: bool, doubtful: bool = False, comments: bool = False) -> None:
+        self.tag, self.parent, self.cut, self.doubtful, self.comments = tag, parent, cut, doubtful, comments
         self.children: list[Node | str] = []
+        self.size = self.articles = 0
 
 
 class TreeBuilder(HTMLParser):
@@ -52,6 +58,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.nodes = [self.root]  # parents first
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
@@ -64,8 +71,12 @@ class TreeBuilder(HTMLParser):
             ends, within = SIBLINGS[tag]
             for end in ends:
                 self.end(end, within)
-        node = Node(tag, self.at, self.at.cut or self.is_boilerplate(tag, attrs))
+        names = {w for key, value in attrs if value and key in ("class", "id", "role")
+                 for w in re.split(r"[^a-z0-9]+", value.lower())}
+        cut = tag in CUT_TAGS or tag not in NEVER_CUT and any(key == "hidden" for key, _ in attrs)
+        node = Node(tag, self.at, self.at.cut or cut, self.is_doubtful(tag, names), bool(names & COMMENTS))
         self.at.children.append(node)
+        self.nodes.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -76,6 +87,8 @@ class TreeBuilder(HTMLParser):
         self.end(tag, ())
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag not in SILENT_TAGS:
+            self.at.size += len(data.strip())
         if not self.at.cut:
             self.at.children.append(data)
 
@@ -89,16 +102,12 @@ class TreeBuilder(HTMLParser):
         if node.parent:
             self.at = node.parent
 
-    def is_boilerplate(self, tag: str, attrs: list) -> bool:
-        if tag in CUT_TAGS:
-            return True
+    def is_doubtful(self, tag: str, names: set[str]) -> bool:
+        """Whether an element is boilerplate by its name, unless what it holds says otherwise."""
         if tag in NEVER_CUT:
             return False
-        named = {w for key, value in attrs if value and key in ("class", "id", "role")
-                 for w in re.split(r"[^a-z0-9]+", value.lower())}
-        if any(key == "hidden" for key, _ in attrs) or named & CUT_NAMES:
-            return True
-        return (tag == "header" or "header" in named) and not self.inside_article()
+        return tag == "form" or bool(names & CUT_NAMES) or (
+            (tag == "header" or "header" in names) and not self.inside_article())
 
     def inside_article(self) -> bool:
         node: Node | None = self.at
@@ -106,6 +115,17 @@ class TreeBuilder(HTMLParser):
             node = node.parent
         return node is not None
 
+    def cut_doubtful(self) -> None:
+        """Cut the doubtful elements without an article or most of the page's text."""
+        for node in reversed(self.nodes[1:]):
+            node.parent.size += node.size
+            if not node.cut:
+                node.parent.articles += node.articles or (node.tag in ARTICLE and not node.comments)
+        for node in self.nodes:
+            if node.doubtful and not node.articles:
+                most = 0.9 if node.comments else 0.5
+                node.cut = node.cut or node.size <= most * self.root.size
+
 
 def in_order(root: Node) -> list[Node]:
     """All kept elements, parents first."""
@@ -144,6 +164,16 @@ def main_element(root: Node) -> Node:
     measure(nodes)
     best = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node) and not c.cut)
                + sum(len(c.strip()) for c in n.children if isinstance(c, str)))
+    around, at = set(), best
+    while at:
+        around.add(at)
+        at = at.parent
+    core, densest = set(in_order(best)), {}
+    for node in reversed(nodes):
+        densest[node] = max([node.density, *(densest[c] for c in node.children if c in densest)])
+        # Nothing in it is as dense as the page: a sidebar of teasers that are articles, too.
+        if node.doubtful and densest[node] < body.density and node not in around and node not in core:
+            node.cut = True
     at = best
     while at is not body and (at.parent.density >= body.density or at.tag in INLINE):
         at = at.parent
@@ -178,6 +208,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    builder.cut_doubtful()
     return "\n\n".join(blocks(main_element(builder.root)))
 
 

@@ -1,5 +1,6 @@
 """Page operators on small made-up pages."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import html_text, url_filter, warc
@@ -36,6 +37,24 @@ def test_main_text_behind_a_skip_link():
     assert html_text.main_text(page).split("\n\n") == parts
 
 
+@pytest.mark.parametrize("around", ["<div class='content-sidebar-wrap'>{}</div>", "<div class='page no-sidebar'>{}</div>",
+                                    "<form id=all action=x>{}</form>", "<div class='header-fixed'><div>{}</div></div>"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_in_elements_named_after_boilerplate(around, element):
+    parts = ["Head", "First part. " * 20 + "End", "Second part. " * 30 + "End"]
+    text = f"<{element}><h1>{parts[0]}</h1><p>{parts[1]}</p><p>{parts[2]}</p></{element}>"
+    teasers = "<article><a href=x>Other page</a><p>Short</p></article>" * 3
+    comments = "<li class=comment><article class=comment-body><p>Great read, thanks</p></article></li>" * 3
+    page = around.format(f"{text}<div class=sidebar>{teasers}</div><ol id=comments>{comments}</ol><div class=ad>Buy</div>")
+    assert html_text.main_text(f"<body><nav>Menu</nav>{page}</body>").split("\n\n") == parts
+
+
+def test_main_text_of_two_articles_in_named_elements():
+    page = "".join(f"<div class=no-sidebar><article><h1>{c}</h1><p>{c * n}</p><p>{c * 200}</p></article></div>"
+                   for c, n in (("a", 900), ("b", 300)))
+    assert html_text.main_text(f"<body>{page}</body>").split("\n\n") == ["a", "a" * 900, "a" * 200, "b", "b" * 300, "b" * 200]
+
+
 def test_url_verdicts(spark):
     urls = [None, "no host", "http://A.org", "http://a.org/x?y#z", "https://b.net/", "http://c.net/p", "http://b.net#q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
