@@ -5,16 +5,18 @@ words) and its metadata (source, language, length and layout).  Starting from
 labelled documents, each labels the unlabelled ones it is sure of for the other,
 over a few rounds.  Their calibrated probabilities together score all documents.
 
-Only the fit uses samples: at most ``most_labelled`` labelled and
-``most_unlabelled`` other documents, chosen by a hash of the id.
+Of the labelled documents at most ``most_labelled`` are used, chosen by a hash of
+the id.  All unlabelled ones take part in every round: each task sums gradient and
+curvature over its documents, and only these sums reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from ledgerline.llm.text import keep
 
 PAIR_BUCKETS = 256
 FIELD_BUCKETS = 32
+SIZES = (PAIR_BUCKETS + 5, FIELD_BUCKETS + 7)  # features of the text and of the page view
+STEPS = 64  # of a rank for each unit of margin
 UPPER = np.arange(65, 91)
 SYMBOLS = np.frombuffer(b"#$%&*+/<=>@[]^_{|}~!", np.uint8)
 
@@ -99,7 +103,111 @@ def calibrate(model: Model, features: np.ndarray, labels: np.ndarray) -> None:
     model.shift, model.slope = newton(np.column_stack((np.ones(len(margin)), margin)), labels, 0.1)
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others: tuple[np.ndarray, np.ndarray],
+def standardised(model: Model, features: np.ndarray) -> np.ndarray:
+    return np.column_stack((np.ones(len(features)), (features - model.mean) / model.scale))
+
+
+def sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What a Newton step needs of some documents: loss, gradient, sums of squares and curvature, one after another."""
+    margin = design @ weights
+    p = chance(margin)
+    loss = np.logaddexp(0, margin).sum() - labels @ margin
+    curve = (design * (p * (1 - p) + 1e-6)[:, None]).T @ design
+    return np.concatenate(([loss], design.T @ (p - labels), design.sum(axis=0), (design ** 2).sum(axis=0), curve.ravel()))
+
+
+def newton_step(total: np.ndarray, model: Model, weights: np.ndarray, ridge: float = 5.0) -> tuple[float, np.ndarray, float]:
+    """Penalised loss at ``weights``, the step to take from there, and how much it promises to gain."""
+    size = len(weights)
+    slope, first, second = total[1:1 + 3 * size].reshape(3, size)
+    curve = total[1 + 3 * size:].reshape(size, size)
+    spread = np.sqrt(np.maximum(second / first[0] - (first / first[0]) ** 2, 0))[1:] + 1e-3 / model.scale
+    penalty = np.concatenate(([1e-6], ridge * spread ** 2))  # as if standardised on all these documents
+    slope = slope + penalty * weights
+    step = np.linalg.solve(curve + np.diag(penalty), slope)
+    return total[0] + penalty @ weights ** 2 / 2, step, slope @ step / 2
+
+
+def sum_over(others: DataFrame, of_batch: Callable[[tuple[np.ndarray, np.ndarray], np.ndarray], np.ndarray],
+             size: int) -> np.ndarray:
+    """The sum of ``of_batch`` (both views, draws) over all batches, added up in a fixed order."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                views = np.frombuffer(b"".join(batch["views"]), np.float32).reshape(len(batch), -1).astype(float)
+                total += of_batch((views[:, :SIZES[0]], views[:, SIZES[0]:]), batch["draw"].to_numpy())
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        totals = parts.sort_values("part")["total"]
+        return pd.DataFrame({"part": parts["part"].min(), "total": [sum(map(np.frombuffer, totals)).tobytes()]}, index=[0])
+
+    found = others.mapInPandas(add, "total binary").withColumn("part", F.spark_partition_id())
+    parts = others.rdd.getNumPartitions()
+    if parts > 64:  # the driver gets a few sums, however many tasks there are
+        found = found.groupBy((F.col("part") % math.isqrt(parts)).alias("group")).applyInPandas(merge, "part int, total binary")
+    return sum((np.frombuffer(r.total) for r in sorted(found.collect(), key=lambda r: r.part)), np.zeros(size))
+
+
+def ranks(model: Model, view: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Margins in fine steps; the draws, from 0 to 1, order documents within a step."""
+    return np.floor((np.clip(margins(model, view), -30, 30) + 30) * STEPS) + draws
+
+
+def quantile(counts: np.ndarray, share: float) -> float:
+    """The rank below which ``share`` of the documents lie."""
+    until = counts.cumsum()
+    wanted = share * until[-1]
+    step = int(np.searchsorted(until, wanted))
+    return step + 1 - (until[step] - wanted) / max(counts[step], 1)
+
+
+def exchange(models: list[Model], known: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others: DataFrame,
+             sure: float, share: float, most_steps: int = 20) -> list[Model]:
+    """Fit both views anew on the labelled documents and on what the other view is sure of."""
+    top = 60 * STEPS + 1
+
+    def count(views: tuple[np.ndarray, np.ndarray], draws: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(ranks(m, v, draws).astype(int), minlength=top) for m, v in zip(models, views)])
+
+    counts = sum_over(others, count, 2 * top).reshape(2, top)
+    if not counts.any():
+        return models
+    bounds = [(quantile(c, share), quantile(c, 1 - share)) for c in counts]
+    weights = [m.weights for m in models]
+    lengths = [1 + 3 * len(w) + len(w) ** 2 for w in weights]
+
+    def told(views: tuple[np.ndarray, np.ndarray], draws: np.ndarray, weights: list[np.ndarray]) -> np.ndarray:
+        found = []
+        for i in (0, 1):
+            teacher, (low, high) = models[1 - i], bounds[1 - i]
+            rank, p = ranks(teacher, views[1 - i], draws), chance(margins(teacher, views[1 - i]))
+            good = (p > sure) & (rank >= high)
+            chosen = good | ((p < 1 - sure) & (rank < low))
+            found.append(sums(standardised(models[i], views[i][chosen]), good[chosen].astype(float), weights[i]))
+        return np.concatenate(found)
+
+    designs = [standardised(m, v) for m, v in zip(models, known)]
+    best, least, done = list(weights), [math.inf, math.inf], [False, False]
+    for _ in range(most_steps):
+        total = sum_over(others, lambda views, draws, at=tuple(weights): told(views, draws, at), sum(lengths))
+        for i, part in enumerate(np.split(total, [lengths[0]])):
+            if done[i]:
+                continue
+            loss, step, gain = newton_step(part + sums(designs[i], labels, weights[i]), models[i], weights[i])
+            if loss > least[i] + 1e-6 * abs(least[i]):  # too far: go half the way
+                weights[i] = (weights[i] + best[i]) / 2
+            else:
+                best[i], least[i], done[i] = weights[i], loss, gain < 1e-3
+                weights[i] = weights[i] - step
+        if all(done):
+            break
+    return [replace(m, weights=w if ready else b) for m, w, b, ready in zip(models, weights, best, done)]
+
+
+def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others: DataFrame,
              rounds: int = 3, sure: float = 0.98, share: float = 0.25) -> tuple[Model, Model]:
     """Fit both views; every fifth labelled document is held out for calibration.
 
@@ -108,17 +216,8 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others
     """
     held = np.arange(len(labels)) % 5 == 0
     models = [fit(view[~held], labels[~held]) for view in labelled]
-    for _ in range(rounds if len(others[0]) else 0):
-        told = []
-        for model, view in zip(models, others):
-            p = chance(margins(model, view))
-            most = max(1, int(share * len(p)))
-            order = np.argsort(p)
-            low, high = order[:most], order[-most:]
-            low, high = low[p[low] < 1 - sure], high[p[high] > sure]
-            told.append((np.concatenate((low, high)), np.concatenate((np.zeros(len(low)), np.ones(len(high))))))
-        models = [fit(np.concatenate((labelled[i][~held], others[i][told[1 - i][0]])),
-                      np.concatenate((labels[~held], told[1 - i][1]))) for i in (0, 1)]
+    for _ in range(rounds):
+        models = exchange(models, (labelled[0][~held], labelled[1][~held]), labels[~held], others, sure, share)
     for model, view in zip(models, labelled):
         calibrate(model, view[held], labels[held])
     return models[0], models[1]
@@ -126,8 +225,8 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others
 
 def both_views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = [(text or "", source, lang) for text, source, lang in zip(batch["text"], batch["source"], batch["lang"])]
-    return (np.array([text_features(text) for text, _, _ in rows]).reshape(len(rows), PAIR_BUCKETS + 5),
-            np.array([page_features(*row) for row in rows]).reshape(len(rows), FIELD_BUCKETS + 7))
+    return (np.array([text_features(text) for text, _, _ in rows]).reshape(len(rows), SIZES[0]),
+            np.array([page_features(*row) for row in rows]).reshape(len(rows), SIZES[1]))
 
 
 def sample_views(docs: DataFrame, ids: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -141,27 +240,39 @@ def sample_views(docs: DataFrame, ids: DataFrame) -> tuple[tuple[np.ndarray, np.
     rows = (docs.join(F.broadcast(ids), "id")
             .mapInPandas(views, "id long, label double, text array<double>, page array<double>").toPandas())
     rows = rows.sort_values(["id", "label"], ignore_index=True)
-    text = np.array(rows["text"].tolist(), float).reshape(len(rows), PAIR_BUCKETS + 5)
-    page = np.array(rows["page"].tolist(), float).reshape(len(rows), FIELD_BUCKETS + 7)
+    text = np.array(rows["text"].tolist(), float).reshape(len(rows), SIZES[0])
+    page = np.array(rows["page"].tolist(), float).reshape(len(rows), SIZES[1])
     return (text, page), rows["label"].to_numpy(float)
 
 
-def train(rows: DataFrame, labels: DataFrame, most_labelled: int, most_unlabelled: int) -> tuple[Model, Model] | None:
+def unlabelled_views(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Both ``views`` of all documents without a label, as 32-bit numbers, and a ``draw`` from 0 to 1 for each."""
+
+    def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = np.column_stack(both_views(batch)).astype(np.float32)
+            yield pd.DataFrame({"id": batch["id"], "draw": batch["draw"], "views": [row.tobytes() for row in rows]})
+
+    kind = docs.schema["id"].dataType.simpleString()
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / (1 << 20)
+    found = docs.withColumn("draw", draw).mapInPandas(views, f"id {kind}, draw double, views binary")
+    return keep(found.join(known.select("id"), "id", "left_anti").select("draw", "views"), "unlabelled-views")
+
+
+def train(rows: DataFrame, labels: DataFrame, most_labelled: int) -> tuple[Model, Model] | None:
     """Both models, or None without labelled documents of either class."""
     known = labels.filter("id is not null and label is not null")
     order = F.xxhash64("id")
     chosen = known.select("id", F.col("label").cast("double").alias("label")).orderBy(order).limit(most_labelled)
-    others = (rows.select("id").filter("id is not null").join(known, "id", "left_anti").orderBy(order)
-              .limit(most_unlabelled).withColumn("label", F.lit(None).cast("double")))
     views, truth = sample_views(rows, chosen)
     if len(set(truth[::5])) < 2 or len(set(np.delete(truth, np.s_[::5]))) < 2:
         return None
-    return co_train(views, truth, sample_views(rows, others)[0])
+    return co_train(views, truth, unlabelled_views(rows, known))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", lang_col: str = "lang", label_col: str = "quality",
-                    most_labelled: int = 20_000, most_unlabelled: int = 10_000, least: float = 0.5) -> DataFrame:
+                    most_labelled: int = 20_000, least: float = 0.5) -> DataFrame:
     """Per document: id, ``text_score``, ``page_score``, their mean ``score``, and whether it is ``kept``.
 
     Scores are chances of good quality; documents below ``least`` are rejected.
@@ -171,7 +282,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
                        F.col(lang_col).alias("lang"))
     models = train(rows, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")),
-                   most_labelled, most_unlabelled)
+                   most_labelled)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

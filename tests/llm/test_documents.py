@@ -154,6 +154,18 @@ def test_quality_on_held_out_labels(spark, small_folder):
     assert quality.score_documents(docs, labels.limit(0)).filter("not kept").isEmpty()
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    # Made-up texts of one layout; one source has no labels, and its documents come last in the order of the hashed ids.
+    ids = [r.id for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
+    bad = {i: place >= 11_000 or i // 2 % 10 < (9 if i % 2 else 1) for place, i in enumerate(ids)}
+    rows = [(i, "spam junk here" if bad[i] else "calm text here", "late" if place >= 11_000 else f"s{i % 2}", "en")
+            for place, i in enumerate(ids)]
+    scored = quality.score_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"),
+                                     spark.createDataFrame([(i, int(not bad[i])) for i in ids[:400]], "doc_id long, quality int"))
+    assert scored.join(spark.createDataFrame([(i,) for i in ids[11_000:]], "doc_id long"), "doc_id").agg(
+        F.max("page_score")).first()[0] < 0.2
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
