@@ -80,10 +80,7 @@ def covered(places: np.ndarray, lengths: np.ndarray, n_words: int) -> np.ndarray
 def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               item_col: str = "item_id", item_text_col: str = "text", width: int = 10,
               most_windows: int = 500_000) -> DataFrame:
-    """One row per document: ``id``, ``n_words`` and the ``places``, ``lengths`` and ``items`` of hit windows.
-
-    With more than ``most_windows`` windows, rows equal in id and text give one row.
-    """
+    """One row per document row: ``id``, ``n_words`` and the ``places``, ``lengths`` and ``items`` of hit windows."""
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     grams = keep(items.mapInPandas(lambda it: item_windows(it, width), "gram binary, size int, item string")
@@ -97,8 +94,14 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
         shared = spark.sparkContext.broadcast([tuple(r) for r in rows])
         part = texts.mapInPandas(lambda it, shared=shared: scan(it, shared), schema)
         found = part if found is None else found.unionByName(part)
-    return found if blocks == 1 else found.groupBy("id", "digest", "n_words").agg(
-        *(F.flatten(F.collect_list(c)).alias(c) for c in ("places", "lengths", "items")))
+    if blocks == 1:
+        return found
+    # Every block gives one row for each document row; equal rows are counted, and given back as often.
+    merged = found.groupBy("id", "digest", "n_words").agg(
+        F.flatten(F.collect_set("items")).alias("items"), F.count("*").alias("n"),
+        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("places", "lengths")))).alias("hits"))
+    return merged.select("id", "digest", "n_words", F.col("hits.places").alias("places"), F.col("hits.lengths").alias("lengths"),
+                         "items", F.explode(F.sequence(F.lit(1), (F.col("n") / blocks).cast("int"))).alias("copy")).drop("copy")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -123,6 +123,14 @@ def test_contamination(spark, texts, most_windows):
     assert clean == {i for i, r in found.items() if not r.contaminated}
 
 
+@pytest.mark.parametrize("most_windows", [500_000, 5])
+def test_contamination_of_repeated_rows(spark, most_windows):
+    docs = table(spark, ["w1 w2 w3", "clean"])
+    items = spark.createDataFrame([(i, f"w{i}") for i in range(12)], "item_id long, text string")
+    found = decontaminate.contamination(docs.union(docs).union(docs), items, most_windows=most_windows)
+    assert sorted((r.doc_id, r.n_hit, r.n_items) for r in found.collect()) == [(0, 3, 3)] * 3 + [(1, 0, 0)] * 3
+
+
 def test_mix(spark, texts):
     rows = mixing.mix_sizes(table(spark, texts)).collect()
     assert rows == mixing.mix_sizes(table(spark, texts)).collect() or sorted(map(str, rows)) == sorted(
