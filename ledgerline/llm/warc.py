@@ -44,12 +44,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads that with the largest id is a ``response``, the
     others ``revisit`` it and hold no payload.  Null pages have an empty payload.
+    Pages that share an id are told apart by their payloads.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html")).withColumn("digest", payload_digest(F.col("html")))
     digests = keep(rows.select("id", "digest"), "payload-digests")
     last = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = keep(digests.join(last, "digest").filter("id < refers_to").select("id", "refers_to").distinct(), "revisits")
+    revisits = keep(digests.join(last, "digest").filter("id < refers_to").select("id", "digest", "refers_to").distinct(),
+                    "revisits")
     if revisits.count() <= MOST_BROADCAST:
         revisits = F.broadcast(revisits)
     revisit = F.col("refers_to").isNotNull()
@@ -70,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     }
     head = F.concat_ws("\r\n", *(F.concat(F.lit(f"{field}: "), value) for field, value in fields.items()))
     record = F.concat(F.lit(MAGIC), head, F.lit(BLANK + HTTP_HEAD + BLANK), text)
-    rows.join(revisits, "id", "left").select(record).write.option("lineSep", BLANK).text(folder)
+    rows.join(revisits, ["id", "digest"], "left").select(record).write.option("lineSep", BLANK).text(folder)
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,13 @@ def test_archives_with_magic_in_payloads(spark):
     assert all(r.intact or r.record_type == "revisit" for r in found) and len(found) == len(pages)
 
 
+def test_archives_of_pages_that_share_an_id(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "other"), (2, "u", "a")], "page_id long, url string, html string")
+    found = warc.archive_round_trip(pages).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in found) == [
+        (1, 1, "revisit"), (1, 5, "response"), (2, 1, "response")]
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body class='has-sidebar'><nav><a href=x>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp; line</h1><p><b>First  part<br>goes on"
