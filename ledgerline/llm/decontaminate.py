@@ -104,6 +104,17 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
                          "items", F.explode(F.sequence(F.lit(1), (F.col("n") / blocks).cast("int"))).alias("copy")).drop("copy")
 
 
+def count_hit_words(found: DataFrame) -> DataFrame:
+    """The rows of ``find_hits`` with ``n_hit``, the number of words in hit windows."""
+
+    @F.pandas_udf("long")
+    def hit(n_words: pd.Series, places: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([int(covered(p, size, n).sum()) if len(p) else 0
+                          for n, p, size in zip(n_words, places, lengths)], dtype="int64")
+
+    return found.withColumn("n_hit", hit("n_words", "places", "lengths"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per document: id, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``.
 
@@ -112,24 +123,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     without an id count for hits, not for ``n_items``.
     """
     id_col = options.get("id_col", "doc_id")
-
-    @F.pandas_udf("long")
-    def hit(n_words: pd.Series, places: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([int(covered(p, size, n).sum()) if len(p) else 0
-                          for n, p, size in zip(n_words, places, lengths)], dtype="int64")
-
     names = F.array_sort(F.array_distinct("items"))
-    return (find_hits(docs, benchmark, **options)
-            .withColumn("n_hit", hit("n_words", "places", "lengths"))
+    return (count_hit_words(find_hits(docs, benchmark, **options))
             .select(F.col("id").alias(id_col), "n_words", "n_hit", F.size(names).cast("long").alias("n_items"),
                     F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      **options) -> DataFrame:
-    """The documents in which no window of a benchmark item occurs."""
-    hits = contamination(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark,
-                         id_col="id", **options)
-    bad = keep(hits.filter("contaminated").select(F.col("id").alias("_hit_id")).distinct(), "contaminated")
+                      telling: int = 5, **options) -> DataFrame:
+    """The documents without passages of benchmark items.
+
+    Items of fewer than ``telling`` words, such as "yes", also occur by chance: a
+    document with no other hits goes only if they make up more than half of it.
+    """
+    found = count_hit_words(find_hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark,
+                                      id_col="id", text_col="text", **options))
+    passage = F.exists("lengths", lambda length: length >= min(telling, options.get("width", telling)))
+    bad = keep(found.filter(passage | (F.col("n_hit") * 2 > F.col("n_words")))
+               .select(F.col("id").alias("_hit_id")).distinct(), "contaminated")
     return docs.join(bad, docs[id_col].eqNullSafe(bad["_hit_id"]), "left_anti")

@@ -131,6 +131,12 @@ def test_contamination_of_repeated_rows(spark, most_windows):
     assert sorted((r.doc_id, r.n_hit, r.n_items) for r in found.collect()) == [(0, 3, 3)] * 3 + [(1, 0, 0)] * 3
 
 
+def test_short_items_alone_do_not_drop_documents(spark):
+    docs = table(spark, ["yes this is a clean text", "Yes!", "it says one two three four five here and then goes on and on"])
+    items = spark.createDataFrame([(1, "yes"), (2, "one two three four five")], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [0]
+
+
 def test_mix(spark, texts):
     rows = mixing.mix_sizes(table(spark, texts)).collect()
     assert rows == mixing.mix_sizes(table(spark, texts)).collect() or sorted(map(str, rows)) == sorted(
