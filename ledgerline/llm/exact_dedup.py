@@ -56,9 +56,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The documents that stay, one for each distinct text, with all their columns."""
     kept = (find_copies(docs, id_col, text_col).filter("kept")
             .select(F.col(id_col).alias("_kept_id"), F.col("digest").alias("_kept_digest")).distinct())
-    marked = docs.withColumn("_digest", sha256(normalised(F.col(text_col))))
-    staying = marked.join(kept, marked["_digest"].eqNullSafe(kept["_kept_digest"])
-                          & marked[id_col].eqNullSafe(kept["_kept_id"]))
-    same = Window.partitionBy("_kept_id", "_kept_digest").orderBy(text_col)
-    return (staying.withColumn("_copy", F.row_number().over(same)).filter("_copy = 1")
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    marked = docs.select(whole, F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                         sha256(normalised(F.col(text_col))).alias("digest"))
+    staying = marked.join(kept, marked["digest"].eqNullSafe(kept["_kept_digest"])
+                          & marked["id"].eqNullSafe(kept["_kept_id"]))
+    same = Window.partitionBy("_kept_id", "_kept_digest").orderBy("text")
+    return staying.withColumn("copy", F.row_number().over(same)).filter("copy = 1").select("doc.*")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,12 +45,13 @@ SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",))
 
 class Node:
     __slots__ = ("tag", "parent", "children", "cut", "doubtful", "comments", "size", "articles", "chars", "tags",
-                 "link_chars", "link_tags", "density")
+                 "link_chars", "link_tags", "density", "depth")
 
     def __init__(self, tag: str, parent: Node | None, cut: bool, doubtful: bool = False, comments: bool = False) -> None:
         self.tag, self.parent, self.cut, self.doubtful, self.comments = tag, parent, cut, doubtful, comments
         self.children: list[Node | str] = []
         self.size = self.articles = 0
+        self.depth = parent.depth + 1 if parent else 0
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +61,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
         self.nodes = [self.root]  # parents first
+        self.open = defaultdict(list)  # open elements by tag, the innermost last
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
@@ -79,6 +82,7 @@ class TreeBuilder(HTMLParser):
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag].append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -94,13 +98,14 @@ class TreeBuilder(HTMLParser):
 
     def end(self, tag: str, within: tuple[str, ...]) -> None:
         """End the innermost open ``tag`` and all it holds, looking no further than ``within``."""
-        node = self.at
-        while node.parent and node.tag != tag:
-            if node.tag in within:
-                return
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if not self.open[tag]:
+            return
+        node = self.open[tag][-1]
+        if any(self.open[barrier] and self.open[barrier][-1].depth > node.depth for barrier in within):
+            return
+        while self.at is not node.parent:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
     def is_doubtful(self, tag: str, names: set[str]) -> bool:
         """Whether an element is boilerplate by its name, unless what it holds says otherwise."""
@@ -110,10 +115,7 @@ class TreeBuilder(HTMLParser):
             (tag == "header" or "header" in names) and not self.inside_article())
 
     def inside_article(self) -> bool:
-        node: Node | None = self.at
-        while node and node.tag not in ARTICLE:
-            node = node.parent
-        return node is not None
+        return any(self.open[tag] for tag in ARTICLE)
 
     def cut_doubtful(self) -> None:
         """Cut the doubtful elements without an article or most of the page's text."""

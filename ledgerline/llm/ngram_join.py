@@ -370,8 +370,11 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                  percent: int = 80) -> DataFrame:
-    """The documents without those that resemble, directly or over others, one with a smaller id."""
+    """The documents without those that resemble, directly or over others, one with a smaller id.
+
+    Documents without an id count as the smallest and stay.
+    """
     groups = similarity_groups(docs, id_col, text_col, width, percent)
-    extra = keep(groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra")).distinct(),
+    extra = keep(groups.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_extra")).distinct(),
                  "similar-extra")
     return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")

@@ -13,6 +13,7 @@ curvature over its documents, and only these sums reach the driver.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.text import keep
 
@@ -28,22 +29,42 @@ PAIR_BUCKETS = 256
 FIELD_BUCKETS = 32
 SIZES = (PAIR_BUCKETS + 5, FIELD_BUCKETS + 7)  # features of the text and of the page view
 STEPS = 64  # of a rank for each unit of margin
+SLICE = 1000  # documents that a task works on at a time
+PIECE = 1 << 20
+WORD_END = re.compile(r"\s")
 UPPER = np.arange(65, 91)
 SYMBOLS = np.frombuffer(b"#$%&*+/<=>@[]^_{|}~!", np.uint8)
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces of about a million characters that end with a word."""
+    start = 0
+    while len(text) - start > PIECE:
+        space = WORD_END.search(text, start + PIECE)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def text_features(text: str) -> np.ndarray:
     """Hashed character pairs of the whole text, and how varied and repetitive its words are."""
-    data = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
-    pairs = np.bincount((data[:-1] * 131 + data[1:] * 7) % PAIR_BUCKETS, minlength=PAIR_BUCKETS)
-    words = text.split()
-    n = max(len(words), 1)
-    counts = Counter(words)
-    again = sum(map(str.__eq__, words, words[1:]))
-    letters = np.bincount(data, minlength=256) / max(len(data), 1)
+    pairs, letters = np.zeros(PAIR_BUCKETS, np.int64), np.zeros(256, np.int64)
+    counts, n, again, last = Counter(), 0, 0, b""
+    before = None
+    for piece in pieces(text):
+        data = piece.encode()
+        codes = np.frombuffer(last + data, np.uint8).astype(np.int32)
+        pairs += np.bincount((codes[:-1] * 131 + codes[1:] * 7) % PAIR_BUCKETS, minlength=PAIR_BUCKETS)
+        letters += np.bincount(codes[len(last):], minlength=256)
+        words = piece.split()
+        again += sum(map(str.__eq__, words, words[1:])) + bool(words and words[0] == before)
+        counts.update(words)
+        n, last, before = n + len(words), data[-1:], words[-1] if words else before
+    size, n = int(letters.sum()), max(n, 1)
     shape = [len(counts) / n, max(counts.values(), default=0) / n, again / n,
-             letters[UPPER].sum(), letters[SYMBOLS].sum()]
-    return np.concatenate((np.sqrt(pairs / max(len(data) - 1, 1)), shape))
+             letters[UPPER].sum() / max(size, 1), letters[SYMBOLS].sum() / max(size, 1)]
+    return np.concatenate((np.sqrt(pairs / max(size - 1, 1)), shape))
 
 
 def page_features(text: str, source: str | None, lang: str | None) -> np.ndarray:
@@ -135,9 +156,10 @@ def sum_over(others: DataFrame, of_batch: Callable[[tuple[np.ndarray, np.ndarray
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)
         for batch in batches:
-            if len(batch):
-                views = np.frombuffer(b"".join(batch["views"]), np.float32).reshape(len(batch), -1).astype(float)
-                total += of_batch((views[:, :SIZES[0]], views[:, SIZES[0]:]), batch["draw"].to_numpy())
+            for start in range(0, len(batch), SLICE):
+                part = batch[start:start + SLICE]
+                text, page = from_bytes(part["views"])
+                total += of_batch((text, page), part["draw"].to_numpy())
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
@@ -229,20 +251,28 @@ def both_views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.array([page_features(*row) for row in rows]).reshape(len(rows), SIZES[1]))
 
 
+def to_bytes(batch: pd.DataFrame) -> list[bytes]:
+    """Both views of each document as 32-bit numbers in one binary value."""
+    return [row.tobytes() for start in range(0, len(batch), SLICE)
+            for row in np.column_stack(both_views(batch[start:start + SLICE])).astype(np.float32)]
+
+
+def from_bytes(rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    views = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), sum(SIZES)).astype(float)
+    return views[:, :SIZES[0]], views[:, SIZES[0]:]
+
+
 def sample_views(docs: DataFrame, ids: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
     """Both views and the ``label`` of the documents in ``ids``, a table of bounded size."""
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text, page = both_views(batch)
-            yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "text": list(text), "page": list(page)})
+            yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "views": to_bytes(batch)})
 
     rows = (docs.join(F.broadcast(ids), "id")
-            .mapInPandas(views, "id long, label double, text array<double>, page array<double>").toPandas())
+            .mapInPandas(views, "id long, label double, views binary").toPandas())
     rows = rows.sort_values(["id", "label"], ignore_index=True)
-    text = np.array(rows["text"].tolist(), float).reshape(len(rows), SIZES[0])
-    page = np.array(rows["page"].tolist(), float).reshape(len(rows), SIZES[1])
-    return (text, page), rows["label"].to_numpy(float)
+    return from_bytes(rows["views"]), rows["label"].to_numpy(float)
 
 
 def unlabelled_views(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -250,8 +280,7 @@ def unlabelled_views(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = np.column_stack(both_views(batch)).astype(np.float32)
-            yield pd.DataFrame({"id": batch["id"], "draw": batch["draw"], "views": [row.tobytes() for row in rows]})
+            yield pd.DataFrame({"id": batch["id"], "draw": batch["draw"], "views": to_bytes(batch)})
 
     kind = docs.schema["id"].dataType.simpleString()
     draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / (1 << 20)
@@ -270,35 +299,46 @@ def train(rows: DataFrame, labels: DataFrame, most_labelled: int) -> tuple[Model
     return co_train(views, truth, unlabelled_views(rows, known))
 
 
+def scorer(docs: DataFrame, labels: DataFrame, most_labelled: int, id_col: str, text_col: str, source_col: str,
+           lang_col: str, label_col: str) -> Column:
+    """Learn from the labels; a column with the ``text`` and the ``page`` score of a document."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
+                       F.col(lang_col).alias("lang"))
+    models = train(rows, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), most_labelled)
+
+    def scores(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
+        batch = pd.DataFrame({"text": text, "source": source, "lang": lang})
+        found = [np.ones((len(batch), 2))] if models is None else []
+        for start in range(0, len(batch) if models else 0, SLICE):
+            views = both_views(batch[start:start + SLICE])
+            found.append(np.column_stack([chance(m.shift + m.slope * margins(m, v)) for m, v in zip(models, views)]))
+        return pd.DataFrame(np.concatenate(found or [np.ones((0, 2))]), columns=["text", "page"])
+
+    return F.pandas_udf(scores, "text double, page double")(text_col, source_col, lang_col)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", lang_col: str = "lang", label_col: str = "quality",
                     most_labelled: int = 20_000, least: float = 0.5) -> DataFrame:
     """Per document: id, ``text_score``, ``page_score``, their mean ``score``, and whether it is ``kept``.
 
     Scores are chances of good quality; documents below ``least`` are rejected.
-    Null texts count as empty.  Without labelled documents of both classes nothing
-    can be learnt: every score is 1 and every document is kept.
+    Null texts count as empty, long texts are read whole, piece by piece, and
+    repeated rows are scored each.  Without labelled documents of both classes
+    nothing can be learnt: every score is 1 and every document is kept.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
-                       F.col(lang_col).alias("lang"))
-    models = train(rows, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")),
-                   most_labelled)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = [np.ones(len(batch))] * 2
-            if models:
-                scores = [chance(m.shift + m.slope * margins(m, v)) for m, v in zip(models, both_views(batch))]
-            yield pd.DataFrame({"id": batch["id"], "text_score": scores[0], "page_score": scores[1]})
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInPandas(score, f"id {kind}, text_score double, page_score double")
+    scores = scorer(docs, labels, most_labelled, id_col, text_col, source_col, lang_col, label_col)
+    return (docs.select(F.col(id_col), scores.alias("scores"))
+            .select(id_col, F.col("scores.text").alias("text_score"), F.col("scores.page").alias("page_score"))
             .withColumn("score", (F.col("text_score") + F.col("page_score")) / 2)
-            .withColumn("kept", F.col("score") >= least).withColumnRenamed("id", id_col))
+            .withColumn("kept", F.col("score") >= least))
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that the classifier keeps; of rows that repeat an id, all go if one is rejected."""
-    rejected = keep(score_documents(docs, labels, id_col, **options).filter("not kept")
-                    .select(F.col(id_col).alias("_rejected")).distinct(), "rejected")
-    return docs.join(rejected, docs[id_col] == rejected["_rejected"], "left_anti")
+def drop_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source", lang_col: str = "lang", label_col: str = "quality",
+                  most_labelled: int = 20_000, least: float = 0.5) -> DataFrame:
+    """The documents that the classifier keeps, each row judged by its own text and metadata."""
+    scores = scorer(docs, labels, most_labelled, id_col, text_col, source_col, lang_col, label_col)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    return (docs.select(whole, scores.alias("scores"))
+            .filter((F.col("scores.text") + F.col("scores.page")) / 2 >= least).select("doc.*"))

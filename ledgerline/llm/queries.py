@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import (decontaminate, exact_dedup, html_text, licenses, mixing, ngram_join, quality,
-                            substring_dedup, url_filter, warc)
+from ledgerline.llm import (decontaminate, exact_dedup, html_text, language_model, licenses, manifest, mixing,
+                            ngram_join, quality, substring_dedup, token_alignment, url_filter, warc)
 from ledgerline.sources.tables import read_raw
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -62,3 +62,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back."""
     return warc.archive_round_trip(read_raw(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common their links are in the corpus."""
+    return token_alignment.align_tokenizers(read_raw(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a model that a seventh of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read_raw(spark, folder, "documents"), held_out)
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Check copies of all documents against the manifest; half of the copies have lost their line ends."""
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.verify_documents(read_raw(spark, folder, "documents"), {"text": text})

@@ -61,7 +61,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": name(F.col("id")),
-        "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                   "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": address,
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Refers-To": F.when(revisit, name(F.col("refers_to"))),
