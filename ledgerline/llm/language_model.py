@@ -35,9 +35,9 @@ from ledgerline.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from ledgerline.llm.text import keep, spaced_words
 
 PRIOR = 50.0
-BLOCK_BYTES = 16_000_000  # text that one block takes
+BLOCK_BYTES = 12_000_000  # text that one block takes
 SLICE_BYTES = 8_000_000  # text of the corpus for each slice of the n-grams
-MEMORY = 500_000  # words whose hashes a task remembers
+MEMORY = 100_000  # words whose hashes a task remembers
 END = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCKS = ("block long, level int, slice int, keys binary, counts binary, words binary, sequence binary, "
@@ -82,6 +82,7 @@ def read_blocks(order: int, slices: int):
     def block_rows(number: int, docs: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch:
         stream = np.concatenate([np.array([END], np.uint64), *parts])
         lengths = np.array([len(p) for p in parts], np.int64)
+        parts.clear()
         held_out = np.array([d[1] for d in docs], bool)
         weight = np.concatenate([[False], np.repeat(~held_out, lengths)])
         words, sequence, counts = np.unique(stream, return_inverse=True, return_counts=True)
@@ -92,8 +93,11 @@ def read_blocks(order: int, slices: int):
                  "doc_ids": pack(np.array([d[0] or 0 for d in docs], np.int64)),
                  "known_ids": pack(np.array([d[0] is not None for d in docs])),
                  "lengths": pack(lengths), "held_out": pack(held_out)}]
-        for level, keys in enumerate(ngram_keys(stream, order)):
-            distinct, which = np.unique(keys, return_inverse=True)
+        del words, sequence, counts, frequent_first, place
+        levels = ngram_keys(stream, order)
+        for level in range(order):
+            distinct, which = np.unique(levels[level], return_inverse=True)
+            levels[level] = None
             trained = np.bincount(which[weight], minlength=len(distinct)).astype(np.uint32)
             cuts = [0, *np.searchsorted(distinct, edges), len(distinct)]
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
