@@ -9,7 +9,7 @@ otherwise.  Everything here is a built-in expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 
 def parse_json_text(text: Column) -> Column:
@@ -17,8 +17,10 @@ def parse_json_text(text: Column) -> Column:
 
     The parser stops at the end of the first value and ignores what follows.  So
     the text is parsed as the first of two array elements, the other a hash of
-    the text: with anything behind the value, the array is not these two.
+    the text: with anything behind the value, the array is not these two.  Of a key
+    that an object repeats, the last value counts; the session is set to allow it.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.hash(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), mark.cast("string"), F.lit("]")))
     whole = (F.size(as_array(both)) == 2) & (F.try_variant_get(both, "$[1]", "int") == mark)

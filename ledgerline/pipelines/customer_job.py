@@ -78,7 +78,7 @@ def load_customers(spark: SparkSession, store: Store, responses: DataFrame) -> N
         if not rejected.isEmpty():
             rejected.write.mode("append").parquet(store.path(QUARANTINE_TABLE.folder))
             store.register(spark, QUARANTINE_TABLE, store.path(QUARANTINE_TABLE.folder))
-            spark.catalog.refreshTable(f"{store.database}.{QUARANTINE_TABLE.name}")
+            spark.catalog.refreshTable(store.table_name(QUARANTINE_TABLE))
 
     with StageRun(spark, store, "customer_gold", "gold") as run:
         source = customers.customer_dimension(checked, F.lit(instant))

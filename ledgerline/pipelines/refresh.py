@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from ledgerline.pipelines.config_job import load_feed_config
 from ledgerline.pipelines.customer_job import load_customers
+from ledgerline.pipelines.feeds_job import load_feeds
 from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
                                         WEATHER_TABLE, Store)
@@ -38,7 +39,7 @@ def register_loaded_tables(spark: SparkSession, store: Store) -> DataFrame:
     for spec in REATTACHED:
         store.register(spark, spec)
         if store.exists(spark, spec):
-            table = spark.table(f"{store.database}.{spec.name}")
+            table = spark.table(store.table_name(spec))
             n_parts = (table.select(*spec.partition_by).distinct().count() if spec.partition_by else None)
             counts.append((spec.name, table.count(), n_parts))
         else:
@@ -154,6 +155,11 @@ def publish_views_query(spark: SparkSession, folder: str) -> DataFrame:
     return publish_views(spark, _loaded_store(spark, folder, "publish_views"))
 
 
+def config_driven_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feeds as the config says into a new store; returns what became of every config row."""
+    return load_feeds(spark, new_store(spark, "config_driven_load"), Inputs(spark, folder))
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh into a new store; returns each step's time."""
     return refresh(spark, new_store(spark, "nightly_refresh"), Inputs(spark, folder))

@@ -2,7 +2,7 @@
 
 A run is one UTC delivery day.  For the days it is asked to load, the job
 
-1. checks every delivered file against the contract and logs each verdict
+1. checks every delivered file against the contract and logs each rejected one
    (bronze stage): conforming files land unchanged as delimited text with a
    header, one folder per run day;
 2. keeps the lines dated strictly after the watermark in force for each run
@@ -11,7 +11,9 @@ A run is one UTC delivery day.  For the days it is asked to load, the job
 3. reads those increments back and appends them to the fact, partitioned by
    ``part_year`` and ``part_month``, creating and registering the table on
    the first run; then moves the sales watermark in the config table to the
-   greatest date now in the fact, and logs a gold success per file.
+   greatest date now in the fact.
+
+Every stage logs one success per run.
 
 A backlog of days loads in one pass (see ``ledgerline.operators.watermark``),
 which equals loading the days one at a time.  Restarts are safe: the job
@@ -36,6 +38,7 @@ from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, fa
 from ledgerline.plans import sales
 from ledgerline.plans.config import active_feed, sales_start_watermark
 from ledgerline.session import checkpoint_root
+from ledgerline.sources.deliveries import list_files, read_deliveries
 
 SETTLED = "file_id long"
 APPENDS = "increment string, complete boolean"
@@ -53,12 +56,12 @@ def fact_latest_date(spark: SparkSession, store: Store) -> dt.date | None:
     fact = store.read(spark, SALES_TABLE)
     if fact is None:
         return None
-    newest = (fact.where(F.col("part_year").isNotNull())
-              .select("part_year", "part_month").distinct()
-              .orderBy(F.col("part_year").desc(), F.col("part_month").desc()).limit(1).collect())
+    months = [dict(part.split("=") for part in row[0].split("/"))  # the catalog's list, not the rows
+              for row in spark.sql(f"SHOW PARTITIONS {store.qualified(SALES_TABLE)}").collect()]
+    newest = max(((int(m["part_year"]), int(m["part_month"])) for m in months if m["part_year"].isdigit()), default=None)
     if not newest:
         return None
-    year, month = newest[0]
+    year, month = newest
     return (fact.where((F.col("part_year") == year) & (F.col("part_month") == month))
             .agg(F.max("order_date")).first()[0])
 
@@ -90,7 +93,7 @@ def _day_frame(spark: SparkSession, days: list[dt.date]) -> DataFrame:
 
 
 def land_bronze(store: Store, plan: sales.SalesRuns, start: dt.datetime, report: DataFrame) -> None:
-    """Write conforming files' lines per run day and log one verdict row per file."""
+    """Write conforming files' lines per run day and log every rejected file with its differences."""
     accepted = plan.lines.where(F.col("conforms")).select("file_id", *SALE_LINE_COLUMNS, "run_day")
     (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_day").option("header", "true").csv(store.path("bronze", "sales")))
@@ -99,11 +102,19 @@ def land_bronze(store: Store, plan: sales.SalesRuns, start: dt.datetime, report:
         F.when(F.size("missing_columns") > 0, F.concat(F.lit("missing "), F.concat_ws(", ", "missing_columns"))),
         F.when(F.size("extra_columns") > 0, F.concat(F.lit("extra "), F.concat_ws(", ", "extra_columns"))),
         F.when(F.size("retyped_columns") > 0, F.concat(F.lit("retyped "), F.concat_ws(", ", "retyped_columns"))))
-    message = F.when(F.col("conforms"), F.concat(F.lit("Loaded "), F.col("file_name"), F.lit(" into bronze.")))\
-        .otherwise(F.concat(F.lit("Schema of file "), F.col("file_name"), F.lit(" does not match the contract: "),
-                            F.when(differences == "", F.lit("reordered columns")).otherwise(differences)))
-    status = F.when(F.col("conforms"), F.lit("success")).otherwise(F.lit("fail"))
-    store.append_log(report.select(*log_frame(store, BRONZE, "bronze", status, start, message, F.col("file_name"))))
+    message = F.concat(F.lit("Schema of file "), F.col("file_name"), F.lit(" does not match the contract: "),
+                       F.when(differences == "", F.lit("reordered columns")).otherwise(differences))
+    store.append_log(report.where(~F.col("conforms")).select(
+        *log_frame(store, BRONZE, "bronze", F.lit("fail"), start, message, F.col("file_name"))))
+
+
+def log_runs(store: Store, stage: str, zone: str, run_files: DataFrame, start: dt.datetime, done: str) -> None:
+    """One success row for each run day of a finished stage."""
+    per_run = run_files.groupBy("delivered_day").agg(F.count_if("conforms").alias("n"))
+    message = F.concat(F.lit(f"{done} of run "), F.col("delivered_day").cast("string"), F.lit(": "),
+                       F.col("n").cast("string"), F.lit(" accepted files."))
+    store.append_log(per_run.select(*log_frame(store, stage, zone, F.lit("success"), start, message,
+                                               F.lit(None).cast("string"))))
 
 
 def silver_folder(store: Store, instant: dt.datetime) -> str:
@@ -157,8 +168,8 @@ def append_rows(spark: SparkSession, store: Store, rows: DataFrame) -> None:
     (rows.hint("rebalance", *SALES_TABLE.partition_by).write.mode("append")
      .partitionBy(*SALES_TABLE.partition_by).parquet(store.path(SALES_TABLE.folder)))
     store.register(spark, SALES_TABLE, store.path(SALES_TABLE.folder))
-    spark.catalog.recoverPartitions(f"{store.database}.{SALES_TABLE.name}")
-    spark.catalog.refreshTable(f"{store.database}.{SALES_TABLE.name}")
+    spark.catalog.recoverPartitions(store.table_name(SALES_TABLE))
+    spark.catalog.refreshTable(store.table_name(SALES_TABLE))
 
 
 def appends_folder(store: Store) -> str:
@@ -237,21 +248,42 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
 
     with failure_logged(spark, store, BRONZE, "bronze") as start:
         land_bronze(store, plan, start, report)
+        log_runs(store, BRONZE, "bronze", run_files, start, "Landed the files")
 
-    ok_files = run_files.where(F.col("conforms"))
     with failure_logged(spark, store, SILVER, "silver") as start:
         write_silver(store, plan, instant)
-        store.append_log(ok_files.select(*log_frame(
-            store, SILVER, "silver", F.lit("success"), start,
-            F.concat(F.lit("Loaded "), F.col("file_name"), F.lit(" into silver.")), F.col("file_name"))))
+        log_runs(store, SILVER, "silver", run_files, start, "Wrote the increment")
 
     with failure_logged(spark, store, GOLD, "gold") as start:
         append_gold(spark, store, instant)
         after = plan.runs.agg(F.max("watermark_after")).first()[0]
         if after is not None and after != configured:
             set_watermark(spark, store, "sales", after)
-        store.append_log(ok_files.select(*log_frame(
-            store, GOLD, "gold", F.lit("success"), start,
-            F.lit("Appended the increment and moved the watermark."), F.col("file_name"))))
+        log_runs(store, GOLD, "gold", run_files, start, "Appended the increment")
         run_files.select("file_id").coalesce(1).write.mode("append").parquet(settled_folder(store))
     return SalesLoadResult(days, after if after is not None else configured)
+
+
+def load_sales_folder(spark: SparkSession, store: Store, folder: str, delivery_contract: DataFrame,
+                      pattern: str = "*.csv") -> SalesLoadResult:
+    """Load the CSV files below ``folder`` that no earlier load has settled.
+
+    Each file is checked as a whole, header and values, before any of its lines is
+    written.  What was found is kept with the bronze zone, so the load works from one
+    list of files however often it reads their lines.
+    """
+    finish_appends(spark, store)
+    files = list_files(spark, folder, pattern)
+    try:
+        settled = spark.read.schema(SETTLED).parquet(settled_folder(store))
+        files = files.join(settled, "file_id", "left_anti") if files is not None else None
+    except AnalysisException:
+        pass
+    if files is None or files.isEmpty():
+        config = store.read(spark, FEED_CONFIG_TABLE)
+        return SalesLoadResult([], sales_start_watermark(config) if config is not None else None)
+    delivered = read_deliveries(files, *sales.contract_of(delivery_contract))
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    found = store.path("bronze", "sales_deliveries", f"load_id={stamp}")
+    delivered.files.select("file_id", "file_name", "delivered_at", "header", "types").write.parquet(found)
+    return load_sales(spark, store, spark.read.parquet(found), delivered.lines, delivery_contract)

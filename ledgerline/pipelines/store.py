@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from ledgerline.functions.columns import scrub_message
 from ledgerline.functions.schemas import (CUSTOMER_DIMENSION, FEED_CONFIG, PARTITION_COLUMNS, RUN_LOG,
                                           SALES_FACT, WEATHER_DIMENSION)
+from ledgerline.session import local_path
 
 QUARANTINE = T.StructType(
     [T.StructField("response_id", T.LongType()), T.StructField("position", T.IntegerType())]
@@ -42,6 +43,9 @@ QUARANTINE = T.StructType(
     + [T.StructField("data_quality", T.StringType()), T.StructField("quality_violation", T.StringType())])
 
 
+FEED_ZONES = ("landing", "bronze", "silver", "gold", "quarantine")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A catalog table kept by the loads."""
@@ -74,29 +78,56 @@ def _ddl(schema: T.StructType) -> str:
 
 @dataclass(frozen=True)
 class Store:
-    """A root folder for the zones and the catalog database that names its tables."""
+    """A root folder for the zones and the catalog database that names its tables.
+
+    A feed can keep its zones in a folder of its own (``feed_folder``, below the root)
+    and have its own names for tables (``schema.table``) and stages; config and audit log
+    stay shared.
+    """
 
     root: str
     database: str = "retail_sales"
     project: str = "retail"
+    feed_folder: str = ""
+    tables: tuple[tuple[str, str], ...] = ()
+    stages: tuple[tuple[str, str], ...] = ()
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
+        own = [self.feed_folder.strip("/")] if self.feed_folder and parts[0].split("/")[0] in FEED_ZONES else []
+        return "/".join([self.root.rstrip("/"), *own, *parts])
+
+    def table_name(self, spec: TableSpec) -> str:
+        return dict(self.tables).get(spec.name, f"{self.database}.{spec.name}")
+
+    def stage_name(self, stage: str) -> str:
+        return dict(self.stages).get(stage, stage)
 
     def qualified(self, spec: TableSpec) -> str:
-        return f"`{self.database}`.`{spec.name}`"
+        return ".".join(f"`{part}`" for part in self.table_name(spec).split("."))
 
     # --- catalog -----------------------------------------------------------------
 
-    def ensure_database(self, spark: SparkSession) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.path('_catalog')}'")
+    def ensure_database(self, spark: SparkSession, database: str | None = None) -> None:
+        database = database or self.database
+        folder = self.path("_catalog" if database == self.database else f"_catalog_{database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
 
     def exists(self, spark: SparkSession, spec: TableSpec) -> bool:
-        return spark.catalog.tableExists(f"{self.database}.{spec.name}")
+        """Whether the catalog has the table; an entry that points at another store's folder is taken out."""
+        if not spark.catalog.tableExists(self.table_name(spec)):
+            return False
+        if spec.name in dict(self.tables):
+            location = (spark.sql(f"DESCRIBE FORMATTED {self.qualified(spec)}").where("col_name = 'Location'")
+                        .first()["data_type"])
+            if f"{local_path(self.path(spec.folder))}/" not in f"{local_path(location)}/":
+                spark.sql(f"DROP TABLE {self.qualified(spec)}")  # an external table: its files stay
+                return False
+        return True
 
     def register(self, spark: SparkSession, spec: TableSpec, location: str | None = None) -> None:
         """Create the table over its folder if it is absent; make every partition visible."""
-        self.ensure_database(spark)
+        self.ensure_database(spark, self.table_name(spec).split(".")[0])
+        self.exists(spark, spec)
         location = location or self.current_location(spark, spec)
         if location is None:
             return
@@ -107,8 +138,8 @@ class Store:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({ddl}) USING parquet"
                   f"{partitioned} LOCATION '{location}'")
         if spec.partition_by:
-            spark.catalog.recoverPartitions(f"{self.database}.{spec.name}")
-        spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+            spark.catalog.recoverPartitions(self.table_name(spec))
+        spark.catalog.refreshTable(self.table_name(spec))
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame | None:
         """The table's current rows, or None when it was never written."""
@@ -116,7 +147,7 @@ class Store:
             if self.current_location(spark, spec) is None:
                 return None
             self.register(spark, spec)
-        return spark.table(f"{self.database}.{spec.name}")
+        return spark.table(self.table_name(spec))
 
     # --- versions of rewritten tables -----------------------------------------------
 
@@ -164,7 +195,7 @@ class Store:
             .coalesce(1).write.mode("append").parquet(f"{base}/_versions")
         if self.exists(spark, spec):
             spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+            spark.catalog.refreshTable(self.table_name(spec))
         else:
             self.register(spark, spec, location)
         return location
@@ -190,12 +221,12 @@ class Store:
             .write.mode("append").parquet(self.path(RUN_LOG_TABLE.folder))
         spark = rows.sparkSession
         if self.exists(spark, RUN_LOG_TABLE):
-            spark.catalog.refreshTable(f"{self.database}.{RUN_LOG_TABLE.name}")
+            spark.catalog.refreshTable(self.table_name(RUN_LOG_TABLE))
 
     def log_rows(self, spark: SparkSession, stage: str, zone: str, status: str, start: dt.datetime,
                  message: str, file_name: str | None = None) -> None:
         """Append one audit row for a stage run."""
-        end = dt.datetime.now(dt.timezone.utc)
+        end, stage = dt.datetime.now(dt.timezone.utc), self.stage_name(stage)
         row = (self.project, file_name, stage, f"/jobs/{zone}/{stage}", status, zone, start, end, message)
         self.append_log(spark.createDataFrame([row], RUN_LOG))
 
@@ -236,7 +267,7 @@ def failure_logged(spark: SparkSession, store: Store, stage: str, zone: str, fil
 def log_frame(store: Store, stage: Column | str, zone: Column | str, status: Column, start: dt.datetime,
               message: Column, file_name: Column) -> list[Column]:
     """Column list that shapes per-file rows of a DataFrame as audit rows."""
-    stage_col = F.lit(stage) if isinstance(stage, str) else stage
+    stage_col = F.lit(store.stage_name(stage)) if isinstance(stage, str) else stage
     zone_col = F.lit(zone) if isinstance(zone, str) else zone
     return [F.lit(store.project).alias("project_name"), file_name.alias("file_name"),
             stage_col.alias("notebook_name"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import parse_day, parse_flag
 from ledgerline.functions.schemas import CONFIG_TEXT_COLUMNS
@@ -97,3 +97,25 @@ def stage_config_lookup(config: DataFrame) -> DataFrame:
                     F.col("n_active").cast("bigint").alias("n_active"),
                     F.when(F.col("n_active") == 1, "ok").when(F.col("n_active") == 0, "missing")
                     .otherwise("ambiguous").alias("status")))
+
+
+LOADABLE = ("sales", "customer", "weather")  # in the order in which their loads depend on each other
+
+
+def feed_outcomes(config: DataFrame, supported: tuple[str, ...] = LOADABLE) -> DataFrame:
+    """What a refresh does with every config row: ``inactive``, ``unclear``, ``unsupported`` or ``load``.
+
+    An active row is unclear when it lacks a stage name, or shares its source or a stage
+    name of the same zone with another active row: nothing then says which of them counts.
+    """
+    active = F.coalesce(F.col("is_active"), F.lit(False))
+
+    def shared(column: str) -> Column:
+        return F.col(column).isNotNull() & (F.count_if(active).over(Window.partitionBy(column)) > 1)
+
+    unclear = shared("source")
+    for column in ZONE_COLUMNS.values():
+        unclear = unclear | F.col(column).isNull() | shared(column)
+    supported_source = F.coalesce(F.col("source").isin(*supported), F.lit(False))
+    return config.withColumn("outcome", F.when(~active, "inactive").when(unclear, "unclear")
+                             .when(~supported_source, "unsupported").otherwise("load"))

@@ -111,7 +111,7 @@ class SalesStreamLoader:
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*STREAM_SALES_TABLE.partition_by).parquet(self.store.path(STREAM_SALES_TABLE.folder)))
         self.store.register(spark, STREAM_SALES_TABLE, self.store.path(STREAM_SALES_TABLE.folder))
-        spark.catalog.recoverPartitions(f"{self.store.database}.{STREAM_SALES_TABLE.name}")
+        spark.catalog.recoverPartitions(self.store.table_name(STREAM_SALES_TABLE))
 
         after = runs.agg(F.max("watermark_after")).first()[0]
         if after is not None and after != start:
@@ -147,5 +147,5 @@ def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoi
 def streamed_fact(spark: SparkSession, store: Store) -> DataFrame:
     """The streamed fact with the batch fact's columns."""
     store.register(spark, STREAM_SALES_TABLE, store.path(STREAM_SALES_TABLE.folder))
-    spark.catalog.recoverPartitions(f"{store.database}.{STREAM_SALES_TABLE.name}")
-    return spark.table(f"{store.database}.{STREAM_SALES_TABLE.name}").select(*sales.FACT_COLUMNS)
+    spark.catalog.recoverPartitions(store.table_name(STREAM_SALES_TABLE))
+    return spark.table(store.table_name(STREAM_SALES_TABLE)).select(*sales.FACT_COLUMNS)
