@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerline.functions.columns import utc_date
@@ -19,6 +20,7 @@ from ledgerline.operators.merge import upsert
 from ledgerline.pipelines.store import CUSTOMERS_TABLE, QUARANTINE_TABLE, StageRun, Store, log_frame
 from ledgerline.plans import customers
 from ledgerline.session import checkpoint_root
+from ledgerline.sources.rest import fetch_by_key
 
 
 def land_responses(spark: SparkSession, store: Store, responses: DataFrame, feed: str, stage: str,
@@ -56,8 +58,11 @@ def merge_dimension(spark: SparkSession, store: Store, spec, source: DataFrame,
         store.write_version(spark, spec, upsert(current, source, key, columns, F.lit(instant)))
 
 
-def load_customers(spark: SparkSession, store: Store, responses: DataFrame) -> None:
-    """Run bronze, silver with quarantine, and gold for a batch of customer API responses."""
+def load_customers(spark: SparkSession, store: Store, responses: DataFrame, one_batch: bool = False) -> None:
+    """Run bronze, silver with quarantine, and gold for customer API responses.
+
+    Each response is a batch of its own, or all are one: that decides which rows count as updated.
+    """
     checkpoint_root(spark)
     instant = dt.datetime.now(dt.timezone.utc)
     with StageRun(spark, store, "customer_bronze", "bronze") as run:
@@ -81,28 +86,48 @@ def load_customers(spark: SparkSession, store: Store, responses: DataFrame) -> N
             spark.catalog.refreshTable(store.table_name(QUARANTINE_TABLE))
 
     with StageRun(spark, store, "customer_gold", "gold") as run:
-        source = customers.customer_dimension(checked, F.lit(instant))
+        source = customers.customer_dimension(checked, F.lit(instant), one_batch)
         merge_dimension(spark, store, CUSTOMERS_TABLE, source, "id", CUSTOMER_COLUMNS, instant)
         run.message = "Merged the customer dimension."
 
 
-def fetch_customer_pages(spark: SparkSession, store: Store, page_urls: list[str], transport, partitions: int = 4,
-                         max_attempts: int = 3, backoff_seconds: float = 0.5) -> DataFrame:
-    """Fetch the customer API's pages from the executors and land the answers once.
+def pages_folder(store: Store, refresh: str) -> str:
+    """Answers of one refresh, as they came."""
+    return store.path("landing", "customers", f"refresh={refresh}")
+
 
-    Returns rows shaped like recorded responses (``response_id``,
-    ``request_url``, ``fetched_at``, ``status_code``, ``body``) for
-    ``load_customers``; a non-200 answer keeps a NULL body and is logged as a
-    failure when loaded.
+def fetch_customer_pages(spark: SparkSession, store: Store, refresh: str, pages: DataFrame, transport,
+                         partitions: int = 4, max_attempts: int = 4, backoff_seconds: float = 0.5) -> DataFrame:
+    """Fetch the customer API's ``pages`` (``url``) from the executors and land the answers.
+
+    A page is requested until it answers with 200, ``max_attempts`` times at most.  Pages
+    that an earlier attempt at the same ``refresh`` has landed are not requested again.
+    Returns rows shaped like recorded responses (``response_id``, ``request_url``,
+    ``fetched_at``, ``status_code``, ``body``), one per page: its good answer, else its last failure.
+    """
+    folder = pages_folder(store, refresh)
+    number = F.xxhash64("url").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    wanted = pages.select(number.alias("key"), "url").distinct()
+    try:
+        landed = spark.read.parquet(folder).where("status_code = 200").select("key")
+        missing = wanted.join(landed, "key", "left_anti")
+    except AnalysisException:
+        missing = wanted
+    missing = missing.checkpoint()  # the folder that it is computed from is about to change
+    fetched = fetch_by_key(missing, "key", "url", transport, partitions, max_attempts, backoff_seconds, until_ok=True)
+    fetched.join(missing, "key").write.mode("append").parquet(folder)
+    best = F.struct((F.col("status_code") == 200).alias("ok"), "fetched_at", "status_code", "body", "answer_id")
+    answers = spark.read.parquet(folder).groupBy("key", F.col("url").alias("request_url")).agg(F.max(best).alias("a"))
+    own_number = F.xxhash64(F.lit(refresh), F.col("key")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return answers.select(F.coalesce("a.answer_id", own_number).alias("response_id"), "request_url",
+                          "a.fetched_at", "a.status_code", "a.body")
+
+
+def refresh_customers(spark: SparkSession, store: Store, refresh: str, pages: DataFrame, transport, **fetching) -> None:
+    """One refresh: fetch all pages and merge them into the customer dimension as one batch.
+
+    ``refresh`` names it (a date, say), so that a refresh that was stopped goes on with the
+    pages it lacks.  Customers on pages that stay missing keep their row.
     """
-    from ledgerline.sources.rest import fetch_by_key
-
-    requests = spark.createDataFrame(list(enumerate(page_urls, start=1)), "page long, url string")
-    fetched = fetch_by_key(requests, "page", "url", transport, partitions, max_attempts, backoff_seconds)
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = store.path("landing", "customers", f"batch={stamp}")
-    fetched.join(requests.withColumnRenamed("page", "key"), "key").write.mode("errorifexists").parquet(target)
-    landed = spark.read.parquet(target)
-    return landed.select(
-        F.xxhash64(F.lit(stamp), F.col("key")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
-        F.col("url").alias("request_url"), "fetched_at", "status_code", "body")
+    checkpoint_root(spark)
+    load_customers(spark, store, fetch_customer_pages(spark, store, refresh, pages, transport, **fetching), one_batch=True)

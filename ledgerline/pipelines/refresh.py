@@ -7,13 +7,14 @@ return what the load wrote, read back through the catalog.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from ledgerline.pipelines.config_job import load_feed_config
-from ledgerline.pipelines.customer_job import load_customers
+from ledgerline.pipelines.customer_job import load_customers, refresh_customers
 from ledgerline.pipelines.feeds_job import load_feeds
 from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
@@ -49,14 +50,16 @@ def register_loaded_tables(spark: SparkSession, store: Store) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-def refresh(spark: SparkSession, store: Store, inputs: Inputs, weather_transport=None) -> DataFrame:
+def refresh(spark: SparkSession, store: Store, inputs: Inputs, weather_transport=None, customer_pages=None,
+            customer_transport=None) -> DataFrame:
     """Run the whole refresh in dependency order and report each step's time.
 
     Config first; then sales; customers before weather (weather requests are
     built from the current customers and the config's endpoint); then the
     model and report views.  With a ``weather_transport`` the weather answers
     are fetched from the executors; without one, the recorded answers in
-    ``inputs.weather_responses`` are loaded.
+    ``inputs.weather_responses`` are loaded.  Likewise the customer API's ``customer_pages``
+    (``url``) are fetched if there is a ``customer_transport``.
     """
     steps = []
 
@@ -67,7 +70,11 @@ def refresh(spark: SparkSession, store: Store, inputs: Inputs, weather_transport
 
     step("feed_config", lambda: load_feed_config(spark, store, inputs.feed_config))
     step("sales", lambda: load_sales(spark, store, inputs.sale_files, inputs.sale_rows, inputs.delivery_contract))
-    step("customers", lambda: load_customers(spark, store, inputs.customer_responses))
+    if customer_transport is None:
+        step("customers", lambda: load_customers(spark, store, inputs.customer_responses))
+    else:
+        today = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+        step("customers", lambda: refresh_customers(spark, store, today, customer_pages, customer_transport))
     if weather_transport is None:
         step("weather", lambda: load_weather_responses(spark, store, inputs))
     else:

@@ -85,17 +85,19 @@ def customer_quarantine(checked: DataFrame) -> DataFrame:
         *SILVER_COLUMNS, F.lit("bad").alias("data_quality"), F.lit(EMAIL_RULE).alias("quality_violation"))
 
 
-def customer_dimension(checked: DataFrame, load_instant: Column | None = None) -> DataFrame:
-    """The dimension after merging every page in fetch order.
+def customer_dimension(checked: DataFrame, load_instant: Column | None = None, one_batch: bool = False) -> DataFrame:
+    """The dimension after merging every page in fetch order, or all pages at once (``one_batch``).
 
     One row per non-NULL id with its latest accepted record; records with a
     NULL id never match and stay rows of their own.  ``lh_updated_date`` is
-    the never-updated stamp unless more than one page wrote the row.
+    the never-updated stamp unless more than one batch wrote the row.
     """
     now = load_instant if load_instant is not None else F.current_timestamp()
     good = checked.where(F.col("passes"))
     latest = latest_per_key(good, "id", ["fetched_at", "response_id", "position"], CUSTOMER_COLUMNS,
                             batch="response_id", null_keys_apart=True)
+    if one_batch:
+        latest = latest.withColumn("rewritten", F.lit(False))
     return latest.select(*CUSTOMER_COLUMNS, now.alias("lh_created_date"),
                          F.when(F.col("rewritten"), now).otherwise(never_updated()).alias("lh_updated_date"))
 

@@ -1,6 +1,7 @@
 """HTTP lookups run on the executors, one request per key.
 
-The transport is any picklable callable ``transport(url) -> (status, body)``;
+The transport is any picklable callable ``transport(url) -> (status, body)``, to which it
+may add when the service answered and the answer's number, if the service says so;
 ``HttpTransport`` is the real one.  Keys are de-duplicated before fetching,
 requests are spread over ``partitions`` tasks (which bounds the number of
 concurrent requests), and each request is sent once with a timeout and a
@@ -29,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RETRYABLE = {429, 500, 502, 503, 504}
 TRANSPORT_ERROR = 599  # status recorded when no HTTP answer came back (timeout, refused, ...)
 
-FETCH_SCHEMA = "key long, fetched_at timestamp, status_code int, body string, attempts int, error string"
+FETCH_SCHEMA = ("key long, fetched_at timestamp, status_code int, body string, attempts int, error string, "
+                "answer_id long")
 
 
 class TransportFailure(ConnectionError):
@@ -61,11 +63,12 @@ class HttpTransport:
             raise TransportFailure(type(err).__name__) from None
 
 
-def call_with_retries(transport: Callable[[str], tuple[int, str | None]], url: str, max_attempts: int,
-                      backoff_seconds: float) -> tuple[int, str | None, int, str | None]:
+def call_with_retries(transport: Callable[[str], tuple], url: str, max_attempts: int, backoff_seconds: float,
+                      until_ok: bool = False) -> tuple[int, str | None, int, str | None, list]:
     """One request, retried with exponential back-off while the failure is transient.
 
-    Returns status, body (only for 200), attempts and an error text.  A
+    With ``until_ok`` every failure is retried.  Returns status, body (only for 200),
+    attempts, an error text and what else the transport said.  A
     transport that raises (timeout, refused connection) is recorded as status
     ``TRANSPORT_ERROR`` with the exception's text, never as a failed task.
     """
@@ -73,34 +76,38 @@ def call_with_retries(transport: Callable[[str], tuple[int, str | None]], url: s
     while True:
         attempt += 1
         try:
-            status, body = transport(url)
+            status, body, *said = transport(url)
             error = None if status == 200 else f"HTTP {status}"
         except Exception as exc:
-            status, body, error = TRANSPORT_ERROR, None, f"{type(exc).__name__}: {exc}"
-        if status == 200 or status not in RETRYABLE | {TRANSPORT_ERROR} or attempt >= max_attempts:
-            return status, (body if status == 200 else None), attempt, error
+            status, body, error, said = TRANSPORT_ERROR, None, f"{type(exc).__name__}: {exc}", []
+        final = status == 200 or not (until_ok or status in RETRYABLE | {TRANSPORT_ERROR})
+        if final or attempt >= max_attempts:
+            return status, (body if status == 200 else None), attempt, error, said
         time.sleep(backoff_seconds * (2 ** (attempt - 1)))
 
 
-def _fetcher(transport, max_attempts: int, backoff_seconds: float):
+def _fetcher(transport, max_attempts: int, backoff_seconds: float, until_ok: bool):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, url in zip(batch["key"], batch["url"]):
-                status, body, attempts, error = call_with_retries(transport, url, max_attempts, backoff_seconds)
-                rows.append((key, dt.datetime.now(dt.timezone.utc), status, body, attempts, error))
-            yield pd.DataFrame(rows, columns=["key", "fetched_at", "status_code", "body", "attempts", "error"])
+                status, body, attempts, error, said = call_with_retries(transport, url, max_attempts, backoff_seconds,
+                                                                        until_ok)
+                at, number = [*said, None, None][:2]
+                rows.append((key, at or dt.datetime.now(dt.timezone.utc), status, body, attempts, error, number))
+            yield pd.DataFrame(rows, columns=["key", "fetched_at", "status_code", "body", "attempts", "error",
+                                              "answer_id"]).astype({"answer_id": "Int64"})
     return fetch
 
 
 def fetch_by_key(requests: DataFrame, key: str, url: str, transport, partitions: int = 8,
-                 max_attempts: int = 3, backoff_seconds: float = 0.5) -> DataFrame:
+                 max_attempts: int = 3, backoff_seconds: float = 0.5, until_ok: bool = False) -> DataFrame:
     """Fetch ``url`` for every distinct ``key`` on the executors.
 
     Returns ``key``, ``fetched_at``, ``status_code``, ``body`` (NULL unless
-    200), ``attempts`` and ``error``.  The result is lazy: land it once (write or
+    200), ``attempts``, ``error`` and ``answer_id``.  The result is lazy: land it once (write or
     checkpoint) before using it twice, or every action would fetch again.
     """
     keyed = (requests.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"))
              .dropDuplicates(["key"]).repartition(partitions))
-    return keyed.mapInPandas(_fetcher(transport, max_attempts, backoff_seconds), FETCH_SCHEMA)
+    return keyed.mapInPandas(_fetcher(transport, max_attempts, backoff_seconds, until_ok), FETCH_SCHEMA)

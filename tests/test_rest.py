@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from ledgerline.pipelines.customer_job import fetch_customer_pages, load_customers
 from ledgerline.pipelines.store import CUSTOMERS_TABLE, QUARANTINE_TABLE, RUN_LOG_TABLE, WEATHER_TABLE, Store
 from ledgerline.pipelines.weather_job import fetch_weather, fetch_with_retry_rounds, load_weather
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.rest import TRANSPORT_ERROR, HttpTransport, call_with_retries, fetch_by_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,7 +79,7 @@ def test_retry_rounds(spark, tmp_path):
 def test_unreachable_service_is_recorded_not_raised():
     # Nothing listens on the discard port, so the request fails without an HTTP answer.
     transport = HttpTransport(api_key="made-up-key", timeout=0.5)
-    status, body, attempts, error = call_with_retries(transport, "http://127.0.0.1:9/?id=1&appid=", 2, 0.01)
+    status, body, attempts, error, _ = call_with_retries(transport, "http://127.0.0.1:9/?id=1&appid=", 2, 0.01)
     assert (status, body, attempts) == (TRANSPORT_ERROR, None, 2)
     assert error and "made-up-key" not in error
 
@@ -86,8 +87,13 @@ def test_unreachable_service_is_recorded_not_raised():
 class StandInPages:
     """Made-up customer API: page 1 lists two customers, page 2 fails, page 3 is the empty last page."""
 
+    def __init__(self, refuse=()):
+        self.refuse = refuse
+
     def __call__(self, url):
         page = int(dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query))["page"])
+        if page in self.refuse:
+            return 404, None
         if page == 1:
             return 200, json.dumps([{"id": 1, "email": "a@x.test"}, {"id": 2, "email": "no-at"}])
         if page == 2:
@@ -97,8 +103,11 @@ class StandInPages:
 
 def test_customer_pages_fetch_and_load(spark, tmp_path):
     store = Store(str(tmp_path / "store"), database="rest_pages")
-    urls = [f"https://crm.test/customers?page={p}" for p in (1, 2, 3)]
-    responses = fetch_customer_pages(spark, store, urls, StandInPages(), partitions=2, backoff_seconds=0.01)
+    checkpoint_root(spark)
+    pages = spark.createDataFrame([(f"https://crm.test/customers?page={p}",) for p in (1, 2, 3)], "url string")
+    fetch_customer_pages(spark, store, "monday", pages, StandInPages(), partitions=2, backoff_seconds=0.01)
+    # The same refresh once more: only the page that failed is asked for again.
+    responses = fetch_customer_pages(spark, store, "monday", pages, StandInPages(refuse=(1, 3)), backoff_seconds=0.01)
     assert sorted(r.status_code for r in responses.collect()) == [200, 200, 500]
     load_customers(spark, store, responses)
     assert [r.id for r in store.read(spark, CUSTOMERS_TABLE).collect()] == [1]
