@@ -26,8 +26,10 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -35,6 +37,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -45,9 +48,12 @@ from ledgerline.llm.text import keep
 PARTS = 16  # parts of A's vocabulary
 FAN_IN = 64  # runs that one merge takes
 RUN_BYTES = 16_000_000  # text of a run
-MEMORY = 200_000  # words that a task remembers
+MEMORY = 150_000  # words that a task remembers
 LONG = 64
-WORD_STARTS = re.compile(r"(?<=\S)(?= [\s\S])")
+SPACES = re.compile(r"\s | $")  # spaces that belong to the word before or after them
+WORD_STARTS = re.compile(r"(?<=\S) (?=[\s\S])")
+# How byte-level BPEs cut a text before they join bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 DOC = ("struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string>")
 RUNS = f"run long, part int, pairs binary, holders binary, places binary, links binary, docs array<{DOC}>"
@@ -70,16 +76,19 @@ class Words(dict):
 
     def __init__(self, byte_bpe: str, piece_bpe: bytes):
         super().__init__()
-        self.a = tokenizers.Tokenizer.from_str(byte_bpe)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_bpe)
         alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in token) for token, i in self.a.get_vocab(False).items()}
+        vocabulary = tokenizers.Tokenizer.from_str(byte_bpe).get_vocab(with_added_tokens=False)
+        special = {token["content"] for token in json.loads(byte_bpe)["added_tokens"]}
+        ranks = {bytes(alphabet[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        self.a = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_bpe)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError("the piece vocabulary joins words over spaces")
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
+        self.names = [str(i) for i in range(max(len(pieces), max(self.a_bytes) + 1))]
         self.forget()
 
     def forget(self) -> None:
@@ -87,38 +96,43 @@ class Words(dict):
         self.sizes, self.groups, self.pairs, self.links = [], [], [], []
 
     def learn(self, words: list[str]) -> None:
-        """Encode and align new words."""
-        encoded = self.a.encode_batch_fast(words, add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode([w[1:] for w in words], num_threads=1)):
+        """Encode and align new words, each with the space before it."""
+        for word, b in zip(words, self.b.encode(words, num_threads=1)):
             self[word] = len(self.sizes)
-            self.align(word.encode(), a.ids, b)
+            self.align(b" " + word.encode(), self.a.encode_ordinary(" " + word), b)
 
     def align(self, word: bytes, a: list[int], b: list[int]) -> None:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_bytes) != word or b"".join(b_bytes) != word:
-            self.sizes.append((-1, 0, 0, 0))
-            self.groups.append("")
-            self.pairs.append([])
-            self.links.append([])
-            return
-        groups, links = [], {}
-        a_end = b_end = a_from = b_from = b_to = 0
-        for a_to, token in enumerate(a_bytes, start=1):
-            a_end += len(token)
-            while b_end < a_end:
-                b_end += len(b_bytes[b_to])
-                b_to += 1
-            if a_end == b_end:
-                group = a[a_from:a_to], b[b_from:b_to]
-                groups.append("|".join(",".join(map(str, ids)) for ids in group))
-                for i in group[0]:
-                    for j in group[1]:
-                        links[i << 32 | j] = links.get(i << 32 | j, 0) + 1
-                a_from, b_from = a_to, b_to
-        self.sizes.append((len(a), len(b), len(groups), sum(links.values())))
-        self.groups.append(";".join(groups))
-        self.pairs.append(list(links))
-        self.links.append(list(links.values()))
+            self.add((-1, 0, 0, 0), "", [], [])
+        elif len(a) == 1 or len(b) == 1:
+            links = Counter([i << 32 | j for i in a for j in b]) if len(a) + len(b) > 2 else {a[0] << 32 | b[0]: 1}
+            self.add((len(a), len(b), 1, len(a) * len(b)), self.group(a, b), list(links), list(links.values()))
+        else:
+            groups, links = [], Counter()
+            a_end = b_end = a_from = b_from = b_to = 0
+            for a_to, token in enumerate(a_bytes, start=1):
+                a_end += len(token)
+                while b_end < a_end:
+                    b_end += len(b_bytes[b_to])
+                    b_to += 1
+                if a_end == b_end:
+                    left, right = a[a_from:a_to], b[b_from:b_to]
+                    groups.append(self.group(left, right))
+                    for i in left:
+                        for j in right:
+                            links[i << 32 | j] += 1
+                    a_from, b_from = a_to, b_to
+            self.add((len(a), len(b), len(groups), links.total()), ";".join(groups), list(links), list(links.values()))
+
+    def group(self, a: list[int], b: list[int]) -> str:
+        return ",".join([self.names[i] for i in a]) + "|" + ",".join([self.names[j] for j in b])
+
+    def add(self, sizes: tuple[int, int, int, int], groups: str, pairs: list[int], links: list[int]) -> None:
+        self.sizes.append(sizes)
+        self.groups.append(groups)
+        self.pairs.append(pairs)
+        self.links.append(links)
 
 
 def align_runs(byte_bpe: str, piece_bpe: bytes):
@@ -173,24 +187,26 @@ def align_text(known: Words, text: str) -> tuple[dict, tuple[np.ndarray, np.ndar
     no_pairs = np.empty(0, np.uint64), np.empty(0, np.uint32)
     if not text:
         return nothing, no_pairs
-    words = WORD_STARTS.split(" " + text)
-    new = list({word for word in words if word not in known})
+    # Every word is known without the single space before it, the first one's being the added one.
+    words = WORD_STARTS.split(text) if text[0].isspace() or SPACES.search(text) else text.split(" ")
+    new = [word for word in set(words) if word not in known]
     if new:
         if len(known) + len(new) > MEMORY:
             known.forget()
             new = list(set(words))
         known.learn(new)
     numbers = [known[word] for word in words]
-    sizes = np.array([known.sizes[n] for n in numbers], np.int64)
+    distinct, times = np.unique(np.array(numbers), return_counts=True)
+    numbered = distinct.tolist()
+    sizes = np.array([known.sizes[n] for n in numbered], np.int64)
     if (sizes[:, 0] < 0).any():
         result = nothing, no_pairs
     else:
         groups = hashlib.sha256(";".join([known.groups[n] for n in numbers]).encode()).hexdigest()
-        distinct, times = np.unique(np.array(numbers), return_counts=True)
-        pairs = np.array([p for n in distinct.tolist() for p in known.pairs[n]], np.uint64)
-        links = np.array([c * t for n, t in zip(distinct.tolist(), times.tolist()) for c in known.links[n]], float)
+        pairs = np.array([p for n in numbered for p in known.pairs[n]], np.uint64)
+        links = np.array([c * t for n, t in zip(numbered, times.tolist()) for c in known.links[n]], float)
         pairs, which = np.unique(pairs, return_inverse=True)
-        n_a, n_b, n_groups, n_links = sizes.sum(axis=0).tolist()
+        n_a, n_b, n_groups, n_links = (times @ sizes).tolist()
         result = ({"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": groups},
                   (pairs, np.bincount(which, weights=links).astype(np.uint32)))
     for word in new:
