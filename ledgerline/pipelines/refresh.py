@@ -11,11 +11,14 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ledgerline.functions.columns import utc_date
 from ledgerline.pipelines.config_job import load_feed_config
 from ledgerline.pipelines.customer_job import load_customers, refresh_customers
+from ledgerline.pipelines.fact_upkeep import backfill_late_sales, compact_fact
 from ledgerline.pipelines.feeds_job import load_feeds
+from ledgerline.pipelines.history_job import add_to_history, customer_versions
 from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
                                         WEATHER_TABLE, Store)
@@ -167,6 +170,36 @@ def config_driven_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_feeds(spark, new_store(spark, "config_driven_load"), Inputs(spark, folder))
 
 
+def late_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered sales file, then add the lines that came late; returns the fact table."""
+    src = Inputs(spark, folder)
+    store = new_store(spark, "late_sales_backfill")
+    load_feed_config(spark, store, src.feed_config)
+    load_sales(spark, store, src.sale_files, src.sale_rows, src.delivery_contract)
+    backfill_late_sales(spark, store, src.sale_files, src.sale_rows, src.delivery_contract)
+    return store.read(spark, SALES_TABLE).select(*FACT_COLUMNS)
+
+
+def compact_sales_fact(spark: SparkSession, folder: str, runs_per_load: int = 4) -> DataFrame:
+    """Load the sales files in several loads, then merge the small files that they leave."""
+    src = Inputs(spark, folder)
+    store = new_store(spark, "compact_sales_fact")
+    load_feed_config(spark, store, src.feed_config)
+    while load_sales(spark, store, src.sale_files, src.sale_rows, src.delivery_contract, runs_per_load).run_days:
+        pass
+    return compact_fact(spark, store)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the recorded refreshes, day by day, to an empty history; returns all versions."""
+    responses = Inputs(spark, folder).customer_responses
+    store = new_store(spark, "customer_history")
+    day = utc_date(F.col("fetched_at"))
+    for (refreshed,) in responses.select(day.alias("day")).distinct().orderBy("day").collect():
+        add_to_history(spark, store, responses.where(day == refreshed))
+    return customer_versions(spark, store)
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh into a new store; returns each step's time."""
     return refresh(spark, new_store(spark, "nightly_refresh"), Inputs(spark, folder))

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.columns import audit_columns, partition_columns, utc_date
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
+from ledgerline.pipelines.compaction import finish_compactions
 from ledgerline.pipelines.config_job import set_watermark
 from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, failure_logged, log_frame
 from ledgerline.plans import sales
@@ -182,11 +183,12 @@ def note_append(spark: SparkSession, store: Store, increment: str, complete: boo
 
 
 def finish_appends(spark: SparkSession, store: Store) -> int:
-    """Complete fact appends that stopped half way; returns how many there were.
+    """Complete fact appends that stopped half way, after compactions; returns how many appends there were.
 
     The increment is still in the silver zone, and all its rows carry the load's own
     instant, so exactly the lines that the fact lacks are appended.
     """
+    finish_compactions(spark, store)
     try:
         notes = spark.read.schema(APPENDS).parquet(appends_folder(store))
         stopped = [r[0] for r in notes.groupBy("increment").agg(F.max("complete").alias("done")).where("not done").collect()]

@@ -167,3 +167,29 @@ def customer_changes(checked: DataFrame, fields: list[str] = TRACKED_FIELDS) ->
             .select(F.col("id").alias("customer_id"), "response_id", "fetched_at",
                     F.col("d.field").alias("field"), F.col("d.old_value").alias("old_value"),
                     F.col("d.new_value").alias("new_value")))
+
+
+def new_versions(checked: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions that accepted records open on top of the stored ``versions``.
+
+    Records follow each other by ``fetched_at`` and ``response_id``; of several records of a
+    customer in one response the last counts.  A record opens a version if any value differs
+    from the version before (NULLs are equal), or if it is the customer's first.
+    """
+    values = F.struct(*CUSTOMER_COLUMNS[1:])
+    records = (checked.where(F.col("passes") & F.col("id").isNotNull()).groupBy("id", "fetched_at", "response_id")
+               .agg(F.max_by(values, "position").alias("held")).withColumn("stored", F.lit(None).cast("int")))
+    latest = (versions.join(records.select("id").distinct(), "id", "left_semi").groupBy("id")
+              .agg(F.max_by(F.struct(F.col("valid_from").alias("fetched_at"), "response_id", values.alias("held"),
+                                     F.col("version").alias("stored")), "version").alias("last"))
+              .select("id", "last.*"))
+    order = Window.partitionBy("id").orderBy("fetched_at", "response_id")
+    base = F.max("stored").over(Window.partitionBy("id"))
+    started = F.last("stored", ignorenulls=True).over(order)
+    changed = ~F.col("held").eqNullSafe(F.lag("held").over(order))
+    # Nothing before the stored version can open one; without a stored version everything can.
+    opened = (records.unionByName(latest).withColumns({"changed": changed, "base": base, "started": started})
+              .where(F.col("stored").isNull() & F.col("changed") & (F.col("base").isNull() | F.col("started").isNotNull())))
+    number = F.coalesce("base", F.lit(0)) + F.row_number().over(order)
+    return opened.select("id", number.cast("int").alias("version"), "held.*", F.col("fetched_at").alias("valid_from"),
+                         "response_id")

@@ -511,15 +511,40 @@ mix AS (
 SELECT *, round(n_responses / sum(n_responses) OVER (PARTITION BY fetch_day), 6) AS share FROM mix"""
 
 WATERMARK_HISTORY_SQL = _with(SALES_CTES, """
-SELECT d.run_day, r.w_before AS watermark_before, r.w_after AS watermark_after,
+, counted AS (
+SELECT v.delivered_day AS run_day, r.w_before, r.w_after,
        count(*) FILTER (WHERE v.conforms AND (r.w_before IS NULL OR s.order_date > r.w_before)) AS rows_loaded,
        count(*) FILTER (WHERE v.conforms AND NOT (r.w_before IS NULL OR coalesce(s.order_date > r.w_before, false)))
          AS rows_late,
        count(*) FILTER (WHERE NOT v.conforms) AS rows_rejected
-FROM sale_rows s JOIN verdicts v USING (file_id)
-JOIN (SELECT DISTINCT delivered_day AS run_day FROM verdicts) d ON d.run_day = v.delivered_day
-LEFT JOIN replay r ON r.run_day = d.run_day
-GROUP BY d.run_day, r.w_before, r.w_after""")
+FROM sale_rows s JOIN verdicts v USING (file_id) LEFT JOIN replay r ON r.run_day = v.delivered_day
+GROUP BY v.delivered_day, r.w_before, r.w_after),
+filled AS (
+SELECT d.*, coalesce(d.w_before, (SELECT max(p.w_after) FROM replay p WHERE p.run_day < d.run_day),
+                     (SELECT min(n.w_before) FROM replay n WHERE n.run_day > d.run_day)) AS in_force
+FROM counted d)
+SELECT run_day, in_force AS watermark_before, coalesce(w_after, in_force) AS watermark_after,
+       rows_loaded, rows_late, rows_rejected
+FROM filled""")
+
+REPEAT_CUSTOMERS_SQL = _with(SALES_CTES, """
+, bought AS (SELECT DISTINCT date_trunc('month', order_date)::date AS month, customer_id
+             FROM fact WHERE order_date IS NOT NULL)
+SELECT year(b.month)::int AS part_year, month(b.month)::int AS part_month, count(b.customer_id) AS n_customers,
+       count(p.customer_id) AS repeat_customers
+FROM bought b LEFT JOIN bought p ON p.customer_id = b.customer_id AND p.month = (b.month - INTERVAL 1 MONTH)::date
+GROUP BY b.month""")
+
+PRODUCT_CITY_SALES_SQL = _with(ALL_CTES, """
+SELECT s.product_id, cw.city, count(*) AS n_rows, CAST(sum(s.sales_amount) AS DECIMAL(28,6)) AS sales_amount
+FROM sales_amounts s JOIN customer_weather cw ON s.customer_id = cw.customer_id
+GROUP BY s.product_id, cw.city""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(SALES_CTES, """
+, held AS (SELECT DISTINCT order_id, product_id FROM fact WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id""")
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -575,4 +600,7 @@ REFERENCE_SQL = {
     "customer_changes": CUSTOMER_CHANGES_SQL,
     "weather_condition_mix": WEATHER_CONDITION_MIX_SQL,
     "watermark_history": WATERMARK_HISTORY_SQL,
+    "product_city_sales": PRODUCT_CITY_SALES_SQL,
+    "repeat_customers": REPEAT_CUSTOMERS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 }

@@ -9,7 +9,7 @@ folds its lines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.functions.columns import (AVERAGE_QUANTITY, MONEY, exact_decimal_mean, exact_mean,
                                           sales_amount)
@@ -120,6 +120,50 @@ def product_weather_sales(sales: DataFrame, customer_weather: DataFrame) -> Data
                  F.sum("sales_amount").cast("decimal(28,6)").alias("sales_amount")))
 
 
+def product_city_sales(sales: DataFrame, customer_weather: DataFrame) -> DataFrame:
+    """Lines and amount per product and customer city."""
+    per = _per_customer(sales, "product_id")
+    return (customer_weather.select("customer_id", "city").join(per, "customer_id")
+            .groupBy("product_id", "city")
+            .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
+                 F.sum("sales_amount").cast("decimal(28,6)").alias("sales_amount")))
+
+
+def repeat_customers(fact: DataFrame) -> DataFrame:
+    """Per fact month, its buying customers and how many of them bought in the month before, too.
+
+    A customer's month also counts for the next month as "bought before", so one
+    aggregation per customer and month answers both and nothing is joined.
+    """
+    month = (F.col("part_year") * 12 + F.col("part_month") - 1).alias("month")
+    bought = fact.where(F.col("order_date").isNotNull()).select(month, "customer_id").distinct()
+    marks = bought.withColumns({"here": F.lit(True), "before": F.lit(False)}).unionByName(
+        bought.where(F.col("customer_id").isNotNull()).select(
+            (F.col("month") + 1).alias("month"), "customer_id", F.lit(False).alias("here"), F.lit(True).alias("before")))
+    per_customer = marks.groupBy("month", "customer_id").agg(F.bool_or("here").alias("here"), F.bool_or("before").alias("before"))
+    return per_customer.where("here").groupBy("month").agg(
+        F.count("customer_id").alias("n_customers"), F.count_if("before").alias("repeat_customers")).select(
+        F.floor(F.col("month") / 12).cast("int").alias("part_year"), (F.col("month") % 12 + 1).alias("part_month"),
+        "n_customers", "repeat_customers")
+
+
+def products_bought_together(fact: DataFrame, per_task: int = 1000) -> DataFrame:
+    """In how many orders every two products were bought together.
+
+    The products of an order are paired in chunks of about ``per_task``, so the pairs of a
+    very large order spread over many tasks.
+    """
+    held = (fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+            .select("order_id", "product_id").distinct()
+            .withColumn("chunks", F.ceil(F.count("*").over(Window.partitionBy("order_id")) / per_task)))
+    first = held.select("order_id", F.col("product_id").alias("product_a"),
+                        F.pmod(F.xxhash64("product_id"), F.col("chunks")).alias("chunk"))
+    second = held.select("order_id", F.col("product_id").alias("product_b"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+    return (first.join(second, ["order_id", "chunk"]).where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")))
+
+
 def top_customers_per_city(customer_sales_df: DataFrame, k: int = 5) -> DataFrame:
     """The k best customers by total within each city, ties included."""
     ranked = top_k_dense_per_group(customer_sales_df, ["city"], "total_sales_amount", k, "city_rank")

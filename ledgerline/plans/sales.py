@@ -206,16 +206,20 @@ def late_line_age(plan: SalesRuns, accuracy: int = 10000) -> DataFrame:
 def watermark_history(plan: SalesRuns) -> DataFrame:
     """Per run (UTC delivery day): the watermark before and after it, and its lines by outcome.
 
-    Days whose files were all rejected have no watermark row of their own and
-    show NULL watermarks.
+    On a day whose files were all rejected the watermark stays as the run before left it.
     """
     counts = plan.lines.where(F.col("run_day").isNotNull()).groupBy("run_day").agg(
         F.count(F.when(F.col("status") == LOADED, 1)).alias("rows_loaded"),
         F.count(F.when(F.col("status") == LATE, 1)).alias("rows_late"),
         F.count(F.when(F.col("status") == REJECTED, 1)).alias("rows_rejected"))
-    return counts.join(plan.runs, "run_day", "left").select(
-        "run_day", F.col("watermark").alias("watermark_before"), "watermark_after",
-        "rows_loaded", "rows_late", "rows_rejected")
+    by_day = Window.orderBy("run_day")  # one row per run day
+    left = F.last("watermark_after", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    found = F.first("watermark", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    return (counts.join(plan.runs, "run_day", "left")
+            .withColumn("in_force", F.coalesce("watermark", left, found))
+            .select("run_day", F.col("in_force").alias("watermark_before"),
+                    F.coalesce("watermark_after", "in_force").alias("watermark_after"),
+                    "rows_loaded", "rows_late", "rows_rejected"))
 
 
 def sales_watermark(config: DataFrame, fact: DataFrame) -> DataFrame:

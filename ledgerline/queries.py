@@ -270,6 +270,21 @@ def product_weather_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_weather_sales(_sales_view(spark, folder), _customer_weather(spark, folder))
 
 
+def product_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and amount per product and customer city."""
+    return reports.product_city_sales(_sales_view(spark, folder), _customer_weather(spark, folder))
+
+
+def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers per month, and those who also bought in the month before."""
+    return reports.repeat_customers(_fact(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many orders every two products were bought together."""
+    return reports.products_bought_together(_fact(spark, folder))
+
+
 def top_customers_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The five best customers in each city."""
     return reports.top_customers_per_city(
