@@ -156,13 +156,25 @@ def write_silver_day(spark: SparkSession, store: Store, sale_files: DataFrame, s
 
 
 def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None:
-    """Append this load's written increments to the fact and make new partitions visible."""
-    increment = silver_folder(store, instant)
+    """Append this load's written increments to the fact."""
+    append_increment(spark, store, silver_folder(store, instant))
+
+
+def append_increment(spark: SparkSession, store: Store, increment: str) -> None:
+    """Append a written increment, noting when the append begins and when it is complete."""
     note_append(spark, store, increment, False)
     append_rows(spark, store, spark.read.schema(SALES_TABLE.schema).parquet(increment).select(*sales.FACT_COLUMNS))
     note_append(spark, store, increment, True)
 
 
+def is_appended(spark: SparkSession, store: Store, increment: str) -> bool:
+    try:
+        notes = spark.read.schema(APPENDS).parquet(appends_folder(store))
+        return not notes.where((F.col("increment") == increment) & F.col("complete")).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def append_rows(spark: SparkSession, store: Store, rows: DataFrame) -> None:
     # One task per monthly partition would serialise a hot month; rebalance spreads
     # the rows over right-sized files instead.

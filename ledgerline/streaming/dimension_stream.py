@@ -32,7 +32,7 @@ RESPONSE = T.StructType([
 ])
 
 
-def _stream_id(spark: SparkSession) -> str:
+def stream_id(spark: SparkSession) -> str:
     """The id of the stream that runs this micro-batch.
 
     Its checkpoint keeps it over restarts.  A stream with a new checkpoint has a
@@ -42,14 +42,14 @@ def _stream_id(spark: SparkSession) -> str:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    writer = (df.withColumns({"stream": F.lit(_stream_id(df.sparkSession)), "load_batch": F.lit(batch_id).cast("long")})
+    writer = (df.withColumns({"stream": F.lit(stream_id(df.sparkSession)), "load_batch": F.lit(batch_id).cast("long")})
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream", "load_batch"))
     writer.parquet(path)
 
 
 def _merge(spark: SparkSession, store: Store, spec: TableSpec, source: DataFrame, key: str, columns: list[str],
            instant: dt.datetime, batch_id: int) -> None:
-    tag = f"stream-{_stream_id(spark)}-{batch_id}"
+    tag = f"stream-{stream_id(spark)}-{batch_id}"
     current = store.read_version(spark, spec, skip_tag=tag)
     rows = source if current is None else upsert(current, source, key, columns, F.lit(instant))
     store.write_version(spark, spec, rows, tag=tag)

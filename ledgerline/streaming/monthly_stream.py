@@ -4,8 +4,10 @@ Structured Streaming cannot keep a distinct count in an aggregation, so the
 totals are kept with ``foreachBatch``: every micro-batch is aggregated per
 month, its (month, order) pairs not seen in earlier batches are counted as new
 orders and recorded, and the previous totals are combined with the batch's.
-Pairs and totals are written under the micro-batch id and read as of before
-the batch, so a replayed batch does not count twice.  The pairs table is a
+Pairs and totals are written under the stream's and the micro-batch's id and read as of
+before the batch, so a replayed batch does not count twice and a stream with a new
+checkpoint adds to what earlier ones counted (give it new input only).  The stream follows
+the increments that loads append to the fact, as the fact's own files can be rewritten.  The pairs table is a
 distributed table joined by a shuffle, so it can grow with the number of
 orders.
 """
@@ -17,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import sales_amount
-from ledgerline.session import checkpoint_root
+from ledgerline.functions.schemas import SALES_FACT
 from ledgerline.pipelines.store import Store, TableSpec
+from ledgerline.session import checkpoint_root
+from ledgerline.streaming.dimension_stream import stream_id
 
 MONTH = ["part_year", "part_month"]
 MONTHLY = T.StructType([
@@ -28,7 +32,8 @@ MONTHLY = T.StructType([
 ])
 MONTHLY_TABLE = TableSpec("monthly_sales", "reports/monthly_sales", MONTHLY, versioned=True)
 PAIRS = T.StructType([T.StructField("part_year", T.IntegerType()), T.StructField("part_month", T.IntegerType()),
-                      T.StructField("order_id", T.LongType()), T.StructField("load_batch", T.LongType())])
+                      T.StructField("order_id", T.LongType()), T.StructField("stream", T.StringType()),
+                      T.StructField("load_batch", T.LongType())])
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -47,7 +52,8 @@ class MonthlyTotalsLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"stream-{batch_id}"
+        stream = stream_id(spark)
+        tag = f"stream-{stream}-{batch_id}"
         rows = batch.withColumn("sales_amount", sales_amount(F.col("price"), F.col("quantity")))
         per_month = rows.groupBy(*MONTH).agg(
             F.count(F.lit(1)).alias("n_rows"), F.sum("quantity").cast("bigint").alias("quantity"),
@@ -55,14 +61,15 @@ class MonthlyTotalsLoader:
         pairs = rows.where(F.col("order_id").isNotNull()).select(*MONTH, "order_id").distinct()
         pairs_path = self.store.path("state", "monthly_sales_orders")
         try:
-            seen = spark.read.schema(PAIRS).parquet(pairs_path).where(F.col("load_batch") < batch_id)
+            seen = spark.read.schema(PAIRS).parquet(pairs_path).where(
+                (F.col("stream") != stream) | (F.col("load_batch") < batch_id))
             fresh = pairs.alias("p").join(
                 seen.alias("s"), _same_month("p", "s") & (F.col("p.order_id") == F.col("s.order_id")), "left_anti")
         except AnalysisException:
             fresh = pairs
         fresh = fresh.checkpoint()
-        (fresh.withColumn("load_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(pairs_path))
+        (fresh.withColumns({"stream": F.lit(stream), "load_batch": F.lit(batch_id).cast("long")}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("stream", "load_batch").parquet(pairs_path))
         new_orders = fresh.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("n_new"))
         delta = per_month.alias("m").join(new_orders.alias("o"), _same_month("m", "o"), "full_outer").select(
             F.coalesce(F.col("m.part_year"), F.col("o.part_year")).alias("part_year"),
@@ -86,13 +93,12 @@ class MonthlyTotalsLoader:
         self.store.write_version(spark, MONTHLY_TABLE, out, tag=tag)
 
 
-def start_monthly_sales_stream(spark: SparkSession, store: Store, fact_folder: str, fact_schema: T.StructType,
-                               checkpoint: str, available_now: bool = True,
+def start_monthly_sales_stream(spark: SparkSession, store: Store, increments: str, checkpoint: str, available_now: bool = True,
                                files_per_trigger: int = 4) -> StreamingQuery:
-    """Stream the fact's files (a partitioned Parquet folder) into the monthly totals table."""
+    """Stream appended fact rows (files below ``increments``, a path or glob) into the monthly totals table."""
     checkpoint_root(spark)
-    stream = (spark.readStream.schema(fact_schema).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(fact_folder))
+    stream = (spark.readStream.schema(SALES_FACT).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(increments))
     writer = stream.writeStream.foreachBatch(MonthlyTotalsLoader(store)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()

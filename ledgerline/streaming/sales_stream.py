@@ -12,16 +12,17 @@ state table: per micro-batch, the latest accepted order date of each run day
 it saw, plus the starting watermark.  The watermark of a run is the running
 maximum over earlier days, exactly as in the batch load.
 
-Every write is keyed by the micro-batch id and replaces only that batch's
-folders, and the state is read "as of before this batch".  A micro-batch that
-Spark replays after a failure therefore rewrites its own output instead of
-adding to it: together with the checkpoint, input is neither lost nor
-repeated across stops and restarts.
+State, quarantine and increment are written under the stream's and the micro-batch's id
+and replace only that batch's folders; the state is read "as of before this batch".
+The increment is then appended to the same fact as that of the batch load, by the same
+notes: an append that stopped half way is completed, a finished one is not repeated.
+Together with the checkpoint, input is neither lost nor repeated across stops and restarts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -31,35 +32,34 @@ from ledgerline.functions.columns import audit_columns, partition_columns
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS, SALES_FACT
 from ledgerline.operators.watermark import newer_than, run_watermarks
 from ledgerline.pipelines.config_job import set_watermark
-from ledgerline.pipelines.store import FEED_CONFIG_TABLE, Store, TableSpec, log_frame
+from ledgerline.pipelines.sales_job import append_increment, finish_appends, is_appended
+from ledgerline.pipelines.store import FEED_CONFIG_TABLE, Store, log_frame
 from ledgerline.plans import sales
 from ledgerline.plans.config import sales_start_watermark
 from ledgerline.session import checkpoint_root
+from ledgerline.streaming.dimension_stream import stream_id
 
 SALE_ROW = T.StructType([T.StructField("file_id", T.LongType())] + [
     f for f in SALES_FACT.fields if f.name in SALE_LINE_COLUMNS])
 
-STREAM_SALES_TABLE = TableSpec(
-    "sales", "gold/sales_stream",
-    T.StructType(list(SALES_FACT.fields) + [T.StructField("load_batch", T.LongType())]),
-    partition_by=("part_year", "part_month", "load_batch"))
-
 STATE = T.StructType([T.StructField("run_day", T.DateType()), T.StructField("latest_order_date", T.DateType()),
                       T.StructField("batch", T.LongType())])
+INCREMENTS = "silver", "sales_stream"
 START_BATCH = -1  # state rows of this batch id hold the starting watermark
 
 
 class SalesStreamLoader:
     """The per-micro-batch logic of the streaming sales load."""
 
-    def __init__(self, store: Store, verdicts: DataFrame, file_report: DataFrame):
-        self.store = store
-        self.verdicts = verdicts
-        self.file_report = file_report
+    def __init__(self, store: Store, read_files: Callable[[], DataFrame], header: list[str], types: list[str]):
+        self.store, self.read_files, self.contract = store, read_files, (header, types)
+
+    def _folder(self, spark: SparkSession, *parts: str) -> str:
+        return self.store.path(*parts, f"stream={stream_id(spark)}")
 
     def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
-            state = spark.read.schema(STATE).parquet(self.store.path("state", "sales_stream"))
+            state = spark.read.schema(STATE).parquet(self._folder(spark, "state", "sales_stream"))
         except AnalysisException:
             return None
         return state.where(F.col("batch") < batch_id)
@@ -67,7 +67,7 @@ class SalesStreamLoader:
     def _write_state(self, rows: DataFrame) -> None:
         (rows.select(*STATE.fieldNames()).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(self.store.path("state", "sales_stream")))
+         .parquet(self._folder(rows.sparkSession, "state", "sales_stream")))
 
     def _start_mark(self, spark: SparkSession, state: DataFrame | None) -> dt.date | None:
         if state is not None:
@@ -84,7 +84,8 @@ class SalesStreamLoader:
         instant = dt.datetime.now(dt.timezone.utc)
         state = self._state_before(spark, batch_id)
         start = self._start_mark(spark, state)
-        files = self.verdicts.select("file_id", "file_name", "conforms", F.col("delivered_day").alias("run_day"))
+        verdicts = sales.file_verdicts(self.read_files(), *self.contract)  # the list as it is now
+        files = verdicts.select("file_id", "file_name", "conforms", F.col("delivered_day").alias("run_day"))
         lines = batch.select("file_id", *SALE_LINE_COLUMNS).join(files, "file_id", "left") \
             .withColumn("conforms", F.coalesce(F.col("conforms"), F.lit(False))).checkpoint()
 
@@ -92,7 +93,7 @@ class SalesStreamLoader:
         (lines.where(~F.col("conforms")).select("file_id", *SALE_LINE_COLUMNS)
          .withColumn("load_batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
-         .option("header", "true").csv(self.store.path("quarantine", "sales")))
+         .option("header", "true").csv(self._folder(spark, "quarantine", "sales")))
 
         accepted = lines.where(F.col("conforms"))
         seen = accepted.groupBy("run_day").agg(F.max("order_date").alias("latest_order_date")) \
@@ -104,21 +105,19 @@ class SalesStreamLoader:
 
         loaded = (accepted.join(F.broadcast(runs.select("run_day", "watermark")), "run_day")
                   .where(newer_than(F.col("order_date"), F.col("watermark"))))
-        fact = (loaded.select(*SALE_LINE_COLUMNS)
-                .withColumns(audit_columns(F.lit(instant)))
-                .withColumns(partition_columns(F.col("order_date")))
-                .withColumn("load_batch", F.lit(batch_id).cast("long")))
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*STREAM_SALES_TABLE.partition_by).parquet(self.store.path(STREAM_SALES_TABLE.folder)))
-        self.store.register(spark, STREAM_SALES_TABLE, self.store.path(STREAM_SALES_TABLE.folder))
-        spark.catalog.recoverPartitions(self.store.table_name(STREAM_SALES_TABLE))
+        increment = f"{self._folder(spark, *INCREMENTS)}/batch={batch_id}"
+        finish_appends(spark, self.store)
+        if not is_appended(spark, self.store, increment):
+            (loaded.select(*SALE_LINE_COLUMNS).withColumns(audit_columns(F.lit(instant)))
+             .withColumns(partition_columns(F.col("order_date"))).write.mode("overwrite").parquet(increment))
+            append_increment(spark, self.store, increment)
 
         after = runs.agg(F.max("watermark_after")).first()[0]
         if after is not None and after != start:
             set_watermark(spark, self.store, "sales", after)
 
         batch_files = lines.select("file_id").distinct()
-        report = self.file_report.join(batch_files, "file_id", "left_semi")
+        report = verdicts.select("file_id", "file_name", "conforms").join(batch_files, "file_id", "left_semi")
         status = F.when(F.col("conforms"), F.lit("success")).otherwise(F.lit("fail"))
         message = F.when(F.col("conforms"), F.concat(F.lit("Streamed "), F.col("file_name"), F.lit(" into the fact.")))\
             .otherwise(F.concat(F.lit("Quarantined "), F.col("file_name"), F.lit(": schema does not match.")))
@@ -128,15 +127,16 @@ class SalesStreamLoader:
                                                        F.col("file_name"))))
 
 
-def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoint: str, sale_files: DataFrame,
-                       delivery_contract: DataFrame, available_now: bool = True,
+def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoint: str,
+                       read_files: Callable[[], DataFrame], delivery_contract: DataFrame, available_now: bool = True,
                        files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the streaming sales load over delivery files landing under ``landing`` (a path or glob)."""
+    """Start the streaming sales load over delivery files landing under ``landing`` (a path or glob).
+
+    ``read_files`` gives the list of delivered files; every micro-batch calls it, so files
+    that are delivered while the stream runs are known.
+    """
     checkpoint_root(spark)
-    header, types = sales.contract_of(delivery_contract)
-    verdicts = sales.file_verdicts(sale_files, header, types).cache()
-    report = sales.file_verdicts(sale_files, header, types).select("file_id", "file_name", "conforms")
-    loader = SalesStreamLoader(store, verdicts, report)
+    loader = SalesStreamLoader(store, read_files, *sales.contract_of(delivery_contract))
     stream = (spark.readStream.schema(SALE_ROW).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
     writer = stream.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
@@ -144,8 +144,6 @@ def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoi
     return writer.start()
 
 
-def streamed_fact(spark: SparkSession, store: Store) -> DataFrame:
-    """The streamed fact with the batch fact's columns."""
-    store.register(spark, STREAM_SALES_TABLE, store.path(STREAM_SALES_TABLE.folder))
-    spark.catalog.recoverPartitions(store.table_name(STREAM_SALES_TABLE))
-    return spark.table(store.table_name(STREAM_SALES_TABLE)).select(*sales.FACT_COLUMNS)
+def streamed_increments(store: Store) -> str:
+    """Where the streams leave what they appended, as a glob for streams that follow them."""
+    return store.path(*INCREMENTS, "*", "*", "*.parquet")

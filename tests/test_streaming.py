@@ -1,5 +1,6 @@
 """The streaming loads equal the batch loads, across stops and restarts."""
 
+import glob
 import json
 import os
 import uuid
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerline import queries as q
 from ledgerline.pipelines.config_job import load_feed_config
-from ledgerline.pipelines.store import CUSTOMERS_TABLE, Store
+from ledgerline.pipelines.fact_upkeep import compact_fact
+from ledgerline.pipelines.store import CUSTOMERS_TABLE, SALES_TABLE, Store
 from ledgerline.sources.tables import Inputs
 from ledgerline.streaming.dimension_stream import start_customer_stream
 from ledgerline.streaming.monthly_stream import monthly_totals, start_monthly_sales_stream
-from ledgerline.streaming.sales_stream import STREAM_SALES_TABLE, start_sales_stream, streamed_fact
+from ledgerline.streaming.sales_stream import start_sales_stream, streamed_increments
 from tests.builders import RESPONSES, customer, ts
 from tests.conftest import data_root
 
@@ -39,15 +41,22 @@ def test_sales_stream_with_restart_equals_batch_load(spark, tmp_path, folder):
     load_feed_config(spark, store, src.feed_config)
     order = [r[0] for r in src.sale_files.orderBy("delivered_at", "file_id").select("file_id").collect()]
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    half = len(order) // 2
+    half, known = len(order) // 2, []  # files that the list of deliveries has by now
+    listed = lambda: src.sale_files.where(F.col("file_id").isin(known))
     for part in (order[:half], order[half:]):
+        known += part
         for file_id in part:
             land(src.sale_rows.where(F.col("file_id") == file_id), f"{landing}/{order.index(file_id):04d}")
-        start_sales_stream(spark, store, f"{landing}/*/*.parquet", checkpoint, src.sale_files,
+        start_sales_stream(spark, store, f"{landing}/*/*.parquet", checkpoint, listed,
                            src.delivery_contract).awaitTermination()
-        start_monthly_sales_stream(spark, store, store.path(STREAM_SALES_TABLE.folder), STREAM_SALES_TABLE.schema,
-                                   str(tmp_path / "monthly_checkpoint")).awaitTermination()
-    assert same_rows(streamed_fact(spark, store), q.sales_fact(spark, folder))
+    compact_fact(spark, store)
+    for name in ("old", "new"):  # each checkpoint has half of the batches
+        increments = [f for i, f in enumerate(sorted(glob.glob(streamed_increments(store)))) if i % 2 == (name == "new")]
+        for i, file in enumerate(increments):
+            land(spark.read.parquet(file), f"{tmp_path}/{name}/{i}")
+        start_monthly_sales_stream(spark, store, f"{tmp_path}/{name}/*/*.parquet",
+                                   str(tmp_path / f"{name}_checkpoint")).awaitTermination()
+    assert same_rows(store.read(spark, SALES_TABLE), q.sales_fact(spark, folder))
     assert same_rows(monthly_totals(spark, store), q.monthly_sales(spark, folder))
 
 
