@@ -48,7 +48,7 @@ from ledgerline.llm.text import keep
 PARTS = 16  # parts of A's vocabulary
 FAN_IN = 64  # runs that one merge takes
 RUN_BYTES = 16_000_000  # text of a run
-MEMORY = 150_000  # words that a task remembers
+MEMORY = 400_000  # words that a task remembers
 LONG = 64
 SPACES = re.compile(r"\s | $")  # spaces that belong to the word before or after them
 WORD_STARTS = re.compile(r"(?<=\S) (?=[\s\S])")
