@@ -80,3 +80,6 @@ RUN_LOG = T.StructType([
     T.StructField("end_time", T.TimestampType()),
     T.StructField("log_message", T.StringType()),
 ])
+
+CUSTOMER_VERSIONS = ", ".join(["id long", "version int", *(f"{c} string" for c in CUSTOMER_COLUMNS[1:]),
+                               "valid_from timestamp", "response_id long"])

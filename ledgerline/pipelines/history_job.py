@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerline.functions.schemas import CUSTOMER_COLUMNS
+from ledgerline.functions.schemas import CUSTOMER_COLUMNS, CUSTOMER_VERSIONS
 from ledgerline.pipelines.store import StageRun, Store
 from ledgerline.plans.customers import checked_customers, new_versions
 
 VALUES = CUSTOMER_COLUMNS[1:]
-VERSIONS = ", ".join(["id long", "version int", *(f"{c} string" for c in VALUES), "valid_from timestamp", "response_id long"])
 LOADS = "load string"
 
 
@@ -42,7 +41,7 @@ def add_to_history(spark: SparkSession, store: Store, responses: DataFrame) -> N
         base = store.path("gold", "customer_history")
         fresh = responses.join(read_loads(spark, store, "responses", "response_id long"), "response_id", "left_anti")
         fresh.select("response_id").write.parquet(f"{base}/{load}/responses")
-        versions = new_versions(checked_customers(fresh), read_loads(spark, store, "versions", VERSIONS))
+        versions = new_versions(checked_customers(fresh), read_loads(spark, store, "versions", CUSTOMER_VERSIONS))
         versions.write.parquet(f"{base}/{load}/versions")
         spark.createDataFrame([(load,)], LOADS).coalesce(1).write.mode("append").parquet(f"{base}/_loads")
         run.message = "Added the changed customers to the history."
@@ -51,5 +50,5 @@ def add_to_history(spark: SparkSession, store: Store, responses: DataFrame) -> N
 def customer_versions(spark: SparkSession, store: Store) -> DataFrame:
     """All versions; ``valid_to`` is NULL for the current ones."""
     following = Window.partitionBy("id").orderBy("version")
-    return read_loads(spark, store, "versions", VERSIONS).select(
+    return read_loads(spark, store, "versions", CUSTOMER_VERSIONS).select(
         "id", "version", *VALUES, "valid_from", F.lead("valid_from").over(following).alias("valid_to"))

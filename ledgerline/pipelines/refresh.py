@@ -19,12 +19,13 @@ from ledgerline.pipelines.customer_job import load_customers, refresh_customers
 from ledgerline.pipelines.fact_upkeep import backfill_late_sales, compact_fact
 from ledgerline.pipelines.feeds_job import load_feeds
 from ledgerline.pipelines.history_job import add_to_history, customer_versions
+from ledgerline.pipelines.parted_table import MergeCounts, PartedTable
 from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
-                                        WEATHER_TABLE, Store)
+                                        WEATHER_TABLE, Store, TableSpec)
 from ledgerline.pipelines.views import publish_views
 from ledgerline.pipelines.weather_job import fetch_weather, load_weather
-from ledgerline.plans import customers
+from ledgerline.plans import customers, weather
 from ledgerline.plans.sales import FACT_COLUMNS
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import Inputs
@@ -200,6 +201,36 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_versions(spark, store)
 
 
+def merge_last_response(spark: SparkSession, store: Store, spec: TableSpec, key: str, records: DataFrame,
+                        dimension) -> MergeCounts:
+    """Store what all earlier responses give in parts, then merge the last one with usable ``records``."""
+    records = records.checkpoint()
+    last = records.agg(F.max_by("response_id", F.struct("fetched_at", "response_id"))).first()[0]
+    if last is None:
+        return MergeCounts()
+    table = PartedTable(spark, store.path(f"{spec.folder}_in_parts"), spec.schema, key)
+    table.merge(dimension(records.where(F.col("response_id") != last)), F.current_timestamp())
+    counts = table.merge(dimension(records.where(F.col("response_id") == last)), F.current_timestamp())
+    table.remove_replaced()
+    return counts
+
+
+def partial_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the last customer and weather responses into dimensions stored in parts; returns what each merge changed."""
+    src = Inputs(spark, folder)
+    store = new_store(spark, "partial_dimension_merge")
+    checked = customers.checked_customers(src.customer_responses).where("passes")
+    first_conditions = weather.weather_conditions(src.weather_responses).where("condition_pos = 0")
+    merged = [(CUSTOMERS_TABLE, merge_last_response(spark, store, CUSTOMERS_TABLE, "id", checked,
+                                                    customers.customer_dimension)),
+              (WEATHER_TABLE, merge_last_response(spark, store, WEATHER_TABLE, "customer_id", first_conditions,
+                                                  weather.weather_dimension))]
+    return spark.createDataFrame(
+        [(spec.name, c.rows_before, c.rows_updated, c.rows_inserted, c.rows_after, c.parts_replaced)
+         for spec, c in merged],
+        "table_name string, rows_before long, rows_updated long, rows_inserted long, rows_after long, parts_replaced long")
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh into a new store; returns each step's time."""
     return refresh(spark, new_store(spark, "nightly_refresh"), Inputs(spark, folder))

@@ -14,6 +14,7 @@ from ledgerline.functions.columns import audit_columns, fill_url_template, never
 from ledgerline.functions.json_values import (as_array, integer_field, is_object, object_field, parse_json_text,
                                               text_field)
 from ledgerline.functions.schemas import CUSTOMER_COLUMNS
+from ledgerline.operators.groups import linked_groups
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.quality import email_rule
 from ledgerline.plans.config import feed_setting_column
@@ -193,3 +194,31 @@ def new_versions(checked: DataFrame, versions: DataFrame) -> DataFrame:
     number = F.coalesce("base", F.lit(0)) + F.row_number().over(order)
     return opened.select("id", number.cast("int").alias("version"), "held.*", F.col("fetched_at").alias("valid_from"),
                          "response_id")
+
+
+def sales_with_customer_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every sale with its customer's details as they were on the day of the sale.
+
+    The highest version that began on that UTC day or earlier counts.  Sales before the
+    customer's first version, and those without a date or a known customer, get NULLs.
+    """
+    details = ["version", "email", "phone", "city", "company_name"]
+    began = (versions.groupBy(F.col("id").alias("version_of"), utc_date(F.col("valid_from")).alias("since"))
+             .agg(F.max(F.struct(*details)).alias("held"))
+             .withColumn("until", F.lead("since").over(Window.partitionBy("version_of").orderBy("since"))))
+    in_force = ((F.col("customer_id") == F.col("version_of")) & (F.col("order_date") >= F.col("since"))
+                & (F.col("until").isNull() | (F.col("order_date") < F.col("until"))))
+    return sales.join(began, in_force, "left").select(
+        "order_id", "customer_id", "product_id", "order_date", "sales_amount", *[F.col(f"held.{c}") for c in details])
+
+
+def duplicate_customers(checked: DataFrame) -> DataFrame:
+    """Customer ids that share e-mail addresses, old ones included, directly or through other ids.
+
+    Outer spaces and the case of the letters A to Z don't tell addresses apart.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    address = F.translate(F.trim("email"), upper, lower)
+    known = checked.where(F.col("passes")).select("id", F.nullif(address, F.lit("@")).alias("address"))
+    return linked_groups(known, "id", "address").select(
+        F.col("id").alias("customer_id"), F.col("group_id").alias("person_id"), "n_ids")

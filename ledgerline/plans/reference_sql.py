@@ -546,6 +546,38 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_order
 FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id""")
 
+SALES_CUBE_SQL = _with(ALL_CTES, """
+, placed AS (SELECT s.*, c.city FROM sales_amounts s LEFT JOIN customer_dim c ON s.customer_id = c.id)
+SELECT CASE WHEN grouping(part_year) = 1 THEN 'all' WHEN grouping(part_month) = 1 THEN 'year' ELSE 'month' END
+         AS period_level,
+       grouping(product_id) = 0 AS by_product, grouping(city) = 0 AS by_city, part_year, part_month, product_id, city,
+       count(*) AS n_rows, count(DISTINCT order_id) AS n_orders, count(DISTINCT customer_id) AS n_customers,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales_amount) AS DECIMAL(28,6)) AS sales_amount
+FROM placed
+GROUP BY GROUPING SETS ((), (part_year), (part_year, part_month), (product_id), (part_year, product_id),
+  (part_year, part_month, product_id), (city), (part_year, city), (part_year, part_month, city), (product_id, city),
+  (part_year, product_id, city), (part_year, part_month, product_id, city))
+HAVING count(*) > 0""")
+
+# The version in force is the last record of its day: only records that change something have a number.
+SALES_WITH_CUSTOMER_VERSION_SQL = _with(ALL_CTES, """
+, records_held AS (
+  SELECT id, fetched_at, response_id, email, phone, city, company_name,
+         {'a': name, 'b': username, 'c': email, 'd': city, 'e': lat, 'f': lng, 'g': street, 'h': suite, 'i': phone,
+          'j': website, 'k': company_name, 'l': company_bs, 'm': company_catch_phrase} AS held
+  FROM checked WHERE passes AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, response_id ORDER BY position DESC) = 1),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR held IS DISTINCT FROM lag(held) OVER w AS opens
+  FROM records_held WINDOW w AS (PARTITION BY id ORDER BY fetched_at, response_id)),
+numbered AS (
+  SELECT *, CAST(sum(opens::int) OVER (PARTITION BY id ORDER BY fetched_at, response_id) AS INTEGER) AS version,
+         CAST(fetched_at AS DATE) AS day FROM changes),
+daily AS (SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY version DESC, opens DESC) = 1)
+SELECT s.order_id, s.customer_id, s.product_id, s.order_date, s.sales_amount,
+       d.version, d.email, d.phone, d.city, d.company_name
+FROM sales_amounts s ASOF LEFT JOIN daily d ON s.customer_id = d.id AND s.order_date >= d.day""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_feed_config": TYPED_FEED_CONFIG_SQL,
@@ -601,6 +633,8 @@ REFERENCE_SQL = {
     "weather_condition_mix": WEATHER_CONDITION_MIX_SQL,
     "watermark_history": WATERMARK_HISTORY_SQL,
     "product_city_sales": PRODUCT_CITY_SALES_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "sales_with_customer_version": SALES_WITH_CUSTOMER_VERSION_SQL,
     "repeat_customers": REPEAT_CUSTOMERS_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 }

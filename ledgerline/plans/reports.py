@@ -276,6 +276,41 @@ def top_products_per_month(sales: DataFrame, k: int = 5) -> DataFrame:
                          F.col("month_rank").cast("int").alias("month_rank"))
 
 
+def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Totals of all periods (all, year, month), by product or not, by customer city or not.
+
+    Distinct orders and customers can't be added up from level to level.  So each is first
+    reduced to its distinct ids within a month, product and city, and only those rows are
+    repeated for the twelve levels; the sums are rolled up from one row per such group.
+    """
+    used = ["part_year", "part_month", "product_id", "city"]
+    periods = [(), ("part_year",), ("part_year", "part_month")]
+    levels = [[*period, *product, *city] for period in periods for product in ((), ("product_id",))
+              for city in ((), ("city",))]
+    places = customers.where(F.col("id").isNotNull()).select(F.col("id").alias("customer_id"), "city")
+    lines = sales.groupBy("part_year", "part_month", "product_id", "customer_id", "order_id").agg(
+        F.count("*").alias("n_rows"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"))
+    placed = lines.join(places, "customer_id", "left")
+    measures = {"n_rows": "long", "n_orders": "long", "n_customers": "long", "quantity": "long",
+                "sales_amount": "decimal(28,6)"}
+
+    def at_levels(rows: DataFrame, **found) -> DataFrame:
+        totals = rows.groupingSets(levels, *used).agg(F.grouping_id().alias("level"), *[
+            found.get(m, F.lit(None)).cast(t).alias(m) for m, t in measures.items()])
+        return totals.select("level", *used, *measures)
+
+    sums = placed.groupBy(*used).agg(*[F.sum(m).alias(m) for m in ("n_rows", "quantity", "sales_amount")])
+    parts = [at_levels(sums, **{m: F.sum(m) for m in ("n_rows", "quantity", "sales_amount")}),
+             at_levels(placed.select(*used, "order_id").distinct(), n_orders=F.count_distinct("order_id")),
+             at_levels(placed.select(*used, "customer_id").distinct(), n_customers=F.count_distinct("customer_id"))]
+    whole = parts[0].union(parts[1]).union(parts[2]).groupBy("level", *used).agg(
+        *[F.sum(m).cast(t).alias(m) for m, t in measures.items()])
+    unused = {c: F.col("level").bitwiseAND(1 << (len(used) - 1 - i)) != 0 for i, c in enumerate(used)}
+    return whole.where("n_rows > 0").select(
+        F.when(unused["part_year"], "all").when(unused["part_month"], "year").otherwise("month").alias("period_level"),
+        (~unused["product_id"]).alias("by_product"), (~unused["city"]).alias("by_city"), *used, *measures)
+
+
 # --- sketches ------------------------------------------------------------------------
 
 def approx_customers_per_product(fact: DataFrame, rsd: float = 0.01) -> DataFrame:

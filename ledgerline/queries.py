@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.functions.schemas import CUSTOMER_VERSIONS
 from ledgerline.plans import audit, config, customers, reports, sales, weather
 from ledgerline.sources.tables import Inputs
 
@@ -275,6 +276,22 @@ def product_city_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_city_sales(_sales_view(spark, folder), _customer_weather(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals by period, product and customer city at every level."""
+    return reports.sales_cube(_sales_view(spark, folder), _customer_dimension(spark, folder))
+
+
+def sales_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with its customer's details as of that day."""
+    versions = customers.new_versions(_checked_customers(spark, folder), spark.createDataFrame([], CUSTOMER_VERSIONS))
+    return customers.sales_with_customer_version(_sales_view(spark, folder), versions)
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that belong to one person, by shared e-mail addresses."""
+    return customers.duplicate_customers(_checked_customers(spark, folder))
+
+
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers per month, and those who also bought in the month before."""
     return reports.repeat_customers(_fact(spark, folder))
