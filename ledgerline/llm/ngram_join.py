@@ -34,6 +34,7 @@ CHUNK = 400  # documents of a side of a tile of the product
 SKETCHES = 4000  # documents of a side of a tile of sketches
 SKETCH_BYTES = 1 << 25  # and their bytes
 TILE_COLUMNS = 8192
+SLICE = 500  # documents whose n-grams or blocks a task holds at once
 MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -119,8 +120,8 @@ def block_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> I
         part = np.where(own, wholes[:, 1], mixed(wholes[:, 1] ^ (rank + np.uint64(1))))
         yield rows_of(wholes[:, 0], part, ids, ids[hubs], sizes, True, ~own)
         chosen = np.flatnonzero(own & (sizes > 0))
-        for start in range(0, len(chosen), 2000):  # bounds the memory of a batch
-            some = chosen[start:start + 2000]
+        for start in range(0, len(chosen), SLICE):
+            some = chosen[start:start + SLICE]
             keys = [block_hashes(grams[i], percent, blocks_of) for i in some]
             owner = np.repeat(some, [len(k) for k in keys])
             key = np.concatenate(keys)
@@ -139,9 +140,15 @@ def rows_of(key, part, ids, hubs, sizes, whole: bool, shared: np.ndarray) -> pa.
 SETS = "id long, grams array<long>"
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The shingle set of each document."""
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [shingles(text, width).view(np.int64) for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
@@ -172,7 +179,7 @@ def may_be_similar(size_a: int, a: bytes, size_b: int, b: bytes, percent: int) -
 
 def sketch_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The size and sketch of each document's shingle set."""
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [shingles(text, width) for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(g) for g in sets], pa.int64()),
                                           pa.array([sketch(g) for g in sets], pa.binary())], ["id", "size", "sketch"])
