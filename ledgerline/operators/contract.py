@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import normalize_name
+
 
 def conforms(header: Column, types: Column, contract_header: Column, contract_types: Column) -> Column:
     """True only for an exact, ordered match of names and types (never NULL)."""
@@ -44,6 +46,33 @@ def retyped_columns(header: Column, types: Column, contract_header: Column, cont
     return F.transform(differing, lambda p: p["name"])
 
 
+FITTING_TYPES = {"bigint": ["int"], "double": ["int", "bigint"]}  # narrower types that lose nothing
+
+
+def reading_obstacles(header: Column, types: Column, contract_header: list[str], contract_types: list[str],
+                      other_names: dict[str, str]) -> Column:
+    """Why a file can't be read by the contract's column names; an empty array if it can.
+
+    Names are compared as identifiers, after ``other_names`` are replaced.  Every contract
+    column must occur once, with a type that fits; order and further columns don't matter.
+    """
+    def contract_name(name: Column) -> Column:
+        name = normalize_name(name)
+        return F.coalesce(*(F.when(name == other, F.lit(own)) for other, own in other_names.items()), name)
+
+    none = F.array().cast("array<string>")
+    columns = F.arrays_zip(F.transform(F.coalesce(header, none), contract_name).alias("name"),
+                           F.coalesce(types, none).alias("type"))
+    obstacles = []
+    for name, kind in zip(contract_header, contract_types):
+        found = F.filter(columns, lambda c: c["name"] == normalize_name(F.lit(name)))
+        delivered = F.get(found, 0)["type"]
+        fits = F.coalesce(delivered.isin(kind, *FITTING_TYPES.get(kind, [])), F.lit(False))
+        obstacles.append(F.when(F.size(found) != 1, F.concat(F.lit(f"{name} occurs "), F.size(found).cast("string"), F.lit(" times")))
+                         .when(~fits, F.concat(F.lit(f"{name} has type "), F.coalesce(delivered, F.lit("unknown")))))
+    return F.array_compact(F.array(*obstacles))
+
+
 def text_array(values: list[str]) -> Column:
     """A literal ``array<string>``."""
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")

@@ -7,7 +7,7 @@ place.  Every job that changes the fact first finishes what a stopped one left.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from ledgerline.functions.schemas import PARTITION_COLUMNS, SALE_LINE_COLUMNS
 from ledgerline.pipelines.store import SALES_TABLE, Store
@@ -30,6 +30,17 @@ def files_for(rows: Column) -> Column:
     return F.floor(rows / F.lit(ROWS_PER_FILE)) + 1
 
 
+def in_months(months: list[Row]) -> Column:
+    """Whether a row belongs to one of the partitions, as literals, so that only these are read."""
+    chosen = F.lit(False)
+    for month in months:
+        own = F.lit(True)
+        for column in PARTITION_COLUMNS:
+            own = own & F.col(column).eqNullSafe(F.lit(month[column]))
+        chosen = chosen | own
+    return chosen
+
+
 def count_files(spark: SparkSession, store: Store) -> DataFrame:
     """Rows and data files of every month of the fact."""
     return (spark.read.schema(SALES_TABLE.schema).parquet(store.path(SALES_TABLE.folder))

@@ -8,32 +8,43 @@ if the replacement didn't finish.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.columns import audit_columns, partition_columns
 from ledgerline.functions.schemas import PARTITION_COLUMNS, SALE_LINE_COLUMNS
-from ledgerline.pipelines.compaction import count_files, files_for, note, put_in_place
+from ledgerline.pipelines.compaction import count_files, files_for, in_months, note, put_in_place
+from ledgerline.pipelines.recalls import without_recalled
 from ledgerline.pipelines.sales_job import SETTLED, append_gold, finish_appends, settled_folder, silver_folder
 from ledgerline.pipelines.store import SALES_TABLE, StageRun, Store
 from ledgerline.plans import sales
 
 
-def missing_late_lines(fact: DataFrame, sale_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Accepted lines that the fact lacks, as often as they are missing.
+def missing_lines(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the delivered ``lines`` that the fact lacks, as often as they are missing.
 
-    A line belongs in the fact as often as it stands in the accepted file that has it most
-    often: repeats within a file count, the same line in a re-sent file does not.
+    A line belongs in the fact as often as it stands in the file that has it most often:
+    repeats within a file count, the same line in a re-sent file does not.  Only the months
+    of the lines are read from the fact.
     """
-    accepted = sales.sales_bronze(sale_rows, verdicts)
-    wanted = (accepted.groupBy("file_id", *SALE_LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    months = lines.select(*(c.alias(n) for n, c in partition_columns(F.col("order_date")).items())).distinct().collect()
+    wanted = (lines.groupBy("file_id", *SALE_LINE_COLUMNS).agg(F.count("*").alias("copies"))
               .groupBy(*SALE_LINE_COLUMNS).agg(F.max("copies").alias("copies")))
-    there = fact.groupBy(*SALE_LINE_COLUMNS).agg((-F.count("*")).alias("copies"))
+    there = fact.where(in_months(months)).groupBy(*SALE_LINE_COLUMNS).agg((-F.count("*")).alias("copies"))
     # Grouping takes NULLs as equal, a join would not.
     missing = (wanted.unionByName(there).groupBy(*SALE_LINE_COLUMNS).agg(F.sum("copies").alias("missing"))
                .where("missing > 0"))
     return missing.select(*SALE_LINE_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "missing"))).drop("col")
 
 
+def add_lines(spark: SparkSession, store: Store, lines: DataFrame, start: dt.datetime) -> None:
+    """Write lines to the silver zone as an increment of ``start``, then append it to the fact."""
+    rows = lines.withColumns(audit_columns(F.lit(start))).withColumns(partition_columns(F.col("order_date")))
+    rows.write.mode("errorifexists").parquet(silver_folder(store, start))
+    append_gold(spark, store, start)
+
+
 def backfill_late_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_rows: DataFrame,
                         delivery_contract: DataFrame) -> None:
     """Add the late and undated lines that the watermark held back; a second backfill adds nothing.
@@ -42,14 +53,11 @@ def backfill_late_sales(spark: SparkSession, store: Store, sale_files: DataFrame
     """
     finish_appends(spark, store)
     settled = spark.read.schema(SETTLED).parquet(settled_folder(store))
-    verdicts = (sales.file_verdicts(sale_files, *sales.contract_of(delivery_contract))
-                .join(settled, "file_id", "left_semi"))
+    known = without_recalled(spark, store, sale_files).join(settled, "file_id", "left_semi")
+    verdicts = sales.file_verdicts(known, *sales.contract_of(delivery_contract))
     with StageRun(spark, store, "sales_backfill", "gold") as run:
-        lines = missing_late_lines(store.read(spark, SALES_TABLE), sale_rows, verdicts)
-        rows = (lines.withColumns(audit_columns(F.lit(run.start)))
-                .withColumns(partition_columns(F.col("order_date"))))
-        rows.write.mode("errorifexists").parquet(silver_folder(store, run.start))
-        append_gold(spark, store, run.start)
+        accepted = sales.sales_bronze(sale_rows, verdicts)
+        add_lines(spark, store, missing_lines(store.read(spark, SALES_TABLE), accepted), run.start)
         run.message = "Added the late sales lines that the fact lacked."
 
 
@@ -63,15 +71,9 @@ def compact_fact(spark: SparkSession, store: Store) -> DataFrame:
     with StageRun(spark, store, "sales_compaction", "gold") as run:
         crowded = before.where(F.col("files") > files_for(F.col("n_rows"))).select(*PARTITION_COLUMNS).collect()
         if crowded:
-            chosen = F.lit(False)
-            for month in crowded:  # literals, so that only these months are read
-                own = F.lit(True)
-                for column in PARTITION_COLUMNS:
-                    own = own & F.col(column).eqNullSafe(F.lit(month[column]))
-                chosen = chosen | own
             copy = store.path("silver", "sales_compaction", f"id={run.start.strftime('%Y%m%dT%H%M%S%f')}")
             fact = spark.read.schema(SALES_TABLE.schema).parquet(store.path(SALES_TABLE.folder))
-            fact.where(chosen).write.mode("errorifexists").parquet(copy)
+            fact.where(in_months(crowded)).write.mode("errorifexists").parquet(copy)
             note(spark, store, copy, False)
             put_in_place(spark, store, copy)
         run.message = f"Rewrote {len(crowded)} months of the sales fact."

@@ -20,6 +20,7 @@ from ledgerline.pipelines.fact_upkeep import backfill_late_sales, compact_fact
 from ledgerline.pipelines.feeds_job import load_feeds
 from ledgerline.pipelines.history_job import add_to_history, customer_versions
 from ledgerline.pipelines.parted_table import MergeCounts, PartedTable
+from ledgerline.pipelines.repair_job import repair_rejected_files
 from ledgerline.pipelines.sales_job import load_sales
 from ledgerline.pipelines.store import (CUSTOMERS_TABLE, FEED_CONFIG_TABLE, QUARANTINE_TABLE, SALES_TABLE,
                                         WEATHER_TABLE, Store, TableSpec)
@@ -181,6 +182,16 @@ def late_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark, SALES_TABLE).select(*FACT_COLUMNS)
 
 
+def rejected_files_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered sales file, then add the rejected ones that can be read after all; returns the fact table."""
+    src = Inputs(spark, folder)
+    store = new_store(spark, "rejected_files_repair")
+    load_feed_config(spark, store, src.feed_config)
+    load_sales(spark, store, src.sale_files, src.sale_rows, src.delivery_contract)
+    repair_rejected_files(spark, store, src.sale_files, src.sale_rows, src.delivery_contract)
+    return store.read(spark, SALES_TABLE).select(*FACT_COLUMNS)
+
+
 def compact_sales_fact(spark: SparkSession, folder: str, runs_per_load: int = 4) -> DataFrame:
     """Load the sales files in several loads, then merge the small files that they leave."""
     src = Inputs(spark, folder)

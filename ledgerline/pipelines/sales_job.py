@@ -35,6 +35,7 @@ from ledgerline.functions.columns import audit_columns, partition_columns, utc_d
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.pipelines.compaction import finish_compactions
 from ledgerline.pipelines.config_job import set_watermark
+from ledgerline.pipelines.recalls import without_recalled
 from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, failure_logged, log_frame
 from ledgerline.plans import sales
 from ledgerline.plans.config import active_feed, sales_start_watermark
@@ -43,6 +44,7 @@ from ledgerline.sources.deliveries import list_files, read_deliveries
 
 SETTLED = "file_id long"
 APPENDS = "increment string, complete boolean"
+REPAIRS = "lh_created_date timestamp"
 BRONZE, SILVER, GOLD = "sales_bronze", "sales_silver", "sales_gold"
 
 
@@ -52,19 +54,29 @@ class SalesLoadResult:
     watermark: dt.date | None
 
 
-def fact_latest_date(spark: SparkSession, store: Store) -> dt.date | None:
-    """Greatest order date in the fact, reading only its newest monthly partition."""
+def fact_latest_date(spark: SparkSession, store: Store, mark: dt.date | None) -> dt.date | None:
+    """Greatest order date that loads brought into the fact, if it is after ``mark``.
+
+    Months before the mark are not read.  Lines of repaired files don't count: they are
+    added whatever their date and must not hold back later deliveries.
+    """
     fact = store.read(spark, SALES_TABLE)
     if fact is None:
         return None
-    months = [dict(part.split("=") for part in row[0].split("/"))  # the catalog's list, not the rows
-              for row in spark.sql(f"SHOW PARTITIONS {store.qualified(SALES_TABLE)}").collect()]
-    newest = max(((int(m["part_year"]), int(m["part_month"])) for m in months if m["part_year"].isdigit()), default=None)
-    if not newest:
-        return None
-    year, month = newest
-    return (fact.where((F.col("part_year") == year) & (F.col("part_month") == month))
-            .agg(F.max("order_date")).first()[0])
+    if mark is not None:
+        year, month = F.col("part_year"), F.col("part_month")
+        fact = fact.where(((year > mark.year) | ((year == mark.year) & (month >= mark.month))) & (F.col("order_date") > mark))
+    try:
+        repairs = spark.read.schema(REPAIRS).parquet(repairs_folder(store))
+        fact = fact.join(F.broadcast(repairs), "lh_created_date", "left_anti")  # one row per repair
+    except AnalysisException:
+        pass
+    return fact.agg(F.max("order_date")).first()[0]
+
+
+def repairs_folder(store: Store) -> str:
+    """Small table with the instant of each repair of rejected files, which all its fact rows carry."""
+    return store.path("silver", "sales_repairs")
 
 
 def pending_run_days(spark: SparkSession, store: Store, verdicts: DataFrame) -> list[dt.date]:
@@ -231,7 +243,7 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
     """Load every pending delivery day (or the next ``max_runs`` of them) into the fact.
 
     An append that an earlier load left half-finished is completed first.  A feed
-    without an active config row is skipped.
+    without an active config row is skipped, and so are recalled files.
     """
     config = store.read(spark, FEED_CONFIG_TABLE)
     if config is None:
@@ -239,6 +251,7 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
     if active_feed(config, "sales").isEmpty():
         return SalesLoadResult([], None)
     finish_appends(spark, store)
+    sale_files = without_recalled(spark, store, sale_files)
     header, types = sales.contract_of(delivery_contract)
     verdicts = sales.file_verdicts(sale_files, header, types)
     days = pending_run_days(spark, store, verdicts)
@@ -248,7 +261,7 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
         return SalesLoadResult([], sales_start_watermark(config))
 
     configured = sales_start_watermark(config)
-    fact_latest = fact_latest_date(spark, store)
+    fact_latest = fact_latest_date(spark, store, configured)
     start_mark = max([d for d in (configured, fact_latest) if d is not None], default=None)
     instant = dt.datetime.now(dt.timezone.utc)
     day_rows = _day_frame(spark, days)

@@ -239,7 +239,7 @@ def duplicate_sale_lines(sale_rows: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def _line_hash(salt: int) -> Column:
+def line_hash(salt: int) -> Column:
     """A 64-bit hash of the six data columns that tells NULL apart from any value."""
     parts = [F.lit(salt)]
     for c in SALE_LINE_COLUMNS:
@@ -259,8 +259,8 @@ def resent_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """
     prints = (sale_rows.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.sum(_line_hash(1)).alias("h1"),
-                   F.sum(_line_hash(2)).alias("h2")))
+                   F.sum(line_hash(1)).alias("h1"),
+                   F.sum(line_hash(2)).alias("h2")))
     files = sale_files.select("file_id", "file_name", "delivered_at").join(prints, "file_id")
     first = (files.groupBy("n_rows", "h1", "h2")
              .agg(F.min(F.struct("delivered_at", "file_id")).alias("_first")))
