@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.text import keep, spaced_words
+from ledgerline.llm.text import keep, releasing, spaced_words
 
 CLASS_RATIO = 1.5  # sizes of one class differ by no more
 NO_ID = -(1 << 63)  # stands for a null id
@@ -206,8 +206,8 @@ def similar_pairs(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, width
     whole shingle sets are shuffled.
     """
     likely = keep(pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
-                  .mapInArrow(lambda it: likely_pairs(it, percent), "a long, b long"), "likely-pairs")
-    sets = keep(texts_of(texts, likely).mapInArrow(lambda it: set_rows(it, width), SETS), "shingles")
+                  .mapInArrow(lambda it: releasing(likely_pairs(it, percent)), "a long, b long"), "likely-pairs")
+    sets = keep(texts_of(texts, likely).mapInArrow(lambda it: releasing(set_rows(it, width)), SETS), "shingles")
     left, right = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     return (likely.join(left, "a").join(right, "b")
@@ -325,7 +325,7 @@ def links_by_product(texts: DataFrame, likely: DataFrame, labels: DataFrame, wid
                    .select("id", "cluster", F.coalesce("component_id", "id").alias("group")), "cluster-members")
     parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
     sets = texts_of(texts, members.select(F.col("id").alias("a"), F.col("id").alias("b")))
-    sets = keep(sets.mapInArrow(lambda it: set_rows(it, width), SETS), "shingles")
+    sets = keep(sets.mapInArrow(lambda it: releasing(set_rows(it, width)), SETS), "shingles")
     dealt = (members.join(sets, "id").join(parts, "cluster")
              .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
@@ -345,7 +345,7 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     met = Window.partitionBy("key", "part").orderBy("id")
-    rows = (texts.mapInArrow(lambda it: block_rows(it, width, percent), ROWS)
+    rows = (texts.mapInArrow(lambda it: releasing(block_rows(it, width, percent)), ROWS)
             .withColumn("shared", F.col("shared") | F.lag("id").over(met).isNotNull() | F.lead("id").over(met).isNotNull())
             .withColumn("hub", F.when(F.col("hub") == F.col("id"), F.first("id").over(met)).otherwise(F.col("hub")))
             .filter("whole or shared").select("key", "id", "hub", "size", "whole"))
@@ -357,7 +357,7 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = wholes.filter("size > 0 and id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     pairs = keep(pairs, "pairs")
     # Every document that shares a block is in one of these pairs, so the sketches serve all steps.
-    sketches = keep(texts_of(texts, pairs).mapInArrow(lambda it: sketch_rows(it, width),
+    sketches = keep(texts_of(texts, pairs).mapInArrow(lambda it: releasing(sketch_rows(it, width)),
                                                       "id long, size long, sketch binary"), "sketches")
     links = keep(links.union(similar_pairs(texts, sketches, pairs, width, percent)), "similar")
     labels = connected_components(links)

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerline.llm.text import keep
+from ledgerline.llm.text import keep, releasing
 
 PAIR_BUCKETS = 256
 FIELD_BUCKETS = 32
@@ -166,7 +166,7 @@ def sum_over(others: DataFrame, of_batch: Callable[[tuple[np.ndarray, np.ndarray
         totals = parts.sort_values("part")["total"]
         return pd.DataFrame({"part": parts["part"].min(), "total": [sum(map(np.frombuffer, totals)).tobytes()]}, index=[0])
 
-    found = others.mapInPandas(add, "total binary").withColumn("part", F.spark_partition_id())
+    found = others.mapInPandas(lambda it: releasing(add(it)), "total binary").withColumn("part", F.spark_partition_id())
     parts = others.rdd.getNumPartitions()
     if parts > 64:  # the driver gets a few sums, however many tasks there are
         found = found.groupBy((F.col("part") % math.isqrt(parts)).alias("group")).applyInPandas(merge, "part int, total binary")
@@ -270,7 +270,7 @@ def sample_views(docs: DataFrame, ids: DataFrame) -> tuple[tuple[np.ndarray, np.
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "views": to_bytes(batch)})
 
     rows = (docs.join(F.broadcast(ids), "id")
-            .mapInPandas(views, "id long, label double, views binary").toPandas())
+            .mapInPandas(lambda it: releasing(views(it)), "id long, label double, views binary").toPandas())
     rows = rows.sort_values(["id", "label"], ignore_index=True)
     return from_bytes(rows["views"]), rows["label"].to_numpy(float)
 
@@ -284,7 +284,7 @@ def unlabelled_views(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / (1 << 20)
-    found = docs.withColumn("draw", draw).mapInPandas(views, f"id {kind}, draw double, views binary")
+    found = docs.withColumn("draw", draw).mapInPandas(lambda it: releasing(views(it)), f"id {kind}, draw double, views binary")
     return keep(found.join(known.select("id"), "id", "left_anti").select("draw", "views"), "unlabelled-views")
 
 

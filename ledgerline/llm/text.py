@@ -6,6 +6,10 @@ bytes of all other characters pass through unchanged.
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.session import scratch_folder
@@ -25,6 +29,18 @@ def spaced_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def releasing(rows: Iterable) -> Iterator:
+    """Pass on a task's rows, then give freed memory back to the system.
+
+    Spark keeps Python workers for later tasks.  Without this, an idle worker goes on
+    holding what its largest task once took, which the executor then lacks.
+    """
+    yield from rows
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.CDLL(None), "malloc_trim"):  # only in the GNU C library
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and return the written table.
 
