@@ -167,15 +167,26 @@ def write_silver_day(spark: SparkSession, store: Store, sale_files: DataFrame, s
     return spark.read.schema(SALES_TABLE.schema).parquet(target)
 
 
-def append_gold(spark: SparkSession, store: Store, instant: dt.datetime) -> None:
+def append_gold(spark: SparkSession, store: Store, instant: dt.datetime, files: DataFrame | None = None) -> None:
     """Append this load's written increments to the fact."""
-    append_increment(spark, store, silver_folder(store, instant))
+    append_increment(spark, store, silver_folder(store, instant), files)
 
 
-def append_increment(spark: SparkSession, store: Store, increment: str) -> None:
-    """Append a written increment, noting when the append begins and when it is complete."""
+def append_increment(spark: SparkSession, store: Store, increment: str, files: DataFrame | None = None) -> None:
+    """Append a written increment, noting when the append begins and when it is complete.
+
+    ``files`` (``run_day``, ``file``) names the runs that share data files; by default all do.
+    """
     note_append(spark, store, increment, False)
-    append_rows(spark, store, spark.read.schema(SALES_TABLE.schema).parquet(increment).select(*sales.FACT_COLUMNS))
+    rows = spark.read.schema(SALES_TABLE.schema).parquet(increment)
+    if files is None:
+        append_rows(spark, store, rows.select(*sales.FACT_COLUMNS))
+    else:
+        # A task has the rows of one file and of every twelfth month, so no two files are merged.
+        month = F.coalesce(F.col("part_month"), F.lit(0)) % 12
+        dealt = rows.join(F.broadcast(files), "run_day").withColumn("task", (F.col("file") * 12 + month).cast("int"))
+        n_tasks = 12 * (files.agg(F.max("file")).first()[0] + 1)
+        write_fact(spark, store, dealt.repartitionById(n_tasks, F.col("task")).select(*sales.FACT_COLUMNS))
     note_append(spark, store, increment, True)
 
 
@@ -190,7 +201,12 @@ def is_appended(spark: SparkSession, store: Store, increment: str) -> bool:
 def append_rows(spark: SparkSession, store: Store, rows: DataFrame) -> None:
     # One task per monthly partition would serialise a hot month; rebalance spreads
     # the rows over right-sized files instead.
-    (rows.hint("rebalance", *SALES_TABLE.partition_by).write.mode("append")
+    write_fact(spark, store, rows.hint("rebalance", *SALES_TABLE.partition_by))
+
+
+def write_fact(spark: SparkSession, store: Store, rows: DataFrame) -> None:
+    """Append rows to the fact, in files as the rows are dealt to tasks."""
+    (rows.write.mode("append")
      .partitionBy(*SALES_TABLE.partition_by).parquet(store.path(SALES_TABLE.folder)))
     store.register(spark, SALES_TABLE, store.path(SALES_TABLE.folder))
     spark.catalog.recoverPartitions(store.table_name(SALES_TABLE))
@@ -239,9 +255,13 @@ def keep_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_rows: DataFrame,
-               delivery_contract: DataFrame, max_runs: int | None = None) -> SalesLoadResult:
+               delivery_contract: DataFrame, max_runs: int | None = None,
+               runs_per_file: int | None = None) -> SalesLoadResult:
     """Load every pending delivery day (or the next ``max_runs`` of them) into the fact.
 
+    With ``runs_per_file``, every so many runs get data files of their own, as if they had
+    been loaded one after another; by default a load writes as few files as it can.
+
     An append that an earlier load left half-finished is completed first.  A feed
     without an active config row is skipped, and so are recalled files.
     """
@@ -282,7 +302,9 @@ def load_sales(spark: SparkSession, store: Store, sale_files: DataFrame, sale_ro
         log_runs(store, SILVER, "silver", run_files, start, "Wrote the increment")
 
     with failure_logged(spark, store, GOLD, "gold") as start:
-        append_gold(spark, store, instant)
+        files = None if runs_per_file is None else spark.createDataFrame(
+            [(day, i // runs_per_file) for i, day in enumerate(days)], "run_day date, file int")
+        append_gold(spark, store, instant, files)
         after = plan.runs.agg(F.max("watermark_after")).first()[0]
         if after is not None and after != configured:
             set_watermark(spark, store, "sales", after)
