@@ -23,6 +23,8 @@ from ledgerline.operators.watermark import newer_than, run_watermarks
 
 FACT_COLUMNS = SALE_LINE_COLUMNS + ["lh_created_date", "lh_updated_date", "part_year", "part_month"]
 
+LINES_PER_TASK = 500_000  # lines that one task groups
+
 LOADED, LATE, REJECTED = "loaded", "late", "rejected"
 
 
@@ -233,9 +235,14 @@ def sales_watermark(config: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def duplicate_sale_lines(sale_rows: DataFrame) -> DataFrame:
-    """Lines that occur more than once in the same file, with their number of copies."""
+    """Lines that occur more than once in the same file, with their number of copies.
+
+    Few lines repeat, so grouping them where they are read would only fill memory.  They are
+    dealt by their values first, to as many tasks as keep each one's share small.
+    """
     keys = ["file_id"] + SALE_LINE_COLUMNS
-    return (sale_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    n_tasks = max(sale_rows.count() // LINES_PER_TASK + 1, sale_rows.sparkSession.sparkContext.defaultParallelism)
+    return (sale_rows.select(*keys).repartition(n_tasks, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

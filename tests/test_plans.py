@@ -5,8 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import queries as q
+from ledgerline.plans import sales
+from tests.builders import SALE_ROWS, d
 
 
 def plan_text(df) -> str:
@@ -52,3 +55,13 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, small_folder, name):
 def test_declarative_plans_stay_in_the_jvm(spark, small_folder, name):
     plan = plan_text(getattr(q, name)(spark, small_folder))
     assert not re.search(r"PythonUDF|ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
+
+
+def test_more_sale_lines_are_grouped_by_more_tasks(spark, monkeypatch):
+    # Made-up lines, each twice.
+    lines = spark.createDataFrame([(1, n % 2000, 1, 1, 1, 1.5, d("2024-01-01")) for n in range(4000)], SALE_ROWS)
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    found = sales.duplicate_sale_lines(lines)
+    assert re.search(r"hashpartitioning\(.*, 41\)", plan_text(found))
+    assert found.select(F.spark_partition_id()).distinct().count() > 30
+    assert found.count() == 2000 and found.where("copies != 2").isEmpty()
