@@ -109,7 +109,7 @@ def land_bronze(store: Store, plan: sales.SalesRuns, start: dt.datetime, report:
     """Write conforming files' lines per run day and log every rejected file with its differences."""
     accepted = plan.lines.where(F.col("conforms")).select("file_id", *SALE_LINE_COLUMNS, "run_day")
     (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_day").option("header", "true").csv(store.path("bronze", "sales")))
+     .partitionBy("run_day").option("header", "true").option("compression", "gzip").csv(store.path("bronze", "sales")))
     differences = F.concat_ws(
         "; ",
         F.when(F.size("missing_columns") > 0, F.concat(F.lit("missing "), F.concat_ws(", ", "missing_columns"))),

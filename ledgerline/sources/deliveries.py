@@ -78,7 +78,8 @@ def read_deliveries(files: DataFrame, header: list[str], types: list[str]) -> De
     headed = files.join(first, "path", "left").withColumn("header", split_header(F.col("header_line")))
 
     agreed = headed.where(F.col("header") == F.lit(header)).select("path", "file_id", "header_line")
-    lines = (text.join(agreed, "path")
+    # One row per new file: broadcast, or all text would be shuffled by its path.
+    lines = (text.join(F.broadcast(agreed), "path")
              .withColumn("fields", parsed(F.col("value"), header)))
     is_header = F.col("value") == F.col("header_line")
     unreadable = [F.bool_or(~is_header & (F.col("fields._malformed").isNotNull() | (

@@ -1,7 +1,10 @@
 """Loading delivered CSV files: whole files are accepted or rejected, and none is loaded twice."""
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 
 import pytest
 
@@ -49,6 +52,15 @@ def test_each_file_gets_a_verdict(spark, inbound):
     assert rows["b/sales_1.csv"].delivered_at.day == 2
 
 
+def test_lines_are_not_shuffled_by_their_file(spark, inbound):
+    lines = read_deliveries(list_files(spark, inbound, "*.csv"), HEADER.split(","), TYPES).lines
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lines.explain()
+    joins = re.findall(r"(\w+Join) \[path", out.getvalue())
+    assert joins and joins[0] == "BroadcastHashJoin"
+
+
 def test_folder_is_loaded_once(spark, inbound, odd_folder, tmp_path):
     store = Store(str(tmp_path / "lake"), database="csv_folder")
     load_feed_config(spark, store, read_raw(spark, odd_folder, "feed_config"))
