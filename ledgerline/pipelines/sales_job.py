@@ -29,21 +29,21 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerline.functions.columns import audit_columns, partition_columns, utc_date
 from ledgerline.functions.schemas import SALE_LINE_COLUMNS
 from ledgerline.pipelines.compaction import finish_compactions
 from ledgerline.pipelines.config_job import set_watermark
 from ledgerline.pipelines.recalls import without_recalled
-from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, failure_logged, log_frame
+from ledgerline.pipelines.store import FEED_CONFIG_TABLE, SALES_TABLE, Store, failure_logged, log_frame, one_row
 from ledgerline.plans import sales
 from ledgerline.plans.config import active_feed, sales_start_watermark
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.deliveries import list_files, read_deliveries
 
 SETTLED = "file_id long"
-APPENDS = "increment string, complete boolean"
+APPENDS = T.StructType([T.StructField("increment", T.StringType()), T.StructField("complete", T.BooleanType())])
 REPAIRS = "lh_created_date timestamp"
 BRONZE, SILVER, GOLD = "sales_bronze", "sales_silver", "sales_gold"
 
@@ -219,7 +219,7 @@ def appends_folder(store: Store) -> str:
 
 
 def note_append(spark: SparkSession, store: Store, increment: str, complete: bool) -> None:
-    spark.createDataFrame([(increment, complete)], APPENDS).coalesce(1).write.mode("append").parquet(appends_folder(store))
+    one_row(spark, APPENDS, increment, complete).write.mode("append").parquet(appends_folder(store))
 
 
 def finish_appends(spark: SparkSession, store: Store) -> int:

@@ -72,6 +72,12 @@ VERSIONS = T.StructType([T.StructField("version", T.IntegerType()),
                          T.StructField("tag", T.StringType())])
 
 
+def one_row(spark: SparkSession, schema: T.StructType, *values) -> DataFrame:
+    """A single row to append to a small table; unlike ``createDataFrame``, it takes no Python worker."""
+    return spark.range(0, 1, 1, 1).select(*[
+        F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(schema.fields, values)])
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -191,8 +197,8 @@ class Store:
         # A stopped write leaves its folder behind; a name of its own keeps it out of later writes' way.
         location = f"{base}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         rows.select(*[f.name for f in spec.schema.fields]).write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(version, location, dt.datetime.now(dt.timezone.utc), tag)], VERSIONS) \
-            .coalesce(1).write.mode("append").parquet(f"{base}/_versions")
+        one_row(spark, VERSIONS, version, location, dt.datetime.now(dt.timezone.utc), tag) \
+            .write.mode("append").parquet(f"{base}/_versions")
         if self.exists(spark, spec):
             spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{location}'")
             spark.catalog.refreshTable(self.table_name(spec))
@@ -227,8 +233,8 @@ class Store:
                  message: str, file_name: str | None = None) -> None:
         """Append one audit row for a stage run."""
         end, stage = dt.datetime.now(dt.timezone.utc), self.stage_name(stage)
-        row = (self.project, file_name, stage, f"/jobs/{zone}/{stage}", status, zone, start, end, message)
-        self.append_log(spark.createDataFrame([row], RUN_LOG))
+        self.append_log(one_row(spark, RUN_LOG, self.project, file_name, stage, f"/jobs/{zone}/{stage}", status, zone,
+                                start, end, message))
 
 
 class StageRun:

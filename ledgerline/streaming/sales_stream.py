@@ -33,7 +33,7 @@ from ledgerline.functions.schemas import SALE_LINE_COLUMNS, SALES_FACT
 from ledgerline.operators.watermark import newer_than, run_watermarks
 from ledgerline.pipelines.config_job import set_watermark
 from ledgerline.pipelines.sales_job import append_increment, finish_appends, is_appended
-from ledgerline.pipelines.store import FEED_CONFIG_TABLE, Store, log_frame
+from ledgerline.pipelines.store import FEED_CONFIG_TABLE, Store, log_frame, one_row
 from ledgerline.plans import sales
 from ledgerline.plans.config import sales_start_watermark
 from ledgerline.session import checkpoint_root
@@ -76,7 +76,7 @@ class SalesStreamLoader:
                 return start[0]["latest_order_date"]
         config = self.store.read(spark, FEED_CONFIG_TABLE)
         mark = sales_start_watermark(config) if config is not None else None
-        self._write_state(spark.createDataFrame([(None, mark, START_BATCH)], STATE))
+        self._write_state(one_row(spark, STATE, None, mark, START_BATCH))
         return mark
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
