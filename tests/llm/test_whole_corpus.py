@@ -174,3 +174,22 @@ def test_deeply_nested_page(spark):
     start = time.perf_counter()
     assert html_text.extract_text(pages).first().text.startswith("Text of the article")
     assert time.perf_counter() - start < 30
+
+
+def test_words_of_many_texts_are_encoded_and_aligned_together():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        known = token_alignment.Tokenizers(a.read(), b.read())
+    # Made-up texts: shared words, white space in odd places, and one that can't be given back.
+    texts = [f"word{n} token{n % 7}ization of shared  words\n\nand lines{n}" for n in range(50)] + ["", " ", "a ", "ﬁ ﬁne"]
+    calls, encoder = [], known.a
+    known.a = type("Counted", (), {"encode_ordinary": lambda _, text: calls.append(text) or encoder.encode_ordinary(text)})()
+    docs, (pairs, places, links) = token_alignment.align_texts(known, texts)
+    assert sum("\n" not in text for text in calls) <= 5  # not one call for each of the words
+    found = dict(zip(zip(pairs.tolist(), places.tolist()), links.tolist()))
+    alone = {}
+    for place, text in enumerate(texts):
+        [doc], (pairs, _, links) = token_alignment.align_texts(known, [text])
+        assert doc == docs[place]
+        alone |= dict(zip(((pair, place) for pair in pairs.tolist()), links.tolist()))
+    assert found == alone
