@@ -209,8 +209,6 @@ def write_fact(spark: SparkSession, store: Store, rows: DataFrame) -> None:
     (rows.write.mode("append")
      .partitionBy(*SALES_TABLE.partition_by).parquet(store.path(SALES_TABLE.folder)))
     store.register(spark, SALES_TABLE, store.path(SALES_TABLE.folder))
-    spark.catalog.recoverPartitions(store.table_name(SALES_TABLE))
-    spark.catalog.refreshTable(store.table_name(SALES_TABLE))
 
 
 def appends_folder(store: Store) -> str:

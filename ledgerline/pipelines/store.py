@@ -212,7 +212,7 @@ class Store:
         """Create the empty audit log table if it is absent."""
         base = self.path(RUN_LOG_TABLE.folder)
         if self.current_location(spark, RUN_LOG_TABLE) is None:
-            spark.createDataFrame([], RUN_LOG).coalesce(1).write.mode("append").parquet(base)
+            one_row(spark, RUN_LOG, *[None] * len(RUN_LOG)).where("false").write.mode("append").parquet(base)
         self.register(spark, RUN_LOG_TABLE, base)
 
     def append_log(self, rows: DataFrame) -> None:

@@ -67,9 +67,9 @@ class MonthlyTotalsLoader:
                 seen.alias("s"), _same_month("p", "s") & (F.col("p.order_id") == F.col("s.order_id")), "left_anti")
         except AnalysisException:
             fresh = pairs
-        fresh = fresh.checkpoint()
-        (fresh.withColumns({"stream": F.lit(stream), "load_batch": F.lit(batch_id).cast("long")}).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("stream", "load_batch").parquet(pairs_path))
+        own_path = f"{pairs_path}/stream={stream}/load_batch={batch_id}"
+        fresh.select(*MONTH, "order_id").write.mode("overwrite").parquet(own_path)
+        fresh = spark.read.schema(T.StructType(PAIRS.fields[:3])).parquet(own_path)
         new_orders = fresh.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("n_new"))
         delta = per_month.alias("m").join(new_orders.alias("o"), _same_month("m", "o"), "full_outer").select(
             F.coalesce(F.col("m.part_year"), F.col("o.part_year")).alias("part_year"),

@@ -79,32 +79,42 @@ class SalesStreamLoader:
         self._write_state(one_row(spark, STATE, None, mark, START_BATCH))
         return mark
 
+    def _arrived_files(self, batch: DataFrame) -> DataFrame:
+        """The files that a micro-batch has lines of, with their verdict by the list of deliveries as it is now."""
+        verdicts = sales.file_verdicts(self.read_files(), *self.contract)
+        latest = batch.groupBy("file_id").agg(F.max("order_date").alias("latest_order_date"))
+        listed = verdicts.select("file_id", "file_name", F.col("delivered_day").alias("run_day"), "conforms",
+                                 F.lit(True).alias("listed"))
+        return latest.join(listed, "file_id", "left").withColumns(
+            {c: F.coalesce(F.col(c), F.lit(False)) for c in ("conforms", "listed")})
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         instant = dt.datetime.now(dt.timezone.utc)
         state = self._state_before(spark, batch_id)
         start = self._start_mark(spark, state)
-        verdicts = sales.file_verdicts(self.read_files(), *self.contract)  # the list as it is now
-        files = verdicts.select("file_id", "file_name", "conforms", F.col("delivered_day").alias("run_day"))
-        lines = batch.select("file_id", *SALE_LINE_COLUMNS).join(files, "file_id", "left") \
-            .withColumn("conforms", F.coalesce(F.col("conforms"), F.lit(False))).checkpoint()
+        files = self._arrived_files(batch).checkpoint()  # one row per file, from which all but the lines follows
+        lines = batch.select("file_id", *SALE_LINE_COLUMNS)
 
         # Quarantine lines of files that do not conform (and of unknown files).
-        (lines.where(~F.col("conforms")).select("file_id", *SALE_LINE_COLUMNS)
-         .withColumn("load_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
-         .option("header", "true").csv(self._folder(spark, "quarantine", "sales")))
-
-        accepted = lines.where(F.col("conforms"))
-        seen = accepted.groupBy("run_day").agg(F.max("order_date").alias("latest_order_date")) \
+        rejected = files.where(~F.col("conforms"))
+        if not rejected.isEmpty():
+            same_file = F.col("l.file_id").eqNullSafe(F.col("r.file_id"))
+            (lines.alias("l").join(F.broadcast(rejected.select("file_id").alias("r")), same_file).select("l.*")
+             .withColumn("load_batch", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
+             .option("header", "true").csv(self._folder(spark, "quarantine", "sales")))
+
+        accepted = files.where(F.col("conforms"))
+        seen = accepted.groupBy("run_day").agg(F.max("latest_order_date").alias("latest_order_date")) \
             .withColumn("batch", F.lit(batch_id).cast("long"))
         self._write_state(seen)
         days = seen if state is None else state.where(F.col("batch") != START_BATCH).unionByName(seen)
         per_day = days.groupBy("run_day").agg(F.max("latest_order_date").alias("latest_order_date"))
-        runs = run_watermarks(per_day, start)
+        runs = run_watermarks(per_day, start).checkpoint()
 
-        loaded = (accepted.join(F.broadcast(runs.select("run_day", "watermark")), "run_day")
-                  .where(newer_than(F.col("order_date"), F.col("watermark"))))
+        marks = accepted.select("file_id", "run_day").join(F.broadcast(runs), "run_day").select("file_id", "watermark")
+        loaded = lines.join(F.broadcast(marks), "file_id").where(newer_than(F.col("order_date"), F.col("watermark")))
         increment = f"{self._folder(spark, *INCREMENTS)}/batch={batch_id}"
         finish_appends(spark, self.store)
         if not is_appended(spark, self.store, increment):
@@ -116,15 +126,13 @@ class SalesStreamLoader:
         if after is not None and after != start:
             set_watermark(spark, self.store, "sales", after)
 
-        batch_files = lines.select("file_id").distinct()
-        report = verdicts.select("file_id", "file_name", "conforms").join(batch_files, "file_id", "left_semi")
         status = F.when(F.col("conforms"), F.lit("success")).otherwise(F.lit("fail"))
         message = F.when(F.col("conforms"), F.concat(F.lit("Streamed "), F.col("file_name"), F.lit(" into the fact.")))\
             .otherwise(F.concat(F.lit("Quarantined "), F.col("file_name"), F.lit(": schema does not match.")))
         stage = F.when(F.col("conforms"), F.lit("sales_gold")).otherwise(F.lit("sales_bronze"))
         zone = F.when(F.col("conforms"), F.lit("gold")).otherwise(F.lit("bronze"))
-        self.store.append_log(report.select(*log_frame(self.store, stage, zone, status, instant, message,
-                                                       F.col("file_name"))))
+        self.store.append_log(files.where("listed").select(
+            *log_frame(self.store, stage, zone, status, instant, message, F.col("file_name"))))
 
 
 def start_sales_stream(spark: SparkSession, store: Store, landing: str, checkpoint: str,

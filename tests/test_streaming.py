@@ -4,19 +4,21 @@ import glob
 import json
 import os
 import uuid
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ledgerline import queries as q
 from ledgerline.pipelines.config_job import load_feed_config
 from ledgerline.pipelines.fact_upkeep import compact_fact
-from ledgerline.pipelines.store import CUSTOMERS_TABLE, SALES_TABLE, Store
+from ledgerline.pipelines.store import CUSTOMERS_TABLE, RUN_LOG_TABLE, SALES_TABLE, Store
 from ledgerline.sources.tables import Inputs
 from ledgerline.streaming.dimension_stream import start_customer_stream
 from ledgerline.streaming.monthly_stream import monthly_totals, start_monthly_sales_stream
-from ledgerline.streaming.sales_stream import start_sales_stream, streamed_increments
-from tests.builders import RESPONSES, customer, ts
+from ledgerline.streaming.sales_stream import SalesStreamLoader, start_sales_stream, streamed_increments
+from tests.builders import CONTRACT_HEADER, CONTRACT_TYPES, RESPONSES, SALE_FILES, SALE_ROWS, customer, d, ts
 from tests.conftest import data_root
 
 
@@ -60,6 +62,31 @@ def test_sales_stream_with_restart_equals_batch_load(spark, tmp_path, folder):
     assert same_rows(monthly_totals(spark, store), q.monthly_sales(spark, folder))
 
 
+def test_a_micro_batch_keeps_notes_of_its_files_only(spark, tmp_path, folder):
+    files = [(1, "good.csv", ts(2024, 1, 1), CONTRACT_HEADER, CONTRACT_TYPES),
+             (2, "short.csv", ts(2024, 1, 1), CONTRACT_HEADER[:3], CONTRACT_TYPES[:3])]
+    lines = [(file_id, n, 1, 1, 1, 1.0, d("2024-01-01")) for file_id in (1, 2, 3, None) for n in range(50)]  # made up
+    store = Store(str(tmp_path / "store"), database=f"notes_{uuid.uuid4().hex[:8]}")
+    first_load = Inputs(spark, folder).feed_config.withColumn("last_load_date", F.lit(None).cast("string"))
+    load_feed_config(spark, store, first_load)
+    loader = SalesStreamLoader(store, lambda: spark.createDataFrame(files, SALE_FILES), CONTRACT_HEADER, CONTRACT_TYPES)
+    kept, checkpoint = [], DataFrame.checkpoint
+
+    def counted(frame, *args):
+        kept.append(checkpoint(frame, *args))
+        return kept[-1]
+
+    with mock.patch.object(DataFrame, "checkpoint", counted):
+        loader(spark.createDataFrame(lines, SALE_ROWS), 0)
+    assert max(frame.count() for frame in kept) <= 4
+    assert sorted(r.order_id for r in store.read(spark, SALES_TABLE).collect()) == list(range(50))
+    quarantine = spark.read.option("header", "true").csv(store.path("quarantine", "sales"))
+    assert {(r.file_id, r["count"]) for r in quarantine.groupBy("file_id").count().collect()} == {
+        ("2", 50), ("3", 50), (None, 50)}
+    log = store.read(spark, RUN_LOG_TABLE).where("file_name IS NOT NULL").collect()
+    assert sorted((r.file_name, r.notebook_status) for r in log) == [("good.csv", "success"), ("short.csv", "fail")]
+
+
 def test_customer_stream_equals_batch_dimension(spark, tmp_path, folder):
     src = Inputs(spark, folder)
     store = Store(str(tmp_path / "store"), database=f"cstream_{uuid.uuid4().hex[:8]}")
