@@ -1,6 +1,10 @@
 """Reports on small made-up facts, with results worked out by hand."""
 
+import contextlib
 import datetime as dt
+import io
+import itertools
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -43,3 +47,25 @@ def test_watermark_on_days_without_accepted_files(spark):
     assert [tuple(r) for r in got.collect()] == [
         (days[0], mark[0], mark[0], 0, 0, 1), (days[1], mark[0], mark[1], 1, 1, 0),
         (days[2], mark[1], mark[1], 0, 0, 1), (days[3], mark[1], mark[2], 1, 0, 0)]
+
+
+def test_the_sales_cube_counts_ids_without_repeating_them_for_every_level(spark):
+    cities = {1: "Ulm", 2: "Ulm", 3: None}  # made-up customers and sales; customer 4 is unknown
+    lines = [(y, m, p, c, o) for n, (y, m) in enumerate([(2023, 1), (2023, 2), (2024, 1), (None, None)])
+             for p in (7, 8, None) for c, o in ((1, 1), (2, 1), (3, 2 + n), (4, None), (None, 9))] * 2
+    sales = spark.createDataFrame([(*line, 1, Decimal("0.5")) for line in lines],
+                                  "part_year int, part_month int, product_id long, customer_id long, order_id long, "
+                                  "quantity int, sales_amount decimal(28,6)")
+    cube = reports.sales_cube(sales, spark.createDataFrame(list(cities.items()), "id long, city string"))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cube.explain()
+    assert "Expand" not in plan.getvalue()
+    expected = {}
+    for period, by_product, by_city in itertools.product(("all", "year", "month"), (True, False), (True, False)):
+        for y, m, p, c, o in lines:
+            key = (period, by_product, by_city, y if period != "all" else None, m if period == "month" else None,
+                   p if by_product else None, cities.get(c) if by_city else None)
+            expected.setdefault(key, []).append((o, c))
+    found = {tuple(row)[:7]: tuple(row)[7:] for row in cube.collect()}
+    assert found == {key: (len(ids), len({o for o, _ in ids} - {None}), len({c for _, c in ids} - {None}), len(ids),
+                           Decimal(len(ids)) / 2) for key, ids in expected.items()}
