@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -180,6 +181,18 @@ def test_quality_learns_from_all_unlabelled_documents(spark):
         F.max("page_score")).first()[0] < 0.2
 
 
+def test_quality_fits_without_a_second_copy_of_the_features():
+    features = np.random.default_rng(1).random((20_000, quality.SIZES[0]), np.float32)
+    labels = (features[:, 0] > 0.5).astype(float)
+    tracemalloc.start()
+    try:
+        model = quality.fit(features, labels)
+        assert tracemalloc.get_traced_memory()[1] < features.nbytes
+    finally:
+        tracemalloc.stop()
+    assert ((quality.margins(model, features[:1000]) > 0) == labels[:1000]).mean() > 0.95
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
