@@ -7,6 +7,7 @@ import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,24 @@ def test_contamination_of_repeated_rows(spark, most_windows):
     assert sorted((r.doc_id, r.n_hit, r.n_items) for r in found.collect()) == [(0, 3, 3)] * 3 + [(1, 0, 0)] * 3
 
 
+def test_repeats_within_a_batch_are_passed_on_as_runs():
+    rng = random.Random(5)
+    first, second = (bytes(rng.choices(range(97, 123), k=300)) for _ in range(2))
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "text": [first, second[:100] + first[50:250], second],
+                                        "starts": [[0], [0], [0]], "stops": [[250], [250], [250]]})
+    found, = substring_dedup.window_rows(iter([batch]))
+    settled = [(r["id"], r["start"], r["start"] + r["more"]) for r in found.to_pylist() if r["part"]]
+    assert sorted(settled) == [(2, 100, 250), (3, 0, 50)]
+    assert found.num_rows == 251 + 100 + 200 + 2
+
+
+def test_cut_runs_that_touch_are_joined(spark):
+    runs = spark.createDataFrame([(1, 7, 7), (1, 5, 5), (1, 6, 6), (1, 57, 60), (1, 111, 111), (2, 0, 9), (2, 3, 4)],
+                                 "id long, start int, stop int")
+    found = {r.id: (r.starts, r.stops) for r in substring_dedup.by_document(runs, 50).collect()}
+    assert found == {1: ([5, 111], [60, 111]), 2: ([0], [9])}
+
+
 def test_short_items_alone_do_not_drop_documents(spark):
     docs = table(spark, ["yes this is a clean text", "Yes!", "it says one two three four five here and then goes on and on"])
     items = spark.createDataFrame([(1, "yes"), (2, "one two three four five")], "item_id long, text string")
